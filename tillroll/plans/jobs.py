@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audits, cleaning, funnel, rfm, sales, stats
+from tillroll.operators import audits, cleaning, clustering, funnel, rfm, sales, stats
 from tillroll.session import work_dir
 from tillroll.sources.tables import read_customer_ledger, read_order_lines, read_site_events
 
@@ -205,3 +205,62 @@ def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.rfm_correlation(customers(spark, data_dir))
+
+
+# Clustering
+
+
+def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.cluster_features(customers(spark, data_dir))
+
+
+def _segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.cluster_features(customers(spark, data_dir), keep=["segment"])
+
+
+def segment_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = clustering.group_inertia(_segment_features(spark, data_dir), "segment")
+    return out.select("segment", "customers", "inertia")
+
+
+def segment_silhouette(spark: SparkSession, data_dir: str, sample_size: int = 1000) -> DataFrame:
+    return clustering.euclidean_silhouette(_segment_features(spark, data_dir), "segment", sample_size)
+
+
+def segment_silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.squared_silhouette(_segment_features(spark, data_dir), "segment")
+
+
+def _labelled_customers(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    scored = customers(spark, data_dir)
+    features = clustering.cluster_features(scored, keep=scored.columns)
+    return clustering.kmeans_clusters(features, k)
+
+
+def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return _labelled_customers(spark, data_dir, k).select("customer_id", "cluster")
+
+
+def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = clustering.cluster_features(customers(spark, data_dir))
+    return clustering.kmeans_sweep(features).table
+
+
+def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.best_k(kmeans_sweep(spark, data_dir))
+
+
+def cluster_profile(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return clustering.cluster_profile(_labelled_customers(spark, data_dir, k))
+
+
+def segment_cluster_crosstab(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return clustering.segment_cluster_crosstab(_labelled_customers(spark, data_dir, k), k)
+
+
+def segment_agreement(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return clustering.segment_agreement(_labelled_customers(spark, data_dir, k))
+
+
+def validate_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return clustering.validate_segments(customers(spark, data_dir), k).summary
