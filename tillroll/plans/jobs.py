@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audits, cleaning, clustering, funnel, rfm, sales, stats
+from tillroll.operators import audits, cleaning, clustering, funnel, ledger, rfm, sales, stats
+from tillroll.plans import analysis
+from tillroll.sources import landed
 from tillroll.session import work_dir
-from tillroll.sources.tables import read_customer_ledger, read_order_lines, read_site_events
+from tillroll.sources.tables import read_customer_ledger, read_landed_lines, read_order_lines, read_site_events
 
 
 def write_table(df: DataFrame, name: str) -> DataFrame:
@@ -264,3 +266,37 @@ def segment_agreement(spark: SparkSession, data_dir: str, k: int = 4) -> DataFra
 
 def validate_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     return clustering.validate_segments(customers(spark, data_dir), k).summary
+
+
+# Ledger, uploads and the whole analysis
+
+
+def upsert_customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next ledger version, written as a new table (reruns rewrite the same result)."""
+    clean = clean_lines(spark, data_dir)
+    nxt = ledger.upsert_ledger(read_customer_ledger(spark, data_dir), clean, rfm.rfm_table(clean))
+    return write_table(nxt, "customer_ledger")
+
+
+def validate_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated landed rows: valid ones written as typed order lines, the rest
+    to a quarantine table with their reason; returns both, read back."""
+    checked = landed.validate_landed(read_landed_lines(spark, data_dir)).persist()
+    valid = write_table(checked.filter(F.col("reason").isNull()), "landed_valid")
+    rejected = write_table(checked.filter(F.col("reason").isNotNull()), "landed_quarantine")
+    checked.unpersist()
+    return valid.unionByName(rejected)
+
+
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.export_reports(analysis.load_order_lines(spark, data_dir), work_dir(spark, "reports"))
+
+
+def customer_value_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored and clustered customers; all result tables are written alongside."""
+    lines = analysis.load_order_lines(spark, data_dir)
+    return analysis.run_analysis(lines, work_dir(spark, "analysis")).customers
+
+
+def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.headline_metrics(analysis.load_order_lines(spark, data_dir))
