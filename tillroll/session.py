@@ -44,3 +44,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = checkpoint_root(spark).rstrip("/") + "/work"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas functions).
+
+    Zips the package once per SparkContext and adds it with ``addPyFile``;
+    Spark copies it to every executor. Not needed where the package is
+    installed on the executors.
+    """
+    import os
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tillroll_shipped", False):
+        return
+    root = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="tillroll-lib-")) / "tillroll.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        for path in root.rglob("*"):
+            if path.suffix in {".py", ".sql"} and "__pycache__" not in path.parts:
+                zf.write(path, os.path.join("tillroll", path.relative_to(root)))
+    sc.addPyFile(str(archive))
+    sc._tillroll_shipped = True
