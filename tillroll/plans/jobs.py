@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audits, cleaning, clustering, funnel, ledger, rfm, sales, stats
+from tillroll.operators import approx, audits, cleaning, clustering, funnel, ledger, rfm, sales, stats
 from tillroll.plans import analysis
 from tillroll.sources import landed
 from tillroll.session import work_dir
@@ -300,3 +300,26 @@ def customer_value_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.headline_metrics(analysis.load_order_lines(spark, data_dir))
+
+
+# Approximate variants
+
+
+def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_customers(clean_lines(spark, data_dir))
+
+
+def approx_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_price_bounds(read_order_lines(spark, data_dir))
+
+
+def approx_rfm_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_rfm_medians(customers(spark, data_dir))
+
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_rfm_scores(rfm.rfm_metrics(clean_lines(spark, data_dir)))
+
+
+def approx_top_products_by_units(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return approx.approx_top_products_by_units(clean_lines(spark, data_dir), n)
