@@ -114,11 +114,10 @@ def normalize_clean(df: DataFrame) -> DataFrame:
         "country",
         "loaded_at",
         (F.col("quantity") * F.col("unit_price")).alias("amount"),
-        F.format_string("%04d-%02d", F.year(ts), F.month(ts)).alias("year_month"),
-        F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(ts)).alias("day_of_week"),
+        F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts))).alias("year_month"),
+        F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(ts)))
+        .alias("day_of_week"),
         F.hour(ts).alias("hour"),
-    ).withColumn(
-        "year_month", F.when(ts.isNotNull(), F.col("year_month"))
     )
 
 
