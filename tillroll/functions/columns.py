@@ -21,10 +21,15 @@ def rnd(col: Column | str, digits: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+# Characters removed from both ends of identifiers: space, tab, line feed,
+# vertical tab, form feed and carriage return (plain ``trim`` removes spaces only).
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space, tabs included (``trim`` keeps tabs)."""
+    """Remove leading and trailing white space, tabs included."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def ratio(num: Column, den: Column) -> Column:

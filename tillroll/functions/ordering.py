@@ -8,6 +8,9 @@ per-partition counts then turns local numbers into global positions. The
 numbered rows are checkpointed first, because range bounds are sampled and a
 recomputation could place rows differently.
 
+Inputs of at most ``LOCAL_RANK_LIMIT`` rows, checked at run time, skip the
+range shuffle and are numbered with one window per group.
+
 With ``weight_col`` a row stands for that many equal values, so a column with
 few distinct values (prices, day counts) can be pre-aggregated with
 ``groupBy(value).count()`` before ranking: a value held by a third of all rows
@@ -26,6 +29,10 @@ from tillroll.session import checkpoint_root
 _LOCAL_BITS = 33
 _MAX_RANGE_PARTITIONS = 100_000
 
+# Inputs up to this many rows (checked at run time) are numbered with one
+# window per group instead of a range shuffle and checkpoint.
+LOCAL_RANK_LIMIT = 200_000
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -47,10 +54,24 @@ def rank_positions(
     per group with ``group_n``, the group's total weight. Rows that tie on the
     order columns get consecutive, arbitrary positions.
     """
-    checkpoint_root(df.sparkSession)
     groups = list(group_cols)
     keys = [F.col(c) for c in groups] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    df = df.persist()
+    if df.limit(LOCAL_RANK_LIMIT + 1).count() <= LOCAL_RANK_LIMIT:
+        # Size checked above: at most LOCAL_RANK_LIMIT rows in all, so one
+        # window per group stays bounded.
+        within = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy(*keys[len(groups):])
+        ranked = (
+            df.withColumn("_w", weight)
+            .withColumn("pos_end", F.sum("_w").over(within.rowsBetween(Window.unboundedPreceding,
+                                                                       Window.currentRow)))
+            .withColumn("pos_start", F.col("pos_end") - F.col("_w") + 1)
+            .drop("_w")
+        )
+        totals = df.groupBy(*groups).agg(F.sum(weight).alias("group_n"))
+        return ranked, totals
+    checkpoint_root(df.sparkSession)
     numbered = (
         df.withColumn("_w", weight)
         .repartitionByRange(_partitions(df, num_partitions), *keys)
@@ -60,6 +81,7 @@ def rank_positions(
         .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .checkpoint(eager=True)
     )
+    df.unpersist()
     part_keys = ["_part", *groups]
     if weight_col:
         before_in_part = Window.partitionBy(*part_keys).orderBy("_local").rowsBetween(
@@ -198,3 +220,15 @@ def quintile_thresholds(
         F.col("t.group_n").alias("group_n"),
         *[F.col(f"r.{c}").alias(c) for c in order_cols],
     )
+
+
+def one_row(df: DataFrame) -> DataFrame:
+    """Evaluate a one-row result once and return it as a literal one-row table.
+
+    Used for scalars (bounds, cut values, snapshot) that several later plans
+    read, so each consumer broadcasts a literal instead of re-running the plan.
+    """
+    rows = df.take(2)
+    if len(rows) != 1:
+        raise ValueError(f"expected exactly one row, got {len(rows)}")
+    return df.sparkSession.createDataFrame(rows, df.schema)

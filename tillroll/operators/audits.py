@@ -89,7 +89,7 @@ def late_line_audit(lines: DataFrame, late_after_hours: int = 24) -> DataFrame:
     delay = F.timestamp_diff("MICROSECOND", ts, F.col("loaded_at"))
     per = (
         lines.filter(ts.isNotNull())
-        .select(F.format_string("%04d-%02d", F.year(ts), F.month(ts)).alias("year_month"), delay.alias("_delay"))
+        .select(F.substring(ts.cast("string"), 1, 7).alias("year_month"), delay.alias("_delay"))
         .groupBy("year_month")
         .agg(
             F.count(F.lit(1)).cast("long").alias("lines"),

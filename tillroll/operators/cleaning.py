@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import money_sum, ratio, rnd, strip_ws
-from tillroll.functions.ordering import exact_percentiles
+from tillroll.functions.ordering import exact_percentiles, one_row
 
 RULES = [
     (1, "missing_customer"),
@@ -88,10 +88,12 @@ def price_outlier_bounds(lines: DataFrame, low_p: float = 0.01, high_p: float =
     )
     pct = exact_percentiles(hist, "unit_price", {"low": low_p, "high": high_p}, weight_col="lines",
                             count_name="rows_in")
-    return pct.select(
-        F.coalesce(F.col("rows_in"), F.lit(0)).cast("long").alias("rows_in"),
-        F.col("low").cast("double").alias("low"),
-        F.col("high").cast("double").alias("high"),
+    return one_row(
+        pct.select(
+            F.coalesce(F.col("rows_in"), F.lit(0)).cast("long").alias("rows_in"),
+            F.col("low").cast("double").alias("low"),
+            F.col("high").cast("double").alias("high"),
+        )
     )
 
 
@@ -114,7 +116,7 @@ def normalize_clean(df: DataFrame) -> DataFrame:
         "country",
         "loaded_at",
         (F.col("quantity") * F.col("unit_price")).alias("amount"),
-        F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts))).alias("year_month"),
+        F.substring(ts.cast("string"), 1, 7).alias("year_month"),
         F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(ts)))
         .alias("day_of_week"),
         F.hour(ts).alias("hour"),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY_TYPE, money_sum, ratio, rnd, whole_days_between
-from tillroll.functions.ordering import quintile_thresholds
+from tillroll.functions.ordering import one_row, quintile_thresholds
 
 SEGMENTS = ["Champion", "Loyal", "Potential", "At Risk", "Lost", "New"]
 
@@ -57,15 +57,18 @@ def rfm_metrics(clean: DataFrame, snapshot=None, group_cols: Sequence[str] = (),
     """customer_id, last_purchase_ts, recency (whole days to the snapshot),
     frequency and monetary; ``group_cols`` lead when given.
 
-    The customer table is checkpointed: the snapshot, the score cuts and the
-    scoring all read it, and the line scan runs once.
+    The customer table is persisted: the snapshot, the score cuts and the
+    scoring all read it, and the line scan runs once. Its values are exact
+    (decimal sums, exact distinct counts), so a lost block recomputes to the
+    same rows.
     """
-    per = customer_aggregates(clean, group_cols).checkpoint(eager=True)
+    per = customer_aggregates(clean, group_cols).persist()
     if snapshot_df is None:
         if snapshot is not None:
             snapshot_df = snapshot_time(clean, snapshot)
         else:
             snapshot_df = per.agg((F.max("last_purchase_ts") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))
+    snapshot_df = one_row(snapshot_df.select("snapshot"))
     joined = per.crossJoin(F.broadcast(snapshot_df.select("snapshot")))
     return joined.select(
         *group_cols,
@@ -105,8 +108,8 @@ def score_cuts(metrics: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
         *[F.max(F.when(F.col("j") == j, F.col("customer_id"))).alias(f"fid{j}") for j in range(1, 5)],
     )
     if groups:
-        return rm_wide.join(f_wide, groups, "full")
-    return rm_wide.crossJoin(f_wide)
+        return rm_wide.join(f_wide, groups, "full").persist()
+    return one_row(rm_wide.crossJoin(f_wide))
 
 
 def _count_true(conds: list[Column]) -> Column:

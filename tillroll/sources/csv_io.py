@@ -1,10 +1,10 @@
 """CSV in and out: uploaded Latin-1 order files, and report folders.
 
-Uploads are read with an explicit all-text schema (no inference) and typed
-with the same rules as landed rows. Each output row keeps its file name and
-line number: rows are numbered inside each file split in read order, and a
-small table of per-split row counts turns that into a line number in the file
-(the header is line 1).
+Uploads are parsed line by line against an explicit all-text schema (no
+inference) and typed with the same rules as landed rows. Each output row keeps
+its file name and physical line number: lines are numbered inside each file
+split in read order, and a small table of per-split line counts turns that
+into a line number in the file (the header is line 1).
 """
 
 from __future__ import annotations
@@ -24,45 +24,47 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
 LATIN1 = "ISO-8859-1"
 
 
-def upload_schema(with_file_name: bool) -> T.StructType:
-    fields = [T.StructField(name, T.StringType()) for name in TEXT_FIELDS]
-    if with_file_name:
-        fields.append(T.StructField("file_name", T.StringType()))
-    return T.StructType(fields)
-
-
 def read_order_csv(spark: SparkSession, path: str, partitioned_by_file: bool = False,
                    encoding: str = LATIN1) -> DataFrame:
     """Typed order lines from uploaded CSV files under ``path``.
 
-    Columns are taken by position (the upload header is fixed), every field as
-    text. ``file_name`` is the file's own name, or with ``partitioned_by_file``
-    the value of a ``file_name=<upload>`` folder holding that upload.
+    Files are read as text lines and each line is parsed with ``from_csv``
+    against an all-text schema (no inference), columns taken by position (the
+    upload header is fixed). Bytes are decoded with ``encoding``. ``line_no``
+    is the physical line in the file, header = 1; blank lines are counted and
+    skipped. ``file_name`` is the file's own name, or with
+    ``partitioned_by_file`` the value of the ``file_name=<upload>`` folder
+    holding it (several deliveries of one upload can then sit in sub-folders).
     """
-    raw = (
-        spark.read.schema(upload_schema(partitioned_by_file))
-        .options(**CSV_OPTIONS)
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    reader = spark.read
+    if partitioned_by_file:
+        reader = reader.schema("value string, file_name string, delivery string")
+    raw = reader.text(path)
     name = F.col("file_name") if partitioned_by_file else F.col("_metadata.file_name")
     numbered = raw.select(
-        *TEXT_FIELDS,
+        F.decode(F.col("value").cast("binary"), encoding).alias("_line"),
         name.alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
     )
+    # Rows are numbered per file split in read order; a small table of rows per
+    # split gives each split's first line number within its file.
     splits = numbered.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_rid").alias("_first")
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     lined = numbered.join(splits, ["_path", "_block"]).withColumn(
-        "line_no", (F.col("_before") + F.col("_rid") - F.col("_first") + 2).cast("long")
+        "line_no", (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("long")
     )
-    typed = type_order_text(lined, keep=("file_name", "line_no"))
+    data = lined.filter((F.col("line_no") > 1) & (F.length("_line") > 0))
+    fields = ", ".join(f"{name} string" for name in TEXT_FIELDS)
+    parsed = data.select(
+        "file_name", "line_no",
+        F.from_csv(F.col("_line"), fields, {"quote": '"', "escape": '"'}).alias("_f"),
+    ).select("file_name", "line_no", *[F.col(f"_f.{c}").alias(c) for c in TEXT_FIELDS])
+    typed = type_order_text(parsed, keep=("file_name", "line_no"))
     return typed.drop("_quantity_text", "_date_text", "_price_text")
 
 
