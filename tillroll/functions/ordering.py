@@ -194,7 +194,7 @@ def quintile_thresholds(
     order_cols: Sequence[str],
     group_cols: Sequence[str] = (),
     weight_col: str | None = None,
-    after: int = 1,
+    after: int | Column = 1,
 ) -> DataFrame:
     """Rows at the four quintile cut positions of each group.
 
@@ -204,14 +204,16 @@ def quintile_thresholds(
     positions (p = 1 + rows with a smaller value) this means the row at
     position floor(j (n - 1) / 5) + 1 is smaller than the value (``after=1``).
     With unique positions it means the value is at or after the row at
-    position floor(j (n - 1) / 5) + 2 (``after=2``). Returns ``group_cols``,
+    position floor(j (n - 1) / 5) + 2 (``after=2``); ``after`` may be a column
+    of the totals (the group columns), to mix both kinds. Returns ``group_cols``,
     ``j`` and the order columns of the cut rows; cuts beyond n are absent.
     """
     groups = list(group_cols)
     ranked, totals = rank_positions(df, list(order_cols), groups, weight_col)
     targets = (
         totals.withColumn("j", F.explode(F.array(*[F.lit(j) for j in range(1, 5)])))
-        .withColumn("position", F.expr("(j * (group_n - 1)) div 5") + F.lit(after))
+        .withColumn("position", F.expr("(j * (group_n - 1)) div 5")
+                    + (after if isinstance(after, Column) else F.lit(after)))
         .filter(F.col("position") <= F.col("group_n"))
     )
     return rows_at_positions(ranked, targets, groups).select(

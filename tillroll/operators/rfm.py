@@ -81,35 +81,49 @@ def rfm_metrics(clean: DataFrame, snapshot=None, group_cols: Sequence[str] = (),
 
 
 def score_cuts(metrics: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Quintile cut values per group: r1..r4, m1..m4 and (f1..f4, fid1..fid4)."""
+    """Quintile cut values per group: r1..r4, m1..m4 and (f1..f4, fid1..fid4).
+
+    One ranking serves all three scores: rows are (metric, value, id) with
+    recency and monetary reduced to per-value counts (ties share a position,
+    the id is empty) and frequency kept per customer (the id breaks ties).
+    """
     groups = list(group_cols)
-    long = metrics.select(
-        *groups,
-        F.inline(
-            F.array(
-                F.struct(F.lit("r").alias("metric"), F.col("recency").cast("double").alias("value")),
-                F.struct(F.lit("m").alias("metric"), F.col("monetary").cast("double").alias("value")),
-            )
-        ),
+    per_value = (
+        metrics.select(
+            *groups,
+            F.inline(
+                F.array(
+                    F.struct(F.lit("r").alias("metric"), F.col("recency").cast("double").alias("value")),
+                    F.struct(F.lit("m").alias("metric"), F.col("monetary").cast("double").alias("value")),
+                )
+            ),
+        )
+        .groupBy(*groups, "metric", "value")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .withColumn("id", F.lit(""))
     )
-    hist = long.groupBy(*groups, "metric", "value").agg(F.count(F.lit(1)).alias("customers"))
-    rm = quintile_thresholds(hist, ["value"], [*groups, "metric"], weight_col="customers", after=1)
-    fq = quintile_thresholds(metrics.select(*groups, "frequency", "customer_id"),
-                             ["frequency", "customer_id"], groups, after=2)
-    rm_wide = rm.groupBy(*groups).agg(
-        *[
-            F.max(F.when((F.col("metric") == m) & (F.col("j") == j), F.col("value"))).alias(f"{m}{j}")
-            for m in ("r", "m")
-            for j in range(1, 5)
-        ]
+    per_customer = metrics.select(
+        *groups, F.lit("f").alias("metric"), F.col("frequency").cast("double").alias("value"),
+        F.lit(1).cast("long").alias("customers"), F.col("customer_id").alias("id"),
     )
-    f_wide = fq.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("j") == j, F.col("frequency"))).alias(f"f{j}") for j in range(1, 5)],
-        *[F.max(F.when(F.col("j") == j, F.col("customer_id"))).alias(f"fid{j}") for j in range(1, 5)],
+    stacked = per_value.unionByName(per_customer)
+    # Recency and monetary cut at the row after position floor(j (n - 1) / 5)
+    # with RANK positions; frequency at unique positions (see quintile_thresholds).
+    cuts = quintile_thresholds(stacked, ["value", "id"], [*groups, "metric"], weight_col="customers",
+                               after=F.when(F.col("metric") == "f", F.lit(2)).otherwise(F.lit(1)))
+    value = F.col("value")
+    wide = cuts.groupBy(*groups).agg(
+        *[F.max(F.when((F.col("metric") == m) & (F.col("j") == j), value)).alias(f"{m}{j}")
+          for m in ("r", "m") for j in range(1, 5)],
+        *[F.max(F.when((F.col("metric") == "f") & (F.col("j") == j), value.cast("long"))).alias(f"f{j}")
+          for j in range(1, 5)],
+        *[F.max(F.when((F.col("metric") == "f") & (F.col("j") == j), F.col("id"))).alias(f"fid{j}")
+          for j in range(1, 5)],
     )
     if groups:
-        return rm_wide.join(f_wide, groups, "full").persist()
-    return one_row(rm_wide.crossJoin(f_wide))
+        return wide.persist()
+    one = metrics.sparkSession.range(1).select(F.lit(1).alias("_one"))
+    return one_row(one.join(wide.withColumn("_one", F.lit(1)), "_one", "left").drop("_one"))
 
 
 def _count_true(conds: list[Column]) -> Column:

@@ -31,9 +31,16 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored customers (the nine RFM columns)."""
     return rfm.rfm_table(clean_lines(spark, data_dir))
 
 
+def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same customers as ``customers``, with raw recency, frequency and
+    monetary value only, for statistics that need no scores."""
+    return rfm.rfm_metrics(clean_lines(spark, data_dir))
+
+
 # Cleaning and profiling
 
 
@@ -194,15 +201,15 @@ def monthly_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.describe_metrics(customers(spark, data_dir))
+    return stats.describe_metrics(customer_metrics(spark, data_dir))
 
 
 def rfm_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.rfm_medians(customers(spark, data_dir))
+    return stats.rfm_medians(customer_metrics(spark, data_dir))
 
 
 def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.rfm_histograms(customers(spark, data_dir))
+    return stats.rfm_histograms(customer_metrics(spark, data_dir))
 
 
 def rfm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +220,7 @@ def rfm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.cluster_features(customers(spark, data_dir))
+    return clustering.cluster_features(customer_metrics(spark, data_dir))
 
 
 def _segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,11 +247,12 @@ def _labelled_customers(spark: SparkSession, data_dir: str, k: int = 4) -> DataF
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    return _labelled_customers(spark, data_dir, k).select("customer_id", "cluster")
+    features = clustering.cluster_features(customer_metrics(spark, data_dir))
+    return clustering.kmeans_clusters(features, k).select("customer_id", "cluster")
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = clustering.cluster_features(customers(spark, data_dir))
+    features = clustering.cluster_features(customer_metrics(spark, data_dir))
     return clustering.kmeans_sweep(features).table
 
 
@@ -314,7 +322,7 @@ def approx_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_rfm_medians(customers(spark, data_dir))
+    return approx.approx_rfm_medians(customer_metrics(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
