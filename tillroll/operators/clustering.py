@@ -62,28 +62,42 @@ def cluster_features(rfm: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+# Feature rows per partition for the K-Means iterations: each iteration is one
+# Spark job, so small inputs use few partitions and large ones many.
+ROWS_PER_PARTITION = 200_000
+
+
 def _assemble(features: DataFrame) -> DataFrame:
+    """Cached feature vectors, partitioned in proportion to the row count."""
+    import math
+
     from pyspark.ml.feature import VectorAssembler
 
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
+    rows = features.count()
+    current = features.rdd.getNumPartitions()
+    wanted = max(1, min(current, math.ceil(rows / ROWS_PER_PARTITION)))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
+    return vectors.coalesce(wanted).persist()
 
 
-def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int):
+def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float):
     from pyspark.ml.clustering import KMeans
 
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vectors)
     centers = [[float(v) for v in c] for c in model.clusterCenters()]
     return k, seed, float(model.summary.trainingCost), centers
 
 
 def fit_starts(vectors: DataFrame, ks: list[int], n_init: int = 10, seed: int = 42,
-               max_iter: int = 300, parallelism: int = 8) -> dict[int, list[list[float]]]:
+               max_iter: int = 300, parallelism: int = 8, tol: float = 0.0) -> dict[int, list[list[float]]]:
     """Best start's centers per k, from ``n_init`` seeded starts each (seeds
     ``seed``, ``seed + 1``, ...), run as concurrent jobs. Lowest cost wins,
-    then the lowest seed."""
+    then the lowest seed. With ``tol=0`` a start runs until no center moves
+    (or ``max_iter``); ``refine_centers`` then confirms the fixed point in a
+    round or two."""
     tasks = [(k, seed + i) for k in ks for i in range(n_init)]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        results = list(pool.map(lambda t: _fit_one(vectors, t[0], t[1], max_iter), tasks))
+        results = list(pool.map(lambda t: _fit_one(vectors, t[0], t[1], max_iter, tol), tasks))
     best: dict[int, tuple[float, int, list[list[float]]]] = {}
     for k, s, cost, centers in results:
         if k not in best or (cost, s) < (best[k][0], best[k][1]):
@@ -147,7 +161,7 @@ def kmeans_clusters(features: DataFrame, k: int = 4, n_init: int = 10, seed: int
                     max_iter: int = 300) -> DataFrame:
     """customer_id and cluster 0..k-1 from the best of ``n_init`` K-Means starts."""
     cached = features.persist()
-    vectors = _assemble(cached).persist()
+    vectors = _assemble(cached)
     centers = fit_starts(vectors, [k], n_init, seed, max_iter)[k]
     centers = refine_centers(cached, centers)
     return label_with(cached, centers)
@@ -277,7 +291,7 @@ def kmeans_sweep(features: DataFrame, ks: range | list[int] = range(2, 9), n_ini
     """
     spark = features.sparkSession
     cached = features.persist()
-    vectors = _assemble(cached).persist()
+    vectors = _assemble(cached)
     best = fit_starts(vectors, list(ks), n_init, seed, max_iter)
     rows = []
     labelled = {}
