@@ -39,3 +39,14 @@ def test_scoring_plan_stays_in_the_jvm(spark, data_root):
     plan = table._jdf.queryExecution().executedPlan().toString()
     for node in ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]:
         assert node not in plan
+
+
+def test_caller_snapshot_can_make_recency_negative(spark):
+    import datetime as dt
+
+    clean = spark.createDataFrame(
+        [("1", "A", dt.datetime(2024, 1, 10, 12), 5.0)],
+        "customer_id string, invoice_no string, invoice_ts timestamp_ntz, amount double",
+    )
+    got = rfm.rfm_metrics(clean, snapshot=dt.datetime(2024, 1, 9)).first()
+    assert got["recency"] == -2

@@ -31,7 +31,9 @@ RFM_COLUMNS = [
 def snapshot_time(clean: DataFrame, snapshot=None) -> DataFrame:
     """One row, ``snapshot``: the caller's value, else the latest clean invoice time + 24 h."""
     if snapshot is not None:
-        return clean.sparkSession.range(1).select(F.lit(snapshot).cast("timestamp_ntz").alias("snapshot"))
+        # Pass wall-clock text, so neither the Python nor the session time zone applies.
+        text = snapshot.isoformat(sep=" ") if hasattr(snapshot, "isoformat") else str(snapshot)
+        return clean.sparkSession.range(1).select(F.lit(text).cast("timestamp_ntz").alias("snapshot"))
     return clean.agg((F.max("invoice_ts") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))
 
 
