@@ -89,3 +89,46 @@ def test_grouped_percentiles(spark):
     df = spark.createDataFrame(rows, "g string, value double")
     got = {r["g"]: r["m"] for r in exact_percentiles(df, "value", {"m": 0.5}, group_cols=["g"]).collect()}
     assert got == {"a": 3.0, "b": 15.0}
+
+
+@pytest.fixture
+def distributed_only(monkeypatch):
+    """Force the range-partitioned path, as for inputs above the size check."""
+    from tillroll.functions import ordering
+
+    monkeypatch.setattr(ordering, "LOCAL_RANK_LIMIT", 0)
+
+
+def test_distributed_path_matches_numpy(spark, distributed_only):
+    rng = np.random.default_rng(12)
+    values = np.round(rng.gamma(2.0, 3.0, size=700), 1)
+    df = spark.createDataFrame([(float(v), int(i % 3)) for i, v in enumerate(values)], "value double, g int")
+    got = exact_percentiles(df, "value", {"a": 0.01, "m": 0.5, "z": 0.99}).first()
+    for name, p in {"a": 0.01, "m": 0.5, "z": 0.99}.items():
+        assert got[name] == pytest.approx(np.quantile(values, p), rel=1e-12)
+    grouped = {r["g"]: r["m"] for r in exact_percentiles(df, "value", {"m": 0.5}, group_cols=["g"]).collect()}
+    for g in range(3):
+        assert grouped[g] == pytest.approx(np.quantile(values[g::3], 0.5), rel=1e-12)
+
+
+def test_distributed_path_matches_rank_formula(spark, distributed_only):
+    rng = random.Random(21)
+    values = [float(rng.randint(0, 40)) for _ in range(300)]
+    assert cut_buckets(spark, values) == rank_buckets(values)
+
+
+def test_distributed_rfm_equals_local(spark, data_root, monkeypatch):
+    from tillroll.functions import ordering
+    from tillroll.operators import cleaning, rfm
+    from tillroll.sources.tables import read_order_lines
+
+    lines = read_order_lines(spark, f"{data_root}/odd")
+
+    def both():
+        clean = cleaning.clean_transactions(lines)
+        return (sorted(tuple(r) for r in rfm.rfm_table(clean).collect()),
+                sorted(tuple(r) for r in rfm.rfm_by_country(clean).collect()))
+
+    local = both()
+    monkeypatch.setattr(ordering, "LOCAL_RANK_LIMIT", 0)
+    assert both() == local
