@@ -97,39 +97,83 @@ def price_outlier_bounds(lines: DataFrame, low_p: float = 0.01, high_p: float =
     )
 
 
-def normalize_clean(df: DataFrame) -> DataFrame:
-    """Type normalization and derived fields of surviving lines.
+def drop_missing_customers(df: DataFrame) -> DataFrame:
+    """Rule 1: keep lines with a customer (blank text counts as a customer)."""
+    return df.filter(F.col("customer_id").isNotNull())
 
-    customer_id loses surrounding white space; a null invoice_no becomes empty
-    text; amount = quantity x unit_price; year_month, day_of_week and hour come
-    from invoice_ts without any time-zone conversion.
-    """
+
+def drop_cancellations(df: DataFrame) -> DataFrame:
+    """Rule 2: drop invoices starting with upper-case C (lower-case c and null stay)."""
+    return df.filter(_not_cancelled())
+
+
+def keep_positive_quantity(df: DataFrame) -> DataFrame:
+    """Rule 3: keep quantity > 0; nulls go."""
+    return df.filter(F.col("quantity") > 0)
+
+
+def keep_positive_price(df: DataFrame) -> DataFrame:
+    """Rule 4: keep unit_price > 0; nulls and NaN go."""
+    return df.filter((F.col("unit_price") > 0) & ~F.isnan(F.col("unit_price")))
+
+
+def trim_price_outliers(df: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Rule 5: keep prices within [low, high] of a one-row bounds table, both ends kept."""
+    kept = df.crossJoin(F.broadcast(bounds.select("low", "high")))
+    kept = kept.filter((F.col("unit_price") >= F.col("low")) & (F.col("unit_price") <= F.col("high")))
+    return kept.drop("low", "high")
+
+
+def normalize_types(df: DataFrame) -> DataFrame:
+    """customer_id loses surrounding white space; a null invoice_no becomes empty text."""
+    return df.withColumn("invoice_no", F.coalesce(F.col("invoice_no"), F.lit(""))).withColumn(
+        "customer_id", strip_ws("customer_id")
+    )
+
+
+def add_line_amount(df: DataFrame) -> DataFrame:
+    """amount = quantity x unit_price, unrounded."""
+    return df.withColumn("amount", F.col("quantity") * F.col("unit_price"))
+
+
+def add_calendar_features(df: DataFrame) -> DataFrame:
+    """year_month (yyyy-MM), full English weekday name and hour of invoice_ts,
+    without any time-zone conversion; null where invoice_ts is null."""
     ts = F.col("invoice_ts")
-    return df.select(
-        F.coalesce(F.col("invoice_no"), F.lit("")).alias("invoice_no"),
-        "stock_code",
-        "description",
-        "quantity",
-        "invoice_ts",
-        "unit_price",
-        strip_ws("customer_id").alias("customer_id"),
-        "country",
-        "loaded_at",
-        (F.col("quantity") * F.col("unit_price")).alias("amount"),
-        F.substring(ts.cast("string"), 1, 7).alias("year_month"),
-        F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(ts)))
-        .alias("day_of_week"),
-        F.hour(ts).alias("hour"),
+    return (
+        df.withColumn("year_month", F.substring(ts.cast("string"), 1, 7))
+        .withColumn("day_of_week",
+                    F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(ts))))
+        .withColumn("hour", F.hour(ts))
+    )
+
+
+def normalize_clean(df: DataFrame) -> DataFrame:
+    """Type normalization and derived fields of surviving lines, in the clean column order."""
+    return (
+        df.transform(normalize_types)
+        .transform(add_line_amount)
+        .transform(add_calendar_features)
+        .select(*CLEAN_COLUMNS)
     )
 
 
 def clean_transactions(lines: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
-    """Lines passing all five rules, normalized, with amount and calendar fields."""
+    """Lines passing all five rules, normalized, with amount and calendar fields.
+
+    The four row-level rules are separate filters that Catalyst merges into
+    one predicate pushed to the scan.
+    """
     if bounds is None:
         bounds = price_outlier_bounds(lines)
-    kept = lines.filter(passes_row_rules()).crossJoin(F.broadcast(bounds.select("low", "high")))
-    kept = kept.filter((F.col("unit_price") >= F.col("low")) & (F.col("unit_price") <= F.col("high")))
-    return normalize_clean(kept.drop("low", "high", "rows_in"))
+    kept = (
+        lines.transform(drop_missing_customers)
+        .transform(drop_cancellations)
+        .transform(keep_positive_quantity)
+        .transform(keep_positive_price)
+        .transform(lambda df: trim_price_outliers(df, bounds))
+    )
+    return normalize_clean(kept)
 
 
 def tag_removals(lines: DataFrame, bounds: DataFrame | None = None) -> DataFrame:

@@ -28,14 +28,16 @@ from tillroll.functions.columns import ratio, rnd
 FEATURES = ["z_recency", "z_frequency", "z_monetary"]
 
 
-def cluster_features(rfm: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """customer_id, the three standardized log features, then ``keep`` columns.
+LOG_NAMES = ["recency", "frequency", "monetary"]
+
 
-    z = (ln(1 + x) - mean) / population sd, and 0 when sd = 0. A negative
-    recency (only possible with a caller's snapshot) raises an error.
+def log_features(rfm: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """ln(1 + x) of raw recency, frequency and monetary value (not the scores).
+
+    A negative recency, possible only with a caller's snapshot, raises an error.
     """
     keep = [c for c in keep if c != "customer_id"]
-    logged = rfm.select(
+    return rfm.select(
         "customer_id",
         *keep,
         F.when(F.col("recency") < 0, F.raise_error(F.lit("negative recency: snapshot precedes a purchase")))
@@ -44,10 +46,17 @@ def cluster_features(rfm: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.log1p(F.col("frequency").cast("double")).alias("l_frequency"),
         F.log1p(F.col("monetary").cast("double")).alias("l_monetary"),
     )
-    names = ["recency", "frequency", "monetary"]
+
+
+def standardize_features(logged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """z = (x - mean) / population sd per feature, 0 for a constant feature.
+
+    Mean and deviation are one aggregate, joined back as a one-row broadcast.
+    """
+    keep = [c for c in keep if c != "customer_id"]
     moments = logged.agg(
-        *[F.avg(f"l_{n}").alias(f"mu_{n}") for n in names],
-        *[F.stddev_pop(f"l_{n}").alias(f"sd_{n}") for n in names],
+        *[F.avg(f"l_{n}").alias(f"mu_{n}") for n in LOG_NAMES],
+        *[F.stddev_pop(f"l_{n}").alias(f"sd_{n}") for n in LOG_NAMES],
     )
     joined = logged.crossJoin(F.broadcast(moments))
     return joined.select(
@@ -56,12 +65,17 @@ def cluster_features(rfm: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             F.when(F.col(f"sd_{n}") == 0, F.lit(0.0))
             .otherwise((F.col(f"l_{n}") - F.col(f"mu_{n}")) / F.col(f"sd_{n}"))
             .alias(f"z_{n}")
-            for n in names
+            for n in LOG_NAMES
         ],
         *keep,
     )
 
 
+def cluster_features(rfm: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """customer_id, the three standardized log features, then ``keep`` columns."""
+    return standardize_features(log_features(rfm, keep), keep)
+
+
 # Feature rows per partition for the K-Means iterations: each iteration is one
 # Spark job, so small inputs use few partitions and large ones many.
 ROWS_PER_PARTITION = 200_000
@@ -184,6 +198,11 @@ def group_inertia(features: DataFrame, label_col: str) -> DataFrame:
     )
 
 
+def cluster_inertia(features: DataFrame, label_col: str = "cluster") -> DataFrame:
+    """Sum of squared distances of every customer to its label's mean (one row)."""
+    return group_inertia(features, label_col).agg(F.sum("inertia").alias("inertia"))
+
+
 def silhouette_sample(features: DataFrame, sample_size: int = 1000) -> DataFrame:
     """The customers with the smallest lower-case hex MD5 of their id."""
     return features.orderBy(F.md5(F.col("customer_id").cast("string")), "customer_id").limit(sample_size)

@@ -148,29 +148,43 @@ def segment_of(r: Column, f: Column, m: Column) -> Column:
     )
 
 
+def recency_score(cuts_prefix: str = "r") -> Column:
+    """Recency quintile, reversed: the most recent customers score 5."""
+    rec = F.col("recency")
+    return (6 - (1 + _count_true([F.col(f"{cuts_prefix}{j}") < rec for j in range(1, 5)]))).cast("int")
+
+
+def frequency_score() -> Column:
+    """Frequency quintile by unique position in (frequency, customer_id) order."""
+    freq, cid = F.col("frequency"), F.col("customer_id")
+    return (1 + _count_true(
+        [(freq > F.col(f"f{j}")) | ((freq == F.col(f"f{j}")) & (cid >= F.col(f"fid{j}"))) for j in range(1, 5)]
+    )).cast("int")
+
+
+def monetary_score() -> Column:
+    """Monetary quintile: the highest spenders score 5; equal spend scores alike."""
+    mon = F.col("monetary")
+    return (1 + _count_true([F.col(f"m{j}") < mon for j in range(1, 5)])).cast("int")
+
+
+def rfm_total_score(df: DataFrame) -> DataFrame:
+    return df.withColumn("rfm_score", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int"))
+
+
+def assign_segments(df: DataFrame) -> DataFrame:
+    return df.withColumn("segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+
+
 def apply_scores(metrics: DataFrame, cuts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Score customers against the cut values (broadcast when global)."""
     groups = list(group_cols)
     joined = metrics.join(cuts, groups, "left") if groups else metrics.crossJoin(F.broadcast(cuts))
-    rec, mon, freq, cid = F.col("recency"), F.col("monetary"), F.col("frequency"), F.col("customer_id")
-    r_bucket = 1 + _count_true([F.col(f"r{j}") < rec for j in range(1, 5)])
-    m_bucket = 1 + _count_true([F.col(f"m{j}") < mon for j in range(1, 5)])
-    f_bucket = 1 + _count_true(
-        [(freq > F.col(f"f{j}")) | ((freq == F.col(f"f{j}")) & (cid >= F.col(f"fid{j}"))) for j in range(1, 5)]
-    )
     scored = joined.select(
-        *groups,
-        "customer_id",
-        "recency",
-        "frequency",
-        "monetary",
-        (6 - r_bucket).cast("int").alias("r_score"),
-        f_bucket.cast("int").alias("f_score"),
-        m_bucket.cast("int").alias("m_score"),
+        *groups, "customer_id", "recency", "frequency", "monetary",
+        recency_score().alias("r_score"), frequency_score().alias("f_score"), monetary_score().alias("m_score"),
     )
-    return scored.withColumn(
-        "rfm_score", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int")
-    ).withColumn("segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+    return scored.transform(rfm_total_score).transform(assign_segments)
 
 
 def rfm_table(clean: DataFrame, snapshot=None) -> DataFrame:

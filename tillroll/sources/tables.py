@@ -74,6 +74,26 @@ SCHEMAS = {
 }
 
 
+# Column names of order-line files as exported by the shop system, and ours.
+EXPORT_NAMES = {
+    "InvoiceNo": "invoice_no",
+    "StockCode": "stock_code",
+    "Description": "description",
+    "Quantity": "quantity",
+    "InvoiceDate": "invoice_ts",
+    "UnitPrice": "unit_price",
+    "CustomerID": "customer_id",
+    "Country": "country",
+}
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Strip white space around column names and rename exported names to ours;
+    other columns pass through."""
+    names = [c.strip() for c in df.columns]
+    return df.toDF(*[EXPORT_NAMES.get(n, n) for n in names])
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
