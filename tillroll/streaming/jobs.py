@@ -129,13 +129,13 @@ def start_monthly_sales(spark: SparkSession, source: str, state_dir: str, checkp
         .groupBy("year_month", "customer_id", "invoice_no")
         .agg(F.sum(F.col("amount").try_cast(MONEY_TYPE)).alias("revenue"))
     )
-    invoices = KeyedTable(f"{state_dir}/invoices", ["year_month", "customer_id", "invoice_no"], _INVOICE_MONTH)
+    invoices = KeyedTable(f"{state_dir}/invoices", ["year_month", "customer_id", "invoice_no"], _INVOICE_MONTH,
+                          partition_col="year_month")
     months = KeyedTable(f"{state_dir}/months", ["year_month"], _MONTH)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         invoices.write(batch, batch_id)
-        touched = batch.select("year_month").distinct()
-        current = invoices.current(batch.sparkSession).join(touched, "year_month", "left_semi")
+        current = invoices.current(batch.sparkSession, only=batch)
         recomputed = current.groupBy("year_month").agg(
             F.sum("revenue").cast("double").alias("revenue"),
             F.count_distinct("invoice_no").alias("orders"),
@@ -159,7 +159,16 @@ _INVOICE_CUSTOMER = T.StructType([
     T.StructField("customer_id", T.StringType()), T.StructField("invoice_no", T.StringType()),
     T.StructField("first_ts", T.TimestampNTZType()), T.StructField("last_ts", T.TimestampNTZType()),
     T.StructField("lines", T.LongType()), T.StructField("spend", T.DecimalType(38, 9)),
+    T.StructField("bucket", T.IntegerType()),
 ])
+
+# Customers are spread over this many hash buckets in the invoice state, so a
+# trigger re-reads only the buckets of the customers it touched.
+CUSTOMER_BUCKETS = 64
+
+
+def customer_bucket(col: str = "customer_id") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(CUSTOMER_BUCKETS)).cast("int")
 CUSTOMER_METRICS = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("first_purchase_ts", T.TimestampNTZType()),
@@ -182,13 +191,15 @@ def start_customer_metrics(spark: SparkSession, source: str, state_dir: str, che
         F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"),
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("amount").try_cast(MONEY_TYPE)).alias("spend"),
     )
-    invoices = KeyedTable(f"{state_dir}/invoices", ["customer_id", "invoice_no"], _INVOICE_CUSTOMER)
+    invoices = KeyedTable(f"{state_dir}/invoices", ["customer_id", "invoice_no"], _INVOICE_CUSTOMER,
+                          partition_col="bucket")
     customers = KeyedTable(f"{state_dir}/customers", ["customer_id"], CUSTOMER_METRICS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("bucket", customer_bucket())
         invoices.write(batch, batch_id)
         touched = batch.select("customer_id").distinct()
-        current = invoices.current(batch.sparkSession).join(touched, "customer_id", "left_semi")
+        current = invoices.current(batch.sparkSession, only=batch).join(touched, "customer_id", "left_semi")
         recomputed = current.groupBy("customer_id").agg(
             F.min("first_ts").alias("first_purchase_ts"), F.max("last_ts").alias("last_purchase_ts"),
             F.count(F.lit(1)).alias("invoices"), F.sum("lines").alias("lines"),

@@ -3,8 +3,10 @@
 Each micro-batch writes its changed rows into its own ``batch_id=<n>``
 partition (replacing only that partition, so replaying a batch after a failure
 rewrites the same rows). The current table is the latest row per key across
-batches; a row with ``deleted`` set removes its key. Nothing is read or
-written outside the table's own folder.
+batches; a row with ``deleted`` set removes its key. With ``partition_col``
+the table is also partitioned by that column (for example the month, or a
+hash bucket of the key), so a read restricted to some of its values skips the
+rest of the history. Nothing is read or written outside the table's folder.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from pyspark.sql.utils import AnalysisException
 class KeyedTable:
     """Merge-on-read upsert table over Parquet partitions per micro-batch."""
 
-    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType):
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, partition_col: str | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.partition_col = partition_col
+        self._parts = [partition_col, "batch_id"] if partition_col else ["batch_id"]
 
     def write(self, changes: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Record ``changes`` (full rows) and the keys in ``deleted`` for one batch."""
@@ -42,23 +46,32 @@ class KeyedTable:
             rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(*self._parts)
             .parquet(self.path)
         )
 
     def _history(self, spark: SparkSession) -> DataFrame | None:
+        schema = T.StructType(
+            [f for f in self.schema.fields] + [T.StructField("deleted", T.BooleanType()),
+                                               T.StructField("batch_id", T.LongType())]
+        )
         try:
-            return spark.read.parquet(self.path)
+            return spark.read.schema(schema).parquet(self.path)
         except AnalysisException:
             return None
 
-    def current(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """The latest live row per key, optionally as it stood before ``before_batch``."""
+    def current(self, spark: SparkSession, before_batch: int | None = None,
+                only: DataFrame | None = None) -> DataFrame:
+        """The latest live row per key, optionally as it stood before
+        ``before_batch``, optionally only for the ``partition_col`` values in
+        ``only`` (a semi-join that prunes the other partitions)."""
         hist = self._history(spark)
         if hist is None:
             return spark.createDataFrame([], self.schema)
         if before_batch is not None:
             hist = hist.filter(F.col("batch_id") < before_batch)
+        if only is not None:
+            hist = hist.join(only.select(self.partition_col).distinct(), self.partition_col, "left_semi")
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         latest = hist.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values, "deleted"), "batch_id").alias("_row")
