@@ -312,15 +312,20 @@ def kmeans_sweep(features: DataFrame, ks: range | list[int] = range(2, 9), n_ini
     cached = features.persist()
     vectors = _assemble(cached)
     best = fit_starts(vectors, list(ks), n_init, seed, max_iter)
-    rows = []
-    labelled = {}
-    for k in ks:
+    # The silhouette sample depends on customer ids only: take it once.
+    sample = silhouette_sample(cached, sample_size).persist()
+
+    def finish(k: int):
         centers = refine_centers(cached, best[k])
         lab = label_with(cached, centers)
-        labelled[k] = lab
         inertia = group_inertia(lab, "cluster").agg(F.sum("inertia")).first()[0]
-        sil = euclidean_silhouette(lab, "cluster", sample_size).first()["silhouette"]
-        rows.append((k, float(inertia) if inertia is not None else None, sil))
+        sil = euclidean_silhouette(label_with(sample, centers), "cluster", sample_size).first()["silhouette"]
+        return k, lab, (k, float(inertia) if inertia is not None else None, sil)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(list(ks))))) as pool:
+        done = list(pool.map(finish, list(ks)))
+    labelled = {k: lab for k, lab, _ in done}
+    rows = [row for _, _, row in sorted(done, key=lambda d: d[0])]
     table = spark.createDataFrame(rows, "k int, inertia double, silhouette double")
     return Sweep(table=table, labelled=labelled, features=cached)
 
