@@ -114,3 +114,10 @@ def test_sweep_laws(spark):
     best = clustering.best_k(sweep.table).first()
     assert best["silhouette"] == max(r["silhouette"] for r in table.values())
     assert math.isfinite(best["silhouette"])
+
+
+def test_no_customers_gives_no_clusters(spark):
+    empty = points(spark, []).drop("label")
+    assert clustering.kmeans_clusters(empty, k=4, n_init=2).count() == 0
+    sweep = clustering.kmeans_sweep(empty, ks=[2, 3], n_init=1).table.collect()
+    assert [(r["k"], r["inertia"], r["silhouette"]) for r in sweep] == [(2, None, None), (3, None, None)]

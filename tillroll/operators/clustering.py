@@ -109,6 +109,8 @@ def fit_starts(vectors: DataFrame, ks: list[int], n_init: int = 10, seed: int =
     then the lowest seed. With ``tol=0`` a start runs until no center moves
     (or ``max_iter``); ``refine_centers`` then confirms the fixed point in a
     round or two."""
+    if vectors.isEmpty():
+        return {k: [] for k in ks}
     tasks = [(k, seed + i) for k in ks for i in range(n_init)]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
         results = list(pool.map(lambda t: _fit_one(vectors, t[0], t[1], max_iter, tol), tasks))
@@ -127,7 +129,10 @@ def _sq_dist(center: list[float]) -> Column:
 
 
 def nearest_center(centers: list[list[float]]) -> Column:
-    """Index of the nearest center (lowest index on ties), as a JVM expression."""
+    """Index of the nearest center (lowest index on ties), as a JVM expression;
+    null when there are no centers (no customers to fit)."""
+    if not centers:
+        return F.lit(None).cast("int")
     dists = [_sq_dist(c) for c in centers]
     best = F.least(*dists) if len(dists) > 1 else dists[0]
     label = F.lit(len(centers) - 1)
@@ -148,7 +153,7 @@ def refine_centers(features: DataFrame, centers: list[list[float]], max_rounds:
     previous center.
     """
     centers = _order_centers(centers)
-    for _ in range(max_rounds):
+    for _ in range(max_rounds if centers else 0):
         means = (
             features.select(nearest_center(centers).alias("cluster"), *FEATURES)
             .groupBy("cluster")
@@ -409,7 +414,7 @@ def validate_segments(rfm: DataFrame, k: int = 4, ks: range | list[int] = range(
     labelled = sweep.labelled[k].select(*rfm.columns, "cluster")
     chosen = sweep.table.filter(F.col("k") == k).select("k", "inertia", "silhouette")
     best = best_k(sweep.table).select(F.col("k").alias("best_k"))
-    summary = chosen.crossJoin(best).select(
+    summary = chosen.join(best, F.lit(True), "left").select(
         F.col("k").cast("int").alias("k"), "inertia", "silhouette",
         F.col("best_k").cast("int").alias("best_k"),
         (F.col("silhouette") > 0.3).alias("reasonable"),
