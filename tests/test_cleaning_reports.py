@@ -98,3 +98,17 @@ def test_filters_reach_the_scan(spark, data_root):
     assert pushed
     for part in ["IsNotNull(customer_id)", "GreaterThan(quantity,0)", "GreaterThan(unit_price,0.0)"]:
         assert any(part in line for line in pushed)
+
+
+def test_each_rule_on_its_own(hand):
+    assert cleaning.drop_missing_customers(hand).count() == 11
+    assert cleaning.drop_cancellations(hand).count() == 10
+    assert cleaning.keep_positive_quantity(hand).count() == 8
+    assert cleaning.keep_positive_price(hand).count() == 11
+
+
+def test_exported_header_names(spark):
+    from tillroll.sources.tables import normalize_columns
+
+    df = spark.createDataFrame([("1", "2")], " InvoiceNo ,Extra ")
+    assert normalize_columns(df).columns == ["invoice_no", "Extra"]
