@@ -110,5 +110,5 @@ def test_each_rule_on_its_own(hand):
 def test_exported_header_names(spark):
     from tillroll.sources.tables import normalize_columns
 
-    df = spark.createDataFrame([("1", "2")], " InvoiceNo ,Extra ")
+    df = spark.createDataFrame([("1", "2")], [" InvoiceNo ", "Extra "])
     assert normalize_columns(df).columns == ["invoice_no", "Extra"]
