@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import license_scan, line_frequency, secret_scan, source_mix
+from tillroll.llm import byte_bpe, language_id, license_scan, line_frequency, secret_scan, set_join, source_mix, toxicity, vector_neighbours
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,45 @@ def secret_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(joined(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = _table(spark, data_dir, "documents")
+    model = language_id.train_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+        F.col("lang_rejected").alias("rejected"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where("toxic is not null").where(~held_out)
+    model = toxicity.train_toxicity(docs.join(labels.select("doc_id", "toxic"), "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of the text read back from them."""
+    path = byte_bpe.tokenizer_file()
+    encoded = byte_bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), path)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-equal embeddings, and which vector of each group stays."""
+    return vector_neighbours.link_vectors(_table(spark, data_dir, "embeddings")).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-copies among all documents."""
+    return set_join.similar_groups(_table(spark, data_dir, "documents"))
