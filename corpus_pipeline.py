@@ -33,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
     model = secret_scan.train_on_corpus(spark, docs)
-    clean = secret_scan.redact(F.col("text"), secret_scan.secret_spans(F.col("text"), model))
-    return docs.withColumn("text", clean).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    found = docs.withColumn("__spans", secret_scan.secret_spans(F.col("text"), model))
+    return found.withColumn("text", secret_scan.redact(F.col("text"), F.col("__spans"))).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
