@@ -30,21 +30,25 @@ def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
         yield pd.concat(held, ignore_index=True)
 
 
-def compare_cells(rows: DataFrame, key: str, member: str, limit: int) -> DataFrame:
+def checked_broadcast(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Broadcast a table of ids if it has few rows; beyond that Spark picks the join. Counts the rows."""
+    return F.broadcast(ids) if ids.limit(most + 1).count() <= most else ids
+
+
+def compare_cells(rows: DataFrame, sizes: DataFrame, key: str, member: str, limit: int) -> DataFrame:
     """Deal the rows of each ``key`` to cells so that every pair of rows meets in one cell.
 
-    Keys with a single row are dropped, having no pairs. Up to ``limit`` rows make one cell.
-    A larger group is split by hash into parts, and each cell holds two parts, so no task ever
-    gets a whole large group. Adds ``cell`` (hash of key and parts), ``part`` and ``crosses``
-    (the cell compares two different parts).
+    ``sizes`` has the number of rows (n_rows) of each key to compare. Up to ``limit`` rows make
+    one cell. A larger group is split by hash into parts, and each cell holds two parts, so no
+    task ever gets a whole large group. Adds ``cell`` (hash of key and parts), ``part`` and
+    ``crosses`` (the cell compares two different parts).
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
     parts = F.ceil(F.col("n_rows") / limit).cast("int")
     own = F.pmod(F.xxhash64(F.col(member)), F.col("parts")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         F.least(other, F.col("part")).alias("low"), F.greatest(other, F.col("part")).alias("high")))
     return (
-        rows.join(sizes, key).withColumn("parts", parts).withColumn("part", own)
+        rows.join(sizes.select(key, "n_rows"), key).withColumn("parts", parts).withColumn("part", own)
         .withColumn("pair", F.explode(others))
         .withColumn("cell", F.xxhash64(key, "pair.low", "pair.high"))
         .withColumn("crosses", F.col("pair.low") != F.col("pair.high"))

@@ -107,7 +107,8 @@ def link_vectors(vectors: DataFrame, *, least_cosine: float = 0.93, tables: int
                 if len(cell) > 1:
                     yield _compare(cell, least_cosine)
 
-    found = compare_cells(met, "bucket", "vec_id", CELL_ROWS).repartition("cell").sortWithinPartitions("cell").mapInPandas(
+    sizes = met.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    found = compare_cells(met, sizes, "bucket", "vec_id", CELL_ROWS).repartition("cell").sortWithinPartitions("cell").mapInPandas(
         compared, "a long, b long, links long, is_link boolean").checkpoint()
     degrees = found.where("not is_link").groupBy("a").agg(F.sum("links").alias("links"))
     components = connected_components(found.where("is_link").select("a", "b"))
