@@ -56,7 +56,7 @@ class LanguageModel:
         return p.argmax(axis=1), p.max(axis=1)
 
 
-def fit(texts: list[str], languages: list[str], *, dim: int = 12, epochs: int = 6, rate: float = 0.5,
+def fit(texts: list[str], languages: list[str], *, dim: int = 12, epochs: int = 8, rate: float = 0.5,
         seed: int = 0) -> LanguageModel:
     """Train on labelled texts; each text's lines are examples too, so short texts are learned."""
     rng = np.random.default_rng(seed)
@@ -69,7 +69,7 @@ def fit(texts: list[str], languages: list[str], *, dim: int = 12, epochs: int =
     sparse = []
     for text, label in examples:
         rows, n = np.unique(subwords([text])[0], return_counts=True)
-        sparse.append((rows, n / n.sum(), label))
+        sparse.append((rows.astype(np.uint16), (n / n.sum()).astype(np.float32), label))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in rng.permutation(len(sparse)):
@@ -103,7 +103,7 @@ def calibrate(model: LanguageModel, checks: list[tuple[str, int]], right_kept: f
     return model
 
 
-def train_languages(labelled: DataFrame, *, sample_docs: int = 3000) -> LanguageModel | None:
+def train_languages(labelled: DataFrame, *, sample_docs: int = 2000) -> LanguageModel | None:
     """Fit on at most ``sample_docs`` whole texts (columns doc_id, text, lang), drawn by hash of the id.
 
     Returns None where no row has both a text and a language.

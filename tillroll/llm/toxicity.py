@@ -171,7 +171,7 @@ def fit(texts: list[str], toxic: list[int], *, epochs: int = 30, penalty: float
     return model
 
 
-def train_toxicity(labelled: DataFrame, *, sample_docs: int = 6000) -> ToxicityModel | None:
+def train_toxicity(labelled: DataFrame, *, sample_docs: int = 5000) -> ToxicityModel | None:
     """Fit on at most ``sample_docs`` whole texts (doc_id, text, toxic as 0 or 1), drawn by hash of the id.
 
     Returns None unless both labels occur.
