@@ -31,6 +31,7 @@ from tillroll.session import ship_library
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
 BUCKET_DOCS = 4096
+TEXTS_AT_ONCE = 500
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> str:
@@ -141,14 +142,16 @@ def encode(docs: DataFrame, path: str, *, text: str = "text", ids: str = "ids")
         number, length, flat = (np.concatenate(unpack(table[c].to_pylist())) for c in ("numbers", "lengths", "ids"))
         start_of, length_of = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
         start_of[number], length_of[number] = np.cumsum(length, dtype=np.int64) - length, length
-        words = unpack(texts["numbers"].to_pylist())
-        place = np.concatenate(words)
-        n = length_of[place]
-        upto = np.concatenate([[0], np.cumsum(n)])
-        found = flat[np.repeat(start_of[place] - upto[:-1], n) + np.arange(upto[-1])]
-        ends = upto[np.cumsum([0, *map(len, words)])]
-        return pa.table({"others": texts["others"].cast(others_type), "ids": pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.array(found.astype(np.int32)))})
+        lists = []
+        for at in range(0, texts.num_rows, TEXTS_AT_ONCE):
+            words = unpack(texts["numbers"].slice(at, TEXTS_AT_ONCE).to_pylist())
+            place = np.concatenate(words)
+            n = length_of[place]
+            upto = np.concatenate([[0], np.cumsum(n)])
+            found = flat[np.repeat(start_of[place] - upto[:-1], n) + np.arange(upto[-1])]
+            ends = upto[np.cumsum([0, *map(len, words)])]
+            lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.astype(np.int32))))
+        return pa.table({"others": texts["others"].cast(others_type), "ids": pa.chunked_array(lists)})
 
     dealt = rows.mapInArrow(split, "target long, block long, numbers binary, lengths binary, letters binary, "
                                    f"others {kind}").repartition("target")

@@ -22,20 +22,18 @@ from tillroll.session import ship_library
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 ROWS = 1 << 15
+PIECE = 1_000_000
 
 # Upper case to lower case; digits, punctuation and white space all to a space.
 FOLD = np.array([c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256)], np.uint32)
 
 
-def subwords(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed 3-grams and 4-grams of all texts, one after the other, and where each text starts."""
-    blobs = [b" " + t.encode() + b"   " for t in texts]
-    starts = np.concatenate([[0], np.cumsum([len(b) for b in blobs])[:-1]])
-    c = FOLD[np.frombuffer(b"".join(blobs), np.uint8)]
-    c = np.concatenate([c, np.full(3, 32, np.uint32)])
+def subwords(text: str) -> np.ndarray:
+    """Hashed 3-grams and 4-grams of a text."""
+    c = FOLD[np.frombuffer(b" " + text.encode() + b"    ", np.uint8)]
     three = c[:-3] * np.uint32(0x9E3779B1) + c[1:-2] * np.uint32(0x85EBCA6B) + c[2:-1] * np.uint32(0xC2B2AE35)
     four = three * np.uint32(31) + c[3:] * np.uint32(0x27D4EB2F) + np.uint32(7)
-    return np.stack([three >> np.uint32(17), four >> np.uint32(17)], axis=1).ravel(), 2 * starts
+    return np.concatenate([three, four]) >> np.uint32(17)
 
 
 @dataclass
@@ -48,9 +46,12 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Index of the likeliest language of each text, and its calibrated probability."""
-        grams, starts = subwords(texts)
-        sums = np.add.reduceat(self.logits[grams], starts, axis=0, dtype=np.float64)
-        z = (sums / np.diff(np.append(starts, len(grams)))[:, None] + self.bias) / self.temperature
+        means = np.zeros((len(texts), len(self.languages)))
+        for k, text in enumerate(texts):
+            # Pieces bound the memory that a very long text takes; they overlap by one n-gram.
+            pieces = [subwords(text[i:i + PIECE + 3]) for i in range(0, max(1, len(text)), PIECE)]
+            means[k] = sum(self.logits[x].sum(axis=0, dtype=np.float64) for x in pieces) / sum(map(len, pieces))
+        z = (means + self.bias) / self.temperature
         p = np.exp(z - z.max(axis=1, keepdims=True))
         p /= p.sum(axis=1, keepdims=True)
         return p.argmax(axis=1), p.max(axis=1)
@@ -68,7 +69,7 @@ def fit(texts: list[str], languages: list[str], *, dim: int = 12, epochs: int =
     bias = np.zeros(len(names))
     sparse = []
     for text, label in examples:
-        rows, n = np.unique(subwords([text])[0], return_counts=True)
+        rows, n = np.unique(subwords(text), return_counts=True)
         sparse.append((rows.astype(np.uint16), (n / n.sum()).astype(np.float32), label))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
@@ -127,11 +128,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         for texts in batches:
             out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "rejected": True}, index=range(len(texts)))
             at = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if model else []
-            for some in np.array_split(at, len(at) // 500 + 1) if at else []:
-                best, p = model.predict([texts.iloc[int(i)] for i in some])
-                out.loc[some, "lang"] = np.array(model.languages, object)[best]
-                out.loc[some, "score"] = p
-                out.loc[some, "rejected"] = p < model.least_score
+            if at:
+                best, p = model.predict([texts.iloc[i] for i in at])
+                out.loc[at, "lang"] = np.array(model.languages, object)[best]
+                out.loc[at, "score"] = p
+                out.loc[at, "rejected"] = p < model.least_score
             yield out
 
     found = docs.select("*", predicted("text").alias("__found"))

@@ -22,6 +22,7 @@ HEX = r"[0-9a-f]{16,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+BACK_OFF = 5
 SPAN = "struct<start:bigint,end:bigint,kind:int>"
 
 # Names as they stand in source code, so that a model exists without any corpus.
@@ -68,8 +69,8 @@ def labelled_samples(docs: DataFrame, *, n_random: int = 4000) -> DataFrame:
 def train_randomness(samples: DataFrame) -> RandomnessModel:
     """Count character pairs of labelled tokens (token, n, is_random) and compare the two models.
 
-    Only the counts reach the driver: two per pair of ALPHABET characters at most. Each
-    transition is smoothed by one half.
+    Only the counts reach the driver: two per pair of ALPHABET characters at most. Rare
+    transitions fall back on how often their second character occurs at all.
     """
     pairs = samples.select("n", "is_random", F.explode(F.transform(
         F.sequence(F.lit(1), F.greatest(F.char_length("token") - 1, F.lit(1))),
@@ -77,11 +78,14 @@ def train_randomness(samples: DataFrame) -> RandomnessModel:
     counts = {(r.pair, r.is_random): r.n for r in pairs.where(F.length("pair") == 2).groupBy("pair", "is_random").agg(
         F.sum("n").alias("n")).collect()}
 
-    def log_odds(first: str) -> list[float]:
-        rows = [[counts.get((first + c, kind), 0) + 0.5 for c in ALPHABET] for kind in (True, False)]
-        return [math.log(a / sum(rows[0])) - math.log(b / sum(rows[1])) for a, b in zip(*rows, strict=True)]
+    def chances(kind: bool) -> list[list[float]]:
+        ends = [sum(counts.get((first + c, kind), 0) for first in ALPHABET) + 0.5 for c in ALPHABET]
+        rows = [[counts.get((first + c, kind), 0) + BACK_OFF * end / sum(ends) for c, end in zip(ALPHABET, ends, strict=True)]
+                for first in ALPHABET]
+        return [[x / sum(row) for x in row] for row in rows]
 
-    return RandomnessModel(tuple(x for first in ALPHABET for x in log_odds(first)))
+    return RandomnessModel(tuple(math.log(a / b) for rows in zip(chances(True), chances(False), strict=True)
+                                 for a, b in zip(*rows, strict=True)))
 
 
 def secret_spans(text: Column, model: RandomnessModel, *, least_ratio: float = 1.0) -> Column:

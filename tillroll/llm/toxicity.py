@@ -151,7 +151,8 @@ def fit(texts: list[str], toxic: list[int], *, epochs: int = 30, penalty: float
     values, vectors = np.linalg.eigh(landmarks.kernel(landmarks.words).astype(float))
     whitening = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T
     model = ToxicityModel(landmarks, whitening, np.zeros(len(landmarks.words)), 0.0)
-    x, sign = model.closeness(texts) @ whitening, 2.0 * y - 1
+    x = np.concatenate([model.closeness(texts[i:i + 250]) for i in range(0, len(texts), 250)]) @ whitening
+    sign = 2.0 * y - 1
     cost = np.where(y == 1, max(1.0, (y == 0).sum() / max(1, (y == 1).sum())), 1.0)
     train, step = np.flatnonzero(~held), 0
     for _ in range(epochs):
@@ -193,7 +194,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             whole = texts.fillna("").tolist()
-            yield pd.Series(np.concatenate([model.score(whole[i:i + 1000]) for i in range(0, len(whole), 1000)])
+            yield pd.Series(np.concatenate([model.score(whole[i:i + 500]) for i in range(0, len(whole), 500)])
                             if model and whole else np.zeros(len(whole)))
 
     return docs.withColumn("toxicity", scored("text"))
