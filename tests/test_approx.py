@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import money_sum
 from tillroll.operators import approx, cleaning, rfm, sales
 from tillroll.sources.tables import read_order_lines
 
@@ -54,3 +55,17 @@ def test_approx_scores_close_to_exact(clean):
     for r in got:
         for s in ["r_score", "f_score", "m_score"]:
             assert abs(r[s] - exact[r["customer_id"]][s]) <= 1
+
+
+def test_scores_hold_for_ids_that_share_a_long_prefix(spark):
+    metrics = spark.range(1000).selectExpr(
+        "format_string('CUSTOMER-%06d', id) as customer_id", "cast(id % 50 as int) as recency", "1L as frequency",
+        "cast(id as double) as monetary")
+    got = {r["f_score"]: r["n"] for r in approx.approx_rfm_scores(metrics).groupBy("f_score").agg(
+        F.count("*").alias("n")).collect()}
+    assert set(got) == {1, 2, 3, 4, 5} and all(abs(n - 200) <= 3 for n in got.values())
+
+
+def test_money_beyond_the_decimal_still_counts(spark):
+    df = spark.createDataFrame([(3e19,), (5.0,)], "amount double")
+    assert df.agg(money_sum("amount")).first()[0] == 3e19 + 5.0

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from tillroll.operators import cleaning, rfm
 from tillroll.sources import csv_io, landed
 from tillroll.sources.tables import LANDED_LINES_SCHEMA
 
@@ -39,9 +42,9 @@ def test_validation_reasons(spark):
     assert len(got) == len(ROWS)
 
 
-def test_many_copies_are_numbered_across_chunks(spark):
+def test_copies_are_numbered(spark):
     df = spark.createDataFrame([("x", 1)] * 25, "a string, b int")
-    numbered = landed.number_copies(df, chunk=4)
+    numbered = landed.number_copies(df)
     assert sorted(r["copy_no"] for r in numbered.collect()) == list(range(1, 26))
 
 
@@ -65,9 +68,27 @@ def test_upload_round_trip(spark, tmp_path):
 
 
 def test_report_round_trip(spark, tmp_path):
-    df = spark.createDataFrame([("a,b", 'say "hi"', 1.5), ("line\nbreak", "x", 2.0)],
+    df = spark.createDataFrame([("a,b", 'say "hi"', 1.5), ("line\nbreak", " x ", 2.0), ("", None, None), ("United Kingdom ", "", 0.0)],
                                "k string, v string, n double")
     path = str(tmp_path / "report")
     csv_io.write_csv_report(df, path, single_file=True)
     back = csv_io.read_csv_report(spark, path, df.schema)
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    assert set(map(tuple, back.collect())) == set(map(tuple, df.collect()))
+
+
+def test_columns_match_by_name_and_reach_the_analysis(spark, tmp_path):
+    # Made-up upload with columns in another order, one of them unknown.
+    head = "Country, InvoiceNo ,StockCode,Channel,Description,Quantity,InvoiceDate,UnitPrice,CustomerID\n"
+    rows = "".join(f"France,{n},A{n % 3},web,MUG,{n},12/{n}/2010 8:26,2.5,C{n % 5}\n" for n in range(1, 21))
+    (tmp_path / "orders.csv").write_text(head + rows)
+    lines = csv_io.read_order_csv(spark, str(tmp_path))
+    assert {(r.country, r.stock_code) for r in lines.collect()} == {("France", f"A{k}") for k in range(3)}
+    clean = cleaning.clean_transactions(lines)
+    assert {"file_name", "line_no"} <= set(clean.columns)
+    assert rfm.segment_revenue(rfm.rfm_table(clean)).agg({"customers": "sum"}).first()[0] == 5
+
+
+def test_missing_column_is_an_error(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text("InvoiceNo,StockCode\n1,A\n")
+    with pytest.raises(Exception, match="no column Description"):
+        csv_io.read_order_csv(spark, str(tmp_path)).collect()

@@ -91,15 +91,7 @@ def test_grouped_percentiles(spark):
     assert got == {"a": 3.0, "b": 15.0}
 
 
-@pytest.fixture
-def distributed_only(monkeypatch):
-    """Force the range-partitioned path, as for inputs above the size check."""
-    from tillroll.functions import ordering
-
-    monkeypatch.setattr(ordering, "LOCAL_RANK_LIMIT", 0)
-
-
-def test_distributed_path_matches_numpy(spark, distributed_only):
+def test_many_values_matches_numpy(spark):
     rng = np.random.default_rng(12)
     values = np.round(rng.gamma(2.0, 3.0, size=700), 1)
     df = spark.createDataFrame([(float(v), int(i % 3)) for i, v in enumerate(values)], "value double, g int")
@@ -111,24 +103,18 @@ def test_distributed_path_matches_numpy(spark, distributed_only):
         assert grouped[g] == pytest.approx(np.quantile(values[g::3], 0.5), rel=1e-12)
 
 
-def test_distributed_path_matches_rank_formula(spark, distributed_only):
+def test_many_values_matches_rank_formula(spark):
     rng = random.Random(21)
     values = [float(rng.randint(0, 40)) for _ in range(300)]
     assert cut_buckets(spark, values) == rank_buckets(values)
 
 
-def test_distributed_rfm_equals_local(spark, data_root, monkeypatch):
-    from tillroll.functions import ordering
-    from tillroll.operators import cleaning, rfm
-    from tillroll.sources.tables import read_order_lines
-
-    lines = read_order_lines(spark, f"{data_root}/odd")
-
-    def both():
-        clean = cleaning.clean_transactions(lines)
-        return (sorted(tuple(r) for r in rfm.rfm_table(clean).collect()),
-                sorted(tuple(r) for r in rfm.rfm_by_country(clean).collect()))
-
-    local = both()
-    monkeypatch.setattr(ordering, "LOCAL_RANK_LIMIT", 0)
-    assert both() == local
+def test_cuts_are_not_joined_by_group_alone(spark):
+    df = spark.range(1000).selectExpr("cast(id % 2 as string) as metric", "cast(id as double) as value")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = quintile_thresholds(df, ["value"], ["metric"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    rows_join = plan[:plan.index("pos_start")]
+    assert "_part" in rows_join and plan.count("hashpartitioning(_part") >= 2

@@ -38,9 +38,15 @@ def ratio(num: Column, den: Column) -> Column:
 
 
 def money_sum(col: Column | str) -> Column:
-    """Order-independent sum of a money column, as a double."""
+    """Order-independent sum of a money column, as a double.
+
+    Amounts beyond the exact decimal, infinite ones included, are added as doubles.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.try_cast(MONEY_TYPE)).cast("double")
+    exact = c.try_cast(MONEY_TYPE)
+    beyond = F.sum(F.when(exact.isNull(), c.cast("double")))
+    total = F.sum(exact).cast("double")
+    return F.when(beyond.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + beyond)
 
 
 def whole_days_between(start: Column, end: Column) -> Column:
@@ -48,7 +54,3 @@ def whole_days_between(start: Column, end: Column) -> Column:
     micros = F.timestamp_diff("MICROSECOND", start, end)
     return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("long")
 
-
-def nan_to_null(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(~F.isnan(c), c)

@@ -8,8 +8,9 @@ per-partition counts then turns local numbers into global positions. The
 numbered rows are checkpointed first, because range bounds are sampled and a
 recomputation could place rows differently.
 
-Inputs of at most ``LOCAL_RANK_LIMIT`` rows, checked at run time, skip the
-range shuffle and are numbered with one window per group.
+A wanted position is first looked up in that small table, which says in which
+partition it lies. Only then is it joined to the rows, by partition and group, so
+that no join is dealt by the few groups alone.
 
 With ``weight_col`` a row stands for that many equal values, so a column with
 few distinct values (prices, day counts) can be pre-aggregated with
@@ -20,6 +21,7 @@ is then a single row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,16 +29,14 @@ from pyspark.sql import functions as F
 from tillroll.session import checkpoint_root
 
 _LOCAL_BITS = 33
-_MAX_RANGE_PARTITIONS = 100_000
 
-# Inputs up to this many rows (checked at run time) are numbered with one
-# window per group instead of a range shuffle and checkpoint.
-LOCAL_RANK_LIMIT = 200_000
 
+class Ranking(NamedTuple):
+    """``rows`` with positions, ``totals`` per group, and the positions each partition holds per group."""
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(n, _MAX_RANGE_PARTITIONS))
+    rows: DataFrame
+    totals: DataFrame
+    parts: DataFrame
 
 
 def rank_positions(
@@ -45,11 +45,10 @@ def rank_positions(
     group_cols: Sequence[str] = (),
     weight_col: str | None = None,
     num_partitions: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
+) -> Ranking:
     """Number rows in the order of ``order_cols`` within each group.
 
-    Returns ``(ranked, totals)``. ``ranked`` is ``df`` plus ``pos_start`` and
-    ``pos_end``: the 1-based positions the row covers in its group's sorted
+    ``rows`` of the result is ``df`` plus ``pos_start`` and ``pos_end``: the 1-based positions the row covers in its group's sorted
     order (``pos_end - pos_start + 1`` is its weight). ``totals`` has one row
     per group with ``group_n``, the group's total weight. Rows that tie on the
     order columns get consecutive, arbitrary positions.
@@ -57,31 +56,17 @@ def rank_positions(
     groups = list(group_cols)
     keys = [F.col(c) for c in groups] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    df = df.persist()
-    if df.limit(LOCAL_RANK_LIMIT + 1).count() <= LOCAL_RANK_LIMIT:
-        # Size checked above: at most LOCAL_RANK_LIMIT rows in all, so one
-        # window per group stays bounded.
-        within = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy(*keys[len(groups):])
-        ranked = (
-            df.withColumn("_w", weight)
-            .withColumn("pos_end", F.sum("_w").over(within.rowsBetween(Window.unboundedPreceding,
-                                                                       Window.currentRow)))
-            .withColumn("pos_start", F.col("pos_end") - F.col("_w") + 1)
-            .drop("_w")
-        )
-        totals = df.groupBy(*groups).agg(F.sum(weight).alias("group_n"))
-        return ranked, totals
     checkpoint_root(df.sparkSession)
+    num_partitions = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = (
         df.withColumn("_w", weight)
-        .repartitionByRange(_partitions(df, num_partitions), *keys)
+        .repartitionByRange(num_partitions, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
         .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .checkpoint(eager=True)
     )
-    df.unpersist()
     part_keys = ["_part", *groups]
     if weight_col:
         before_in_part = Window.partitionBy(*part_keys).orderBy("_local").rowsBetween(
@@ -99,32 +84,38 @@ def rank_positions(
         Window.partitionBy(*groups).orderBy("_part") if groups else Window.orderBy("_part")
     ).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_off", F.coalesce(F.sum("_pw").over(earlier_parts), F.lit(0)))
-    if groups:
-        joined = numbered.join(stats, part_keys)
-    else:
-        # One row per range partition: bounded by the partition count.
-        joined = numbered.join(F.broadcast(stats), part_keys)
+    same_part = F.col("n._part") == F.col("s._part")
+    for g in groups:
+        same_part = same_part & F.col(f"n.{g}").eqNullSafe(F.col(f"s.{g}"))
+    joined = numbered.alias("n").join(stats.drop("_first").alias("s") if weight_col else stats.alias("s"), same_part).select(
+        "n.*", *[f"s.{c}" for c in stats.columns if c not in part_keys])
     local = F.col("_cum_local") if weight_col else F.col("_local") - F.col("_first")
     ranked = (
         joined.withColumn("pos_start", F.col("_off") + local + 1)
         .withColumn("pos_end", F.col("pos_start") + F.col("_w") - 1)
-        .drop("_w", "_rid", "_part", "_local", "_cum_local", "_pw", "_first", "_off")
+        .drop("_w", "_rid", "_local", "_cum_local", "_pw", "_first", "_off")
     )
     totals = stats.groupBy(*groups).agg(F.sum("_pw").alias("group_n"))
-    return ranked, totals
+    parts = stats.select(*groups, "_part", "_off", (F.col("_off") + F.col("_pw")).alias("_upto"))
+    return Ranking(ranked, totals, parts)
+
+
+def rows_at_positions(ranking: Ranking, targets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Join each target row (``group_cols`` + ``position``) to the ranked row covering it (aliases t and r)."""
 
+    def same_group(left: str, right: str) -> Column:
+        same = F.lit(True)
+        for g in group_cols:
+            same = same & F.col(f"{left}.{g}").eqNullSafe(F.col(f"{right}.{g}"))
+        return same
 
-def rows_at_positions(ranked: DataFrame, targets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Join each target row (``group_cols`` + ``position``) to the ranked row covering it."""
-    cond = (F.col("t.position") >= F.col("r.pos_start")) & (F.col("t.position") <= F.col("r.pos_end"))
-    for g in group_cols:
-        cond = cond & F.col(f"t.{g}").eqNullSafe(F.col(f"r.{g}"))
-    r = ranked.alias("r")
-    t = targets.alias("t")
-    if not group_cols:
-        # Targets are a handful of positions per query.
-        t = F.broadcast(t)
-    return t.join(r, cond, "inner")
+    placed = targets.alias("w").join(
+        ranking.parts.alias("p"),
+        same_group("w", "p") & (F.col("w.position") > F.col("p._off")) & (F.col("w.position") <= F.col("p._upto")),
+    ).select("w.*", "p._part")
+    covered = (F.col("t.position") >= F.col("r.pos_start")) & (F.col("t.position") <= F.col("r.pos_end"))
+    return placed.alias("t").join(ranking.rows.alias("r"),
+                                  (F.col("t._part") == F.col("r._part")) & same_group("t", "r") & covered)
 
 
 def exact_percentiles(
@@ -145,8 +136,9 @@ def exact_percentiles(
     a global call on empty input gives one row of nulls.
     """
     groups = list(group_cols)
-    ranked, totals = rank_positions(df.select(*groups, value_col, *([weight_col] if weight_col else [])),
-                                    [value_col], groups, weight_col)
+    ranking = rank_positions(df.select(*groups, value_col, *([weight_col] if weight_col else [])),
+                             [value_col], groups, weight_col)
+    totals = ranking.totals
     prob_rows = F.array(*[F.struct(F.lit(k).alias("pname"), F.lit(float(p)).alias("p")) for k, p in probs.items()])
     h = F.lit(1.0) + (F.col("group_n") - 1).cast("double") * F.col("p")
     lo = F.floor(h).cast("long")
@@ -160,7 +152,7 @@ def exact_percentiles(
         .withColumn("which", F.explode(F.array(F.lit("lo"), F.lit("hi"))))
         .withColumn("position", F.when(F.col("which") == "lo", F.col("lo")).otherwise(F.col("hi")))
     )
-    hits = rows_at_positions(ranked, targets, groups).select(
+    hits = rows_at_positions(ranking, targets, groups).select(
         *[F.col(f"t.{g}").alias(g) for g in groups],
         F.col("t.pname").alias("pname"),
         F.col("t.which").alias("which"),
@@ -209,14 +201,14 @@ def quintile_thresholds(
     ``j`` and the order columns of the cut rows; cuts beyond n are absent.
     """
     groups = list(group_cols)
-    ranked, totals = rank_positions(df, list(order_cols), groups, weight_col)
+    ranking = rank_positions(df, list(order_cols), groups, weight_col)
     targets = (
-        totals.withColumn("j", F.explode(F.array(*[F.lit(j) for j in range(1, 5)])))
+        ranking.totals.withColumn("j", F.explode(F.array(*[F.lit(j) for j in range(1, 5)])))
         .withColumn("position", F.expr("(j * (group_n - 1)) div 5")
                     + (after if isinstance(after, Column) else F.lit(after)))
         .filter(F.col("position") <= F.col("group_n"))
     )
-    return rows_at_positions(ranked, targets, groups).select(
+    return rows_at_positions(ranking, targets, groups).select(
         *[F.col(f"t.{g}").alias(g) for g in groups],
         F.col("t.j").alias("j"),
         F.col("t.group_n").alias("group_n"),

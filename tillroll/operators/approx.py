@@ -1,8 +1,7 @@
 """Approximate variants for tables too large for exact answers: one pass,
 bounded memory, with stated error.
 
-* distinct customers per month: HyperLogLog++ (``approx_count_distinct``),
-  recounted exactly for months whose estimate is small;
+* distinct customers per month: theta sketches, exact for months with few customers;
 * quantiles: ``percentile_approx`` (Greenwald-Khanna style summaries merged
   across partitions; rank error at most n / accuracy);
 * RFM scores from approximate quintile cut values;
@@ -26,25 +25,14 @@ from tillroll.operators.stats import rfm_series
 DEFAULT_ACCURACY = 10_000
 
 
-def approx_monthly_customers(clean: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct customers per month.
+def approx_monthly_customers(clean: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct customers per month, from theta sketches.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; months whose
-    estimate is below ``exact_below`` are recounted exactly, which keeps small
-    months exact. The recount touches only those months' lines.
+    A sketch keeps up to 2^log_entries ids, so months with fewer customers are exact.
     """
-    lines = clean.filter(F.col("year_month").isNotNull())
-    est = lines.groupBy("year_month").agg(F.approx_count_distinct("customer_id", rsd=rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("year_month")
-    # One row per calendar month at most.
-    exact = (
-        lines.join(F.broadcast(small), "year_month", "left_semi")
-        .groupBy("year_month")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    return est.join(exact, "year_month", "left").select(
-        "year_month", F.coalesce(F.col("exact"), F.col("est")).cast("long").alias("customers_approx")
-    ).orderBy("year_month")
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(customer_id, {log_entries}))")
+    return clean.filter(F.col("year_month").isNotNull()).groupBy("year_month").agg(
+        sketch.cast("long").alias("customers_approx")).orderBy("year_month")
 
 
 def approx_price_bounds(lines: DataFrame, low_p: float = 0.01, high_p: float = 0.99,
@@ -69,24 +57,41 @@ def approx_rfm_medians(rfm: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> Data
     )
 
 
-def order_prefix(text: Column, width: int = 6) -> Column:
-    """A number that grows with text in code-point order, from its first
-    ``width`` UTF-8 bytes (6 bytes fit a double exactly)."""
-    hexed = F.rpad(F.hex(F.substring(F.encode(text, "UTF-8"), 1, width)), 2 * width, "0")
+def text_key(text: Column, start: int) -> Column:
+    """A number that grows with text in code-point order, from six UTF-8 bytes after ``start``
+    (six bytes fit a double exactly)."""
+    hexed = F.rpad(F.hex(F.substring(F.encode(text, "UTF-8"), start + 1, 6)), 12, "0")
     return F.conv(hexed, 16, 10).cast("double")
 
 
+def id_near(customers: DataFrame, position: int, count: int, close: int, accuracy: int) -> bytes:
+    """An id prefix (UTF-8) near a 1-based position among ``count`` customers in id order.
+
+    Narrows six bytes at a time until at most ``close`` ids share the prefix.
+    """
+    prefix = b""
+    while True:
+        key = text_key(F.col("customer_id"), len(prefix))
+        share = min(1.0, max(0.0, (position - 1) / max(count - 1, 1)))
+        cut = customers.agg(F.percentile_approx(key, share, accuracy)).first()[0]
+        if cut is None:
+            return prefix.rstrip(b"\0")
+        prefix += int(cut).to_bytes(6, "big")
+        below, count = customers.agg(F.count_if(key < cut), F.count_if(key == cut)).first()
+        if count <= close or prefix.endswith(b"\0"):
+            return prefix.rstrip(b"\0")
+        customers, position = customers.filter(key == cut), position - below
+
+
 def approx_rfm_scores(rfm_metrics: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Scores and segments from approximate quintile cut values.
 
     Recency and monetary cuts are ``percentile_approx`` values at 20..80 %.
-    Frequency cuts follow the (frequency, customer_id) order: the exact
-    frequency histogram (few distinct values) locates each cut's frequency and
-    its offset among customers with that frequency, and the customer cut is
-    an approximate quantile of an order-preserving id prefix within that group.
+    Frequency cuts follow the (frequency, customer_id) order: an approximate
+    quantile gives each cut's frequency, and the cut among the customers who
+    share it is an id found near the remaining position.
     """
-    m = rfm_metrics.select("customer_id", "recency", "frequency", "monetary",
-                           order_prefix(F.col("customer_id")).alias("_idkey")).persist()
+    m = rfm_metrics.select("customer_id", "recency", "frequency", "monetary").persist()
     probs = [0.2, 0.4, 0.6, 0.8]
     rm = m.agg(
         F.percentile_approx("recency", probs, accuracy).alias("r"),
@@ -94,26 +99,17 @@ def approx_rfm_scores(rfm_metrics: DataFrame, accuracy: int = 1_000) -> DataFram
         F.count(F.lit(1)).alias("n"),
     ).first()
     n = rm["n"]
-    cuts = {}
-    if n:
-        hist = sorted((r["frequency"], r["c"]) for r in m.groupBy("frequency").agg(F.count(F.lit(1)).alias("c")).collect())
-        for j in range(1, 5):
-            pos = (j * (n - 1)) // 5 + 2
-            if pos > n:
-                continue
-            before = 0
-            for freq, count in hist:
-                if before + count >= pos:
-                    cuts[j] = (freq, pos - before, count)
-                    break
-                before += count
-    f_aggs = [
-        F.percentile_approx(F.when(F.col("frequency") == f, F.col("_idkey")),
-                            (k - 1) / max(c - 1, 1), accuracy).alias(f"t{j}")
-        for j, (f, k, c) in cuts.items()
-    ]
-    f_row = m.agg(*f_aggs).first() if f_aggs else {}
-    rec, mon, freq, key = F.col("recency"), F.col("monetary"), F.col("frequency"), F.col("_idkey")
+    places = [place for j in range(1, 5) if n and (place := (j * (n - 1)) // 5 + 2) <= n]
+    cuts: list[tuple[int, bytes]] = []
+    if places:
+        shares = [(place - 1) / max(n - 1, 1) for place in places]
+        found = m.agg(F.percentile_approx("frequency", shares, accuracy)).first()[0]
+        counts = m.agg(*[c for f in found for c in (F.count_if(F.col("frequency") < f), F.count_if(F.col("frequency") == f))]).first()
+        for i, (place, f) in enumerate(zip(places, found, strict=True)):
+            before, tied = counts[2 * i], counts[2 * i + 1]
+            cuts.append((f, id_near(m.filter(F.col("frequency") == f), place - before, tied, n // accuracy + 1, accuracy)))
+    rec, mon, freq = F.col("recency"), F.col("monetary"), F.col("frequency")
+    id_bytes = F.encode(F.col("customer_id"), "UTF-8")
 
     def count_true(conds: list[Column]) -> Column:
         total = F.lit(0)
@@ -126,8 +122,8 @@ def approx_rfm_scores(rfm_metrics: DataFrame, accuracy: int = 1_000) -> DataFram
     r_score = 6 - (1 + count_true([F.lit(float(v)) < rec for v in r_cuts]))
     m_score = 1 + count_true([F.lit(float(v)) < mon for v in m_cuts])
     f_score = 1 + count_true([
-        (freq > F.lit(f)) | ((freq == F.lit(f)) & (key >= F.lit(float(f_row[f"t{j}"]))))
-        for j, (f, _, _) in cuts.items()
+        (freq > F.lit(f)) | ((freq == F.lit(f)) & (id_bytes >= F.lit(bytearray(start))))
+        for f, start in cuts
     ])
     scored = m.select(
         "customer_id",

@@ -149,13 +149,13 @@ def add_calendar_features(df: DataFrame) -> DataFrame:
 
 
 def normalize_clean(df: DataFrame) -> DataFrame:
-    """Type normalization and derived fields of surviving lines, in the clean column order."""
-    return (
-        df.transform(normalize_types)
-        .transform(add_line_amount)
-        .transform(add_calendar_features)
-        .select(*CLEAN_COLUMNS)
-    )
+    """Type normalization and derived fields of surviving lines, in the clean column order.
+
+    Uploaded lines have no ``loaded_at``. Columns this library does not know follow at the end.
+    """
+    derived = df.transform(normalize_types).transform(add_line_amount).transform(add_calendar_features)
+    known = [c for c in CLEAN_COLUMNS if c in derived.columns]
+    return derived.select(*known, *[F.col(f"`{c}`") for c in derived.columns if c not in CLEAN_COLUMNS])
 
 
 def clean_transactions(lines: DataFrame, bounds: DataFrame | None = None) -> DataFrame:

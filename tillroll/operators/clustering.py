@@ -76,22 +76,11 @@ def cluster_features(rfm: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return standardize_features(log_features(rfm, keep), keep)
 
 
-# Feature rows per partition for the K-Means iterations: each iteration is one
-# Spark job, so small inputs use few partitions and large ones many.
-ROWS_PER_PARTITION = 200_000
-
-
 def _assemble(features: DataFrame) -> DataFrame:
-    """Cached feature vectors, partitioned in proportion to the row count."""
-    import math
-
+    """Cached feature vectors."""
     from pyspark.ml.feature import VectorAssembler
 
-    rows = features.count()
-    current = features.rdd.getNumPartitions()
-    wanted = max(1, min(current, math.ceil(rows / ROWS_PER_PARTITION)))
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
-    return vectors.coalesce(wanted).persist()
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features).persist()
 
 
 def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float):
@@ -107,8 +96,7 @@ def fit_starts(vectors: DataFrame, ks: list[int], n_init: int = 10, seed: int =
     """Best start's centers per k, from ``n_init`` seeded starts each (seeds
     ``seed``, ``seed + 1``, ...), run as concurrent jobs. Lowest cost wins,
     then the lowest seed. With ``tol=0`` a start runs until no center moves
-    (or ``max_iter``); ``refine_centers`` then confirms the fixed point in a
-    round or two."""
+    (or ``max_iter``)."""
     if vectors.isEmpty():
         return {k: [] for k in ks}
     tasks = [(k, seed + i) for k in ks for i in range(n_init)]
@@ -146,31 +134,6 @@ def _order_centers(centers: list[list[float]]) -> list[list[float]]:
     return sorted(centers, key=lambda c: (c[2], c[1], c[0]))
 
 
-def refine_centers(features: DataFrame, centers: list[list[float]], max_rounds: int = 100) -> list[list[float]]:
-    """Lloyd rounds from ``centers`` until the cluster means stop moving.
-
-    Each round is one aggregate of at most k rows. An empty cluster keeps its
-    previous center.
-    """
-    centers = _order_centers(centers)
-    for _ in range(max_rounds if centers else 0):
-        means = (
-            features.select(nearest_center(centers).alias("cluster"), *FEATURES)
-            .groupBy("cluster")
-            .agg(*[F.avg(c).alias(c) for c in FEATURES])
-            .collect()
-        )
-        new = [list(c) for c in centers]
-        for row in means:
-            new[row["cluster"]] = [float(row[c]) for c in FEATURES]
-        moved = max(abs(a - b) for c_old, c_new in zip(centers, new) for a, b in zip(c_old, c_new))
-        centers = _order_centers(new)
-        # Partial sums merge in varying order, so means can differ in the last bit.
-        if moved <= 1e-12:
-            break
-    return centers
-
-
 def label_with(features: DataFrame, centers: list[list[float]]) -> DataFrame:
     """features plus ``cluster``, the nearest of the ordered centers."""
     return features.withColumn("cluster", nearest_center(_order_centers(centers)))
@@ -182,7 +145,7 @@ def kmeans_clusters(features: DataFrame, k: int = 4, n_init: int = 10, seed: int
     cached = features.persist()
     vectors = _assemble(cached)
     centers = fit_starts(vectors, [k], n_init, seed, max_iter)[k]
-    centers = refine_centers(cached, centers)
+    vectors.unpersist()
     return label_with(cached, centers)
 
 
@@ -317,11 +280,12 @@ def kmeans_sweep(features: DataFrame, ks: range | list[int] = range(2, 9), n_ini
     cached = features.persist()
     vectors = _assemble(cached)
     best = fit_starts(vectors, list(ks), n_init, seed, max_iter)
+    vectors.unpersist()
     # The silhouette sample depends on customer ids only: take it once.
     sample = silhouette_sample(cached, sample_size).persist()
 
     def finish(k: int):
-        centers = refine_centers(cached, best[k])
+        centers = best[k]
         lab = label_with(cached, centers)
         inertia = group_inertia(lab, "cluster").agg(F.sum("inertia")).first()[0]
         sil = euclidean_silhouette(label_with(sample, centers), "cluster", sample_size).first()["silhouette"]

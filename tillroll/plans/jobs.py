@@ -62,7 +62,8 @@ def price_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.profile_columns(read_order_lines(spark, data_dir))
+    """Profile the table as delivered, columns and types that the library does not expect included."""
+    return cleaning.profile_columns(spark.read.parquet(f"{data_dir}/order_lines.parquet"))
 
 
 # Audits

@@ -1,7 +1,7 @@
 """CSV in and out: uploaded Latin-1 order files, and report folders.
 
-Uploads are parsed line by line against an explicit all-text schema (no
-inference) and typed with the same rules as landed rows. Each output row keeps
+Uploads are parsed line by line as text (no inference), matched by header name
+and typed with the same rules as landed rows. Each output row keeps
 its file name and physical line number: lines are numbered inside each file
 split in read order, and a small table of per-split line counts turns that
 into a line number in the file (the header is line 1).
@@ -9,17 +9,20 @@ into a line number in the file (the header is line 1).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.columns import strip_ws
 from tillroll.sources.landed import TEXT_FIELDS, type_order_text
 
 # Header names of an uploaded order file, in file order, and our column for each.
 UPLOAD_HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
                  "CustomerID", "Country"]
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# Null is written as \\N, apart from empty text, and white space stays, so reports read back exactly.
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 LATIN1 = "ISO-8859-1"
 
@@ -28,9 +31,9 @@ def read_order_csv(spark: SparkSession, path: str, partitioned_by_file: bool = F
                    encoding: str = LATIN1) -> DataFrame:
     """Typed order lines from uploaded CSV files under ``path``.
 
-    Files are read as text lines and each line is parsed with ``from_csv``
-    against an all-text schema (no inference), columns taken by position (the
-    upload header is fixed). Bytes are decoded with ``encoding``. ``line_no``
+    Files are read as text lines. Columns are matched by the names in each
+    file's own header, surrounding spaces aside, so they may stand in any order
+    and beside others; a missing one is an error that names the file. Bytes are decoded with ``encoding``. ``line_no``
     is the physical line in the file, header = 1; blank lines are counted and
     skipped. ``file_name`` is the file's own name, or with
     ``partitioned_by_file`` the value of the ``file_name=<upload>`` folder
@@ -59,15 +62,28 @@ def read_order_csv(spark: SparkSession, path: str, partitioned_by_file: bool = F
         "line_no", (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("long")
     )
     data = lined.filter((F.col("line_no") > 1) & (F.length("_line") > 0))
-    fields = ", ".join(f"{name} string" for name in TEXT_FIELDS)
-    parsed = data.select(
-        "file_name", "line_no",
-        F.from_csv(F.col("_line"), fields, {"quote": '"', "escape": '"'}).alias("_f"),
-    ).select("file_name", "line_no", *[F.col(f"_f.{c}").alias(c) for c in TEXT_FIELDS])
+    headers = lined.filter(F.col("line_no") == 1).select(
+        F.col("_path").alias("_of"), F.transform(split_fields(F.col("_line")), strip_ws).alias("_names"))
+    values = data.join(headers, F.col("_path") == F.col("_of")).withColumn("_values", split_fields(F.col("_line")))
+
+    def named(header: str) -> Column:
+        place = F.array_position("_names", header).cast("int")
+        missing = F.raise_error(F.concat(F.lit(f"no column {header} in "), F.col("_path")))
+        return F.when(place == 0, missing.cast("string")).otherwise(F.get("_values", place - 1))
+
+    parsed = values.select("file_name", "line_no", *[
+        named(header).alias(name) for header, name in zip(UPLOAD_HEADER, TEXT_FIELDS, strict=True)])
     typed = type_order_text(parsed, keep=("file_name", "line_no"))
     return typed.drop("_quantity_text", "_date_text", "_price_text")
 
 
+def split_fields(line: Column) -> Column:
+    """The fields of one CSV line; quoted ones lose their quotes, and doubled quotes inside become one."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"|[^,]*+)'), F.lit(1))
+    return F.transform(raw, lambda x: F.when(
+        x.startswith('"'), F.replace(F.substring(x, F.lit(2), F.char_length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+
+
 def write_csv_report(df: DataFrame, path: str, replace: bool = False, single_file: bool = False) -> None:
     """Write ``df`` as a CSV folder with a header; quotes inside fields are doubled.
 

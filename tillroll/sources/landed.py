@@ -77,25 +77,15 @@ def type_order_text(df: DataFrame, keep: list[str] | tuple[str, ...] = ("file_na
     )
 
 
-def number_copies(df: DataFrame, chunk: int = 10_000) -> DataFrame:
+def number_copies(df: DataFrame) -> DataFrame:
     """Rows of ``df`` with ``copy_no``: 1 for one of each set of identical rows,
     2, 3, ... for the others.
 
-    Identical rows are counted with a grouped aggregate and regenerated from
-    the count. Large sets are cut into chunks of ``chunk`` rows spread over
-    the cluster, so a row repeated very many times is not rebuilt by one task.
+    Identical rows are counted with a grouped aggregate, which combines them
+    before the shuffle, and regenerated from the count one by one.
     """
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    chunks = counted.select(
-        "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk).cast("int"))).alias("_chunk")
-    )
-    big = chunks.filter(F.col("_copies") > chunk).repartition(F.col("_chunk"), *[F.col(c) for c in cols[:1]])
-    small = chunks.filter(F.col("_copies") <= chunk)
-    spread = small.unionByName(big)
-    first = (F.col("_chunk") * chunk + 1).cast("long")
-    last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk).cast("long")
-    return spread.select(*cols, F.explode(F.sequence(first, last)).alias("copy_no"))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.select(*df.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("copy_no"))
 
 
 def validate_landed(landed: DataFrame) -> DataFrame:
