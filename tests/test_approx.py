@@ -47,6 +47,14 @@ def test_top_units_bounds(clean):
     assert must <= {r["stock_code"] for r in got}
 
 
+def test_top_units_of_equal_codes(spark):
+    lines = spark.range(500).selectExpr("format_string('P%04d', id) as stock_code", "2 as quantity")
+    got = approx.approx_top_products_by_units(lines, n=10, k=50).collect()
+    assert len(got) == 10 and all(2 <= r["units_estimate"] <= 2 + 1000 / 51 for r in got)
+    assert len(approx.approx_top_products_by_units(lines.limit(3), n=10).collect()) == 3
+    assert approx.approx_top_products_by_units(lines.limit(0), n=10).collect() == []
+
+
 def test_approx_scores_close_to_exact(clean):
     metrics = rfm.rfm_metrics(clean)
     exact = {r["customer_id"]: r for r in rfm.apply_scores(metrics, rfm.score_cuts(metrics)).collect()}

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
@@ -91,7 +91,7 @@ def approx_rfm_scores(rfm_metrics: DataFrame, accuracy: int = 1_000) -> DataFram
     quantile gives each cut's frequency, and the cut among the customers who
     share it is an id found near the remaining position.
     """
-    m = rfm_metrics.select("customer_id", "recency", "frequency", "monetary").persist()
+    m = rfm_metrics.select("customer_id", "recency", "frequency", "monetary")
     probs = [0.2, 0.4, 0.6, 0.8]
     rm = m.agg(
         F.percentile_approx("recency", probs, accuracy).alias("r"),
@@ -145,9 +145,10 @@ def _misra_gries(k: int):
             batch = pdf.groupby("stock_code", sort=False)["quantity"].sum().astype("int64")
             counters = counters.add(batch, fill_value=0).astype("int64")
             if len(counters) > k:
-                cut = int(counters.nlargest(k + 1).iloc[-1])
-                counters = counters - cut
-                counters = counters[counters > 0]
+                # Codes that reach zero stay among the k, so equal codes never cancel out.
+                counters = counters.sort_index().nlargest(k + 1)
+                cut = int(counters.iloc[-1])
+                counters = counters.iloc[:k] - cut
                 removed += cut
         out = pd.DataFrame({"stock_code": counters.index.astype(object), "units": counters.values,
                             "removed": 0})
@@ -169,12 +170,9 @@ def approx_top_products_by_units(clean: DataFrame, n: int = 10, k: int = 2_000)
     ship_library(clean.sparkSession)
     rows = clean.filter(F.col("stock_code").isNotNull()).select("stock_code", F.col("quantity").cast("long"))
     summaries = rows.mapInPandas(_misra_gries(k), "stock_code string, units long, removed long")
-    summaries = summaries.persist()
-    slack = summaries.agg(F.sum("removed").alias("slack"))
-    counts = summaries.filter(F.col("stock_code").isNotNull()).groupBy("stock_code").agg(
-        F.sum("units").alias("units")
-    )
-    ranked = counts.crossJoin(F.broadcast(slack)).select(
-        "stock_code", (F.col("units") + F.coalesce(F.col("slack"), F.lit(0))).cast("long").alias("units_estimate")
-    )
-    return ranked.orderBy(F.desc("units_estimate"), F.asc("stock_code")).limit(n)
+    # The row without a code holds what was subtracted. It sorts first and joins the n best codes.
+    top = summaries.groupBy("stock_code").agg(F.sum("units").alias("units"), F.sum("removed").alias("removed")).orderBy(
+        F.col("stock_code").isNotNull(), F.desc("units"), "stock_code").limit(n + 1)
+    estimate = F.col("units") + F.sum("removed").over(Window.partitionBy())
+    return top.select("stock_code", estimate.cast("long").alias("units_estimate")).filter(
+        F.col("stock_code").isNotNull()).orderBy(F.desc("units_estimate"), "stock_code")

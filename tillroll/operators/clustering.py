@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ratio, rnd
+from tillroll.session import checkpointed
 
 FEATURES = ["z_recency", "z_frequency", "z_monetary"]
 
@@ -142,11 +143,11 @@ def label_with(features: DataFrame, centers: list[list[float]]) -> DataFrame:
 def kmeans_clusters(features: DataFrame, k: int = 4, n_init: int = 10, seed: int = 42,
                     max_iter: int = 300) -> DataFrame:
     """customer_id and cluster 0..k-1 from the best of ``n_init`` K-Means starts."""
-    cached = features.persist()
-    vectors = _assemble(cached)
+    features = checkpointed(features)
+    vectors = _assemble(features)
     centers = fit_starts(vectors, [k], n_init, seed, max_iter)[k]
     vectors.unpersist()
-    return label_with(cached, centers)
+    return label_with(features, centers)
 
 
 def group_inertia(features: DataFrame, label_col: str) -> DataFrame:
@@ -179,9 +180,9 @@ def silhouette_sample(features: DataFrame, sample_size: int = 1000) -> DataFrame
 def euclidean_silhouette(features: DataFrame, label_col: str, sample_size: int = 1000) -> DataFrame:
     """One row: sample_size, segments (labels in the sample) and the mean
     Euclidean silhouette of the sample; null with fewer than two labels."""
-    sample = silhouette_sample(features, sample_size).select(
+    sample = checkpointed(silhouette_sample(features, sample_size).select(
         "customer_id", F.col(label_col).alias("label"), *FEATURES
-    ).persist()
+    ))
     other = sample.select(
         F.col("customer_id").alias("o_id"), F.col("label").alias("o_label"),
         *[F.col(c).alias(f"o_{c}") for c in FEATURES],
@@ -241,7 +242,9 @@ def squared_silhouette(features: DataFrame, label_col: str) -> DataFrame:
         dot = F.lit(0.0)
         for c in FEATURES:
             dot = dot + F.col(c) * s[f"s_{c}"]
-        return s["q"] - 2 * dot + s["n"] * F.col("x2")
+        total = s["q"] - 2 * dot + s["n"] * F.col("x2")
+        # What is left of equal points after rounding is no distance.
+        return F.when(total > 1e-12 * (s["q"] + s["n"] * F.col("x2")), total).otherwise(0.0)
 
     own = F.filter("labels", lambda s: s["label"] == F.col("label"))[0]
     a = F.when(own["n"] > 1, summed(own) / (own["n"] - 1))
@@ -273,20 +276,20 @@ def kmeans_sweep(features: DataFrame, ks: range | list[int] = range(2, 9), n_ini
                  max_iter: int = 300, sample_size: int = 1000) -> Sweep:
     """Inertia and Euclidean silhouette (sampled) of the best K-Means fit per k.
 
-    Features stay cached across all fits; every start of every k runs as a
-    concurrent job.
+    Feature vectors stay cached across all fits and are released after the
+    last; every start of every k runs as a concurrent job.
     """
     spark = features.sparkSession
-    cached = features.persist()
-    vectors = _assemble(cached)
+    features = checkpointed(features)
+    vectors = _assemble(features)
     best = fit_starts(vectors, list(ks), n_init, seed, max_iter)
     vectors.unpersist()
     # The silhouette sample depends on customer ids only: take it once.
-    sample = silhouette_sample(cached, sample_size).persist()
+    sample = checkpointed(silhouette_sample(features, sample_size))
 
     def finish(k: int):
         centers = best[k]
-        lab = label_with(cached, centers)
+        lab = label_with(features, centers)
         inertia = group_inertia(lab, "cluster").agg(F.sum("inertia")).first()[0]
         sil = euclidean_silhouette(label_with(sample, centers), "cluster", sample_size).first()["silhouette"]
         return k, lab, (k, float(inertia) if inertia is not None else None, sil)
@@ -296,7 +299,7 @@ def kmeans_sweep(features: DataFrame, ks: range | list[int] = range(2, 9), n_ini
     labelled = {k: lab for k, lab, _ in done}
     rows = [row for _, _, row in sorted(done, key=lambda d: d[0])]
     table = spark.createDataFrame(rows, "k int, inertia double, silhouette double")
-    return Sweep(table=table, labelled=labelled, features=cached)
+    return Sweep(table=table, labelled=labelled, features=features)
 
 
 def best_k(sweep_table: DataFrame, threshold: float = 0.3) -> DataFrame:

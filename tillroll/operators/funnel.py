@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ratio, rnd
+from tillroll.session import checkpointed
 
 STAGES = ["visit", "browse", "cart", "checkout", "pay"]
 
@@ -128,16 +129,17 @@ def stage_times(events: DataFrame, entity: Sequence[str], ts_col: str = "event_t
     stage-i event strictly after its stage i-1 time. Each stage is one join of
     that stage's events to the entities of the stage before, then a min per
     entity. The shuffle carries each event once, and a very large entity is
-    split by adaptive skew-join handling instead of being buffered whole.
+    split by adaptive skew-join handling instead of being buffered whole. Each
+    stage is checkpointed (one row per entity), so no stage runs twice.
     """
     keys = list(entity)
     ev = events.filter(F.col(type_col).isin(STAGES)).select(*keys, type_col, ts_col)
-    reached = ev.filter(F.col(type_col) == "visit").groupBy(*keys).agg(F.min(ts_col).alias("t"))
+    reached = checkpointed(ev.filter(F.col(type_col) == "visit").groupBy(*keys).agg(F.min(ts_col).alias("t")))
     out = [reached]
     for stage in STAGES[1:]:
         cand = _null_safe_join(ev.filter(F.col(type_col) == stage), reached.withColumnRenamed("t", "_prev"),
                                keys, "inner")
-        reached = (
+        reached = checkpointed(
             cand.filter(F.col(ts_col) > F.col("_prev"))
             .groupBy(*keys)
             .agg(F.min(ts_col).alias("t"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import MONEY_TYPE
+from tillroll.functions.columns import money_sum
 
 LEDGER_COLUMNS = ["customer_id", "first_purchase_ts", "last_purchase_ts", "invoice_count", "total_spend",
                   "last_segment", "updated_at"]
@@ -26,7 +26,7 @@ def period_activity(clean: DataFrame) -> DataFrame:
         F.min("invoice_ts").alias("p_first"),
         F.max("invoice_ts").alias("p_last"),
         F.count_distinct("invoice_no").alias("p_invoices"),
-        F.sum(F.col("amount").try_cast(MONEY_TYPE)).alias("p_spend"),
+        money_sum("amount").alias("p_spend"),
         F.max("loaded_at").alias("p_loaded"),
     )
 
@@ -45,9 +45,7 @@ def upsert_ledger(ledger: DataFrame, clean: DataFrame, segments: DataFrame) -> D
     led = ledger.select(*LEDGER_COLUMNS).withColumn("_in_ledger", F.lit(True))
     merged = led.join(act, "customer_id", "full").join(seg, "customer_id", "left")
     active = F.col("p_invoices").isNotNull()
-    spend = F.when(F.col("_in_ledger").isNull(), F.lit(0).cast(MONEY_TYPE)).otherwise(
-        F.col("total_spend").try_cast(MONEY_TYPE)
-    ) + F.col("p_spend")
+    spend = F.when(F.col("_in_ledger").isNull(), F.lit(0.0)).otherwise(F.col("total_spend")) + F.col("p_spend")
     return merged.select(
         "customer_id",
         F.when(active, F.least("first_purchase_ts", "p_first")).otherwise(F.col("first_purchase_ts"))

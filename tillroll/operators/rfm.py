@@ -17,8 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import MONEY_TYPE, money_sum, ratio, rnd, whole_days_between
+from tillroll.functions.columns import money_sum, ratio, rnd, whole_days_between
 from tillroll.functions.ordering import one_row, quintile_thresholds
+from tillroll.session import checkpointed
 
 SEGMENTS = ["Champion", "Loyal", "Potential", "At Risk", "Lost", "New"]
 
@@ -59,12 +60,10 @@ def rfm_metrics(clean: DataFrame, snapshot=None, group_cols: Sequence[str] = (),
     """customer_id, last_purchase_ts, recency (whole days to the snapshot),
     frequency and monetary; ``group_cols`` lead when given.
 
-    The customer table is persisted: the snapshot, the score cuts and the
-    scoring all read it, and the line scan runs once. Its values are exact
-    (decimal sums, exact distinct counts), so a lost block recomputes to the
-    same rows.
+    The customer table is checkpointed: the snapshot, the score cuts and the
+    scoring all read it, and the line scan runs once.
     """
-    per = customer_aggregates(clean, group_cols).persist()
+    per = checkpointed(customer_aggregates(clean, group_cols))
     if snapshot_df is None:
         if snapshot is not None:
             snapshot_df = snapshot_time(clean, snapshot)
@@ -123,7 +122,7 @@ def score_cuts(metrics: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
           for j in range(1, 5)],
     )
     if groups:
-        return wide.persist()
+        return wide
     one = metrics.sparkSession.range(1).select(F.lit(1).alias("_one"))
     return one_row(one.join(wide.withColumn("_one", F.lit(1)), "_one", "left").drop("_one"))
 
@@ -285,7 +284,7 @@ def monthly_segment_revenue(clean: DataFrame, rfm: DataFrame) -> DataFrame:
     invoices = (
         clean.filter(F.col("year_month").isNotNull())
         .groupBy("year_month", "customer_id", "invoice_no")
-        .agg(F.sum(F.col("amount").try_cast(MONEY_TYPE)).alias("_rev"))
+        .agg(money_sum("amount").alias("_rev"))
     )
     return (
         invoices.join(seg, "customer_id", "left")
@@ -293,6 +292,6 @@ def monthly_segment_revenue(clean: DataFrame, rfm: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("customer_id").cast("long").alias("customers"),
             F.count_distinct("invoice_no").cast("long").alias("orders"),
-            F.sum("_rev").cast("double").alias("revenue"),
+            money_sum("_rev").alias("revenue"),
         )
     )

@@ -274,7 +274,15 @@ def segment_agreement(spark: SparkSession, data_dir: str, k: int = 4) -> DataFra
 
 
 def validate_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    return clustering.validate_segments(customers(spark, data_dir), k).summary
+    """The verdict on the segments as one row; the labelled customers, the sweep over k and the
+    cluster profile are written as tables beside it."""
+    found = clustering.validate_segments(customers(spark, data_dir), k)
+    folder = work_dir(spark, "segment_validation")
+    tables = {"customers": found.labelled, "kmeans_sweep": found.sweep, "cluster_profile": found.profile,
+              "summary": found.summary}
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/summary")
 
 
 # Ledger, uploads and the whole analysis
@@ -289,10 +297,12 @@ def upsert_customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated landed rows: valid ones written as typed order lines, the rest
-    to a quarantine table with their reason; returns both, read back."""
+    to a quarantine table with their reason, and the row counts per reason to a
+    third table; returns the rows, read back."""
     checked = landed.validate_landed(read_landed_lines(spark, data_dir)).persist()
     valid = write_table(checked.filter(F.col("reason").isNull()), "landed_valid")
     rejected = write_table(checked.filter(F.col("reason").isNotNull()), "landed_quarantine")
+    write_table(landed.reason_counts(checked), "landed_reason_counts")
     checked.unpersist()
     return valid.unionByName(rejected)
 

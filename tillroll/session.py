@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.tillroll.work.dir"
 
@@ -33,6 +33,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Evaluate ``df`` once into the checkpoint folder, for plans that read it several times.
+
+    Unlike a cached table it survives lost executors and holds no executor storage. Spark
+    deletes the files once ``df`` is out of use if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is true.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's written tables.
 

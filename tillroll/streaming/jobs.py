@@ -18,6 +18,7 @@ Outputs:
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +27,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillroll.functions.columns import MONEY_TYPE, ratio, rnd
+from tillroll.functions.columns import money_sum, ratio, rnd
 from tillroll.operators import cleaning, rfm
 from tillroll.operators.funnel import STAGES
-from tillroll.session import ship_library
+from tillroll.session import checkpointed, ship_library
 from tillroll.sources.tables import ORDER_LINES_SCHEMA, SITE_EVENTS_SCHEMA
 from tillroll.streaming.sinks import KeyedTable
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# Large result tables are kept in this many parts; a trigger rewrites only the parts it touches.
+PARTS = 64
+
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,6 +54,19 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "a
     )
 
 
+def _cached(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Evaluate a micro-batch once, however often ``handle`` reads it, and release it afterwards."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            handle(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    return run
+
+
 def kept_lines(lines: DataFrame) -> DataFrame:
     """Lines passing the row-level cleaning rules, normalized with derived fields.
 
@@ -107,7 +124,7 @@ def start_dedupe_events(spark: SparkSession, source: str, table: str, checkpoint
 
 _INVOICE_MONTH = T.StructType([
     T.StructField("year_month", T.StringType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("invoice_no", T.StringType()), T.StructField("revenue", T.DecimalType(38, 9)),
+    T.StructField("invoice_no", T.StringType()), T.StructField("revenue", T.DoubleType()),
 ])
 _MONTH = T.StructType([
     T.StructField("year_month", T.StringType()), T.StructField("revenue", T.DoubleType()),
@@ -127,23 +144,21 @@ def start_monthly_sales(spark: SparkSession, source: str, state_dir: str, checkp
     per_invoice = (
         lines.filter(F.col("year_month").isNotNull())
         .groupBy("year_month", "customer_id", "invoice_no")
-        .agg(F.sum(F.col("amount").try_cast(MONEY_TYPE)).alias("revenue"))
+        .agg(money_sum("amount").alias("revenue"))
     )
     invoices = KeyedTable(f"{state_dir}/invoices", ["year_month", "customer_id", "invoice_no"], _INVOICE_MONTH,
-                          partition_col="year_month")
+                          PARTS, ["year_month"])
     months = KeyedTable(f"{state_dir}/months", ["year_month"], _MONTH)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        invoices.write(batch, batch_id)
-        current = invoices.current(batch.sparkSession, only=batch)
-        recomputed = current.groupBy("year_month").agg(
-            F.sum("revenue").cast("double").alias("revenue"),
+        recomputed = invoices.upsert(batch, batch_id).groupBy("year_month").agg(
+            money_sum("revenue").alias("revenue"),
             F.count_distinct("invoice_no").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
         )
-        months.write(recomputed, batch_id)
+        months.upsert(recomputed, batch_id)
 
-    return _writer(per_invoice, checkpoint, trigger, "update").foreachBatch(upsert).start()
+    return _writer(per_invoice, checkpoint, trigger, "update").foreachBatch(_cached(upsert)).start()
 
 
 def read_monthly_sales(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -158,17 +173,8 @@ def read_monthly_sales(spark: SparkSession, state_dir: str) -> DataFrame:
 _INVOICE_CUSTOMER = T.StructType([
     T.StructField("customer_id", T.StringType()), T.StructField("invoice_no", T.StringType()),
     T.StructField("first_ts", T.TimestampNTZType()), T.StructField("last_ts", T.TimestampNTZType()),
-    T.StructField("lines", T.LongType()), T.StructField("spend", T.DecimalType(38, 9)),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("lines", T.LongType()), T.StructField("spend", T.DoubleType()),
 ])
-
-# Customers are spread over this many hash buckets in the invoice state, so a
-# trigger re-reads only the buckets of the customers it touched.
-CUSTOMER_BUCKETS = 64
-
-
-def customer_bucket(col: str = "customer_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(CUSTOMER_BUCKETS)).cast("int")
 CUSTOMER_METRICS = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("first_purchase_ts", T.TimestampNTZType()),
@@ -189,29 +195,25 @@ def start_customer_metrics(spark: SparkSession, source: str, state_dir: str, che
     lines = kept_lines(read_stream(spark, source, ORDER_LINES_SCHEMA, max_files_per_trigger))
     per_invoice = lines.groupBy("customer_id", "invoice_no").agg(
         F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("lines"), F.sum(F.col("amount").try_cast(MONEY_TYPE)).alias("spend"),
+        F.count(F.lit(1)).alias("lines"), money_sum("amount").alias("spend"),
     )
     invoices = KeyedTable(f"{state_dir}/invoices", ["customer_id", "invoice_no"], _INVOICE_CUSTOMER,
-                          partition_col="bucket")
-    customers = KeyedTable(f"{state_dir}/customers", ["customer_id"], CUSTOMER_METRICS)
+                          PARTS, ["customer_id"])
+    customers = KeyedTable(f"{state_dir}/customers", ["customer_id"], CUSTOMER_METRICS, PARTS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", customer_bucket())
-        invoices.write(batch, batch_id)
-        touched = batch.select("customer_id").distinct()
-        current = invoices.current(batch.sparkSession, only=batch).join(touched, "customer_id", "left_semi")
-        recomputed = current.groupBy("customer_id").agg(
+        recomputed = invoices.upsert(batch, batch_id).groupBy("customer_id").agg(
             F.min("first_ts").alias("first_purchase_ts"), F.max("last_ts").alias("last_purchase_ts"),
             F.count(F.lit(1)).alias("invoices"), F.sum("lines").alias("lines"),
-            F.sum("spend").cast("double").alias("monetary"),
+            money_sum("spend").alias("monetary"),
         )
-        customers.write(recomputed, batch_id)
+        customers.upsert(recomputed, batch_id)
 
-    return _writer(per_invoice, checkpoint, trigger, "update").foreachBatch(upsert).start()
+    return _writer(per_invoice, checkpoint, trigger, "update").foreachBatch(_cached(upsert)).start()
 
 
 def read_customer_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
-    return KeyedTable(f"{state_dir}/customers", ["customer_id"], CUSTOMER_METRICS).current(spark)
+    return KeyedTable(f"{state_dir}/customers", ["customer_id"], CUSTOMER_METRICS, PARTS).current(spark)
 
 
 # Running RFM scores
@@ -234,7 +236,7 @@ def start_rfm_refresh(spark: SparkSession, source: str, state_dir: str, checkpoi
     whole history; customers who no longer qualify are removed from the table.
     """
     lines_path = f"{state_dir}/lines"
-    scored = KeyedTable(f"{state_dir}/customers", ["customer_id"], RFM_SCHEMA)
+    scored = KeyedTable(f"{state_dir}/customers", ["customer_id"], RFM_SCHEMA, PARTS)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -246,18 +248,18 @@ def start_rfm_refresh(spark: SparkSession, source: str, state_dir: str, checkpoi
             .parquet(lines_path)
         )
         seen = session.read.parquet(lines_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        now = rfm.rfm_table(cleaning.clean_transactions(seen))
+        now = checkpointed(rfm.rfm_table(cleaning.clean_transactions(seen)))
         before = scored.current(session, before_batch=batch_id)
         changed = now.join(before, RFM_SCHEMA.fieldNames(), "left_anti")
         gone = before.select("customer_id").join(now, "customer_id", "left_anti")
-        scored.write(changed, batch_id, deleted=gone)
+        scored.upsert(changed, batch_id, deleted=gone)
 
     raw = read_stream(spark, source, ORDER_LINES_SCHEMA, max_files_per_trigger)
     return _writer(raw, checkpoint, trigger).foreachBatch(refresh).start()
 
 
 def read_rfm_scores(spark: SparkSession, state_dir: str) -> DataFrame:
-    return KeyedTable(f"{state_dir}/customers", ["customer_id"], RFM_SCHEMA).current(spark)
+    return KeyedTable(f"{state_dir}/customers", ["customer_id"], RFM_SCHEMA, PARTS).current(spark)
 
 
 # Running clickstream funnel
@@ -338,14 +340,14 @@ def start_event_funnel(spark: SparkSession, source: str, state_dir: str, checkpo
         _session_update, SESSION_TIMES, T.StructType([T.StructField("candidates", T.StringType())]),
         "update", GroupStateTimeout.NoTimeout,
     )
-    sessions = KeyedTable(f"{state_dir}/sessions", ["session_id"], SESSION_TIMES)
+    sessions = KeyedTable(f"{state_dir}/sessions", ["session_id"], SESSION_TIMES, PARTS)
     result = KeyedTable(f"{state_dir}/funnel", ["stage_no"], FUNNEL)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sessions.write(batch, batch_id)
-        result.write(funnel_counts(sessions.current(batch.sparkSession)), batch_id)
+        sessions.upsert(batch, batch_id)
+        result.upsert(funnel_counts(sessions.current(batch.sparkSession)), batch_id)
 
-    return _writer(times, checkpoint, trigger, "update").foreachBatch(upsert).start()
+    return _writer(times, checkpoint, trigger, "update").foreachBatch(_cached(upsert)).start()
 
 
 def read_event_funnel(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -387,14 +389,13 @@ def start_hourly_revenue(spark: SparkSession, source: str, state_dir: str, late_
     flagged = lines.withColumn("late", late)
     hourly = flagged.groupBy(hour_of(F.col("invoice_ts")).alias("window_start")).agg(
         F.count_if(~F.col("late")).alias("lines"),
-        F.sum(F.when(~F.col("late"), F.col("amount").try_cast(MONEY_TYPE))).alias("revenue"),
+        money_sum(F.when(~F.col("late"), F.col("amount"))).alias("revenue"),
         F.count_if(F.col("late")).alias("late_lines"),
     )
     table = KeyedTable(f"{state_dir}/hours", ["window_start"], HOURLY)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.withColumn("revenue", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))),
-                    batch_id)
+        table.upsert(batch.withColumn("revenue", F.coalesce("revenue", F.lit(0.0))), batch_id)
 
     agg_query = _writer(hourly, f"{checkpoint}/hourly", trigger, "update").foreachBatch(upsert).start()
     late_query = (
@@ -430,7 +431,7 @@ def start_watermark_hourly_revenue(spark: SparkSession, source: str, table: str,
         .withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("lines"),
-             F.sum(F.col("amount").try_cast(MONEY_TYPE)).cast("double").alias("revenue"))
+             money_sum("amount").alias("revenue"))
         .select(wall_clock(F.col("window.start")).alias("window_start"),
                 wall_clock(F.col("window.end")).alias("window_end"), "lines", "revenue")
     )

@@ -1,12 +1,10 @@
 """A keyed table that streaming jobs upsert into, micro-batch by micro-batch.
 
-Each micro-batch writes its changed rows into its own ``batch_id=<n>``
-partition (replacing only that partition, so replaying a batch after a failure
-rewrites the same rows). The current table is the latest row per key across
-batches; a row with ``deleted`` set removes its key. With ``partition_col``
-the table is also partitioned by that column (for example the month, or a
-hash bucket of the key), so a read restricted to some of its values skips the
-rest of the history. Nothing is read or written outside the table's folder.
+Rows are dealt to a fixed number of parts by a hash. A micro-batch writes every part it
+touches anew and whole, in the folder ``part=<p>/batch_id=<n>``, so a read needs only the
+newest version of each part, however many batches came before. Replaying a batch after a
+failure rewrites the same versions. Older versions are never removed here; whoever owns the
+folder may delete all but the newest of each part.
 """
 
 from __future__ import annotations
@@ -20,62 +18,82 @@ from pyspark.sql.utils import AnalysisException
 
 
 class KeyedTable:
-    """Merge-on-read upsert table over Parquet partitions per micro-batch."""
+    """Upsert table over versioned Parquet partitions.
 
-    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, partition_col: str | None = None):
+    ``part_by`` names the key columns that place a row (all keys by default): rows that are
+    recomputed together belong in one part.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, parts: int = 1,
+                 part_by: Sequence[str] | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        self.partition_col = partition_col
-        self._parts = [partition_col, "batch_id"] if partition_col else ["batch_id"]
+        self.parts = parts
+        self.part_by = list(part_by or keys)
+
+    def upsert(self, changes: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> DataFrame:
+        """Merge full rows (one per key) and the keys in ``deleted`` into the table.
 
-    def write(self, changes: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
-        """Record ``changes`` (full rows) and the keys in ``deleted`` for one batch."""
+        Returns the live rows of every part written. A deleted key stays as a marker, so
+        that a part whose rows are all gone still has a newest version.
+        """
+        spark = changes.sparkSession
         rows = changes.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
-            "deleted", F.lit(False)
-        )
+            "deleted", F.lit(False))
         if deleted is not None:
-            gone = deleted.select(
-                *[
-                    (F.col(f.name) if f.name in self.keys else F.lit(None)).cast(f.dataType).alias(f.name)
-                    for f in self.schema.fields
-                ]
-            ).withColumn("deleted", F.lit(True))
-            rows = rows.unionByName(gone)
+            rows = rows.unionByName(deleted.select(*[
+                (F.col(f.name) if f.name in self.keys else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in self.schema.fields]).withColumn("deleted", F.lit(True)))
+        rows = rows.withColumn("part", F.pmod(F.xxhash64(*self.part_by), F.lit(self.parts)).cast("int"))
+        before = self._newest(spark, batch_id)
+        if before is not None:
+            rows = self._merged(before, rows)
         (
-            rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+            rows.hint("rebalance", "part")
+            .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self._parts)
+            .partitionBy("part", "batch_id")
             .parquet(self.path)
         )
+        return self._live(self._history(spark).filter(F.col("batch_id") == int(batch_id)))
 
-    def _history(self, spark: SparkSession) -> DataFrame | None:
-        schema = T.StructType(
-            [f for f in self.schema.fields] + [T.StructField("deleted", T.BooleanType()),
-                                               T.StructField("batch_id", T.LongType())]
-        )
+    def _merged(self, before: DataFrame, rows: DataFrame) -> DataFrame:
+        """The touched parts of ``before`` with ``rows`` put in place by key."""
+        if self.parts > 1:
+            before = before.filter(F.col("part").isin([r.part for r in rows.select("part").distinct().collect()]))
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        both = before.drop("batch_id").withColumn("newer", F.lit(False)).unionByName(rows.withColumn("newer", F.lit(True)))
+        return both.groupBy("part", *self.keys).agg(
+            F.max_by(F.struct(*values, "deleted"), "newer").alias("row")).select("part", *self.keys, "row.*")
+
+    def _history(self, spark: SparkSession) -> DataFrame:
+        more = [T.StructField("deleted", T.BooleanType()), T.StructField("part", T.IntegerType()),
+                T.StructField("batch_id", T.LongType())]
+        return spark.read.schema(T.StructType([*self.schema.fields, *more])).parquet(self.path)
+
+    def _newest(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
+        """The newest version of each part, or None where nothing was written yet.
+
+        The versions are found from partition values alone and prune the files to read.
+        """
         try:
-            return spark.read.schema(schema).parquet(self.path)
-        except AnalysisException:
+            history = self._history(spark)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-
-    def current(self, spark: SparkSession, before_batch: int | None = None,
-                only: DataFrame | None = None) -> DataFrame:
-        """The latest live row per key, optionally as it stood before
-        ``before_batch``, optionally only for the ``partition_col`` values in
-        ``only`` (a semi-join that prunes the other partitions)."""
-        hist = self._history(spark)
-        if hist is None:
-            return spark.createDataFrame([], self.schema)
         if before_batch is not None:
-            hist = hist.filter(F.col("batch_id") < before_batch)
-        if only is not None:
-            hist = hist.join(only.select(self.partition_col).distinct(), self.partition_col, "left_semi")
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = hist.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values, "deleted"), "batch_id").alias("_row")
-        )
-        return latest.filter(~F.col("_row.deleted")).select(
-            *self.keys, *[F.col(f"_row.{v}").alias(v) for v in values]
-        ).select(*[f.name for f in self.schema.fields])
+            history = history.filter(F.col("batch_id") < int(before_batch))
+        newest = history.groupBy("part").agg(F.max("batch_id").alias("batch_id")).collect()
+        return history.filter(F.concat_ws("/", F.col("part").cast("string"), F.col("batch_id").cast("string")).isin(
+            [f"{r.part}/{r.batch_id}" for r in newest]))
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.filter(~F.col("deleted")).select(*self.schema.fieldNames())
+
+    def current(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        """The live rows, optionally as they stood before ``before_batch``."""
+        rows = self._newest(spark, before_batch)
+        return spark.createDataFrame([], self.schema) if rows is None else self._live(rows)
