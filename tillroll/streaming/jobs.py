@@ -247,7 +247,8 @@ def start_rfm_refresh(spark: SparkSession, source: str, state_dir: str, checkpoi
             .partitionBy("batch_id")
             .parquet(lines_path)
         )
-        seen = session.read.parquet(lines_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        kept = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
+        seen = session.read.schema(kept).parquet(lines_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
         now = checkpointed(rfm.rfm_table(cleaning.clean_transactions(seen)))
         before = scored.current(session, before_batch=batch_id)
         changed = now.join(before, RFM_SCHEMA.fieldNames(), "left_anti")

@@ -3,8 +3,8 @@
 Rows are dealt to a fixed number of parts by a hash. A micro-batch writes every part it
 touches anew and whole, in the folder ``part=<p>/batch_id=<n>``, so a read needs only the
 newest version of each part, however many batches came before. Replaying a batch after a
-failure rewrites the same versions. Older versions are never removed here; whoever owns the
-folder may delete all but the newest of each part.
+failure starts from the version before and rewrites the same rows. Nothing is removed here;
+whoever owns the folder may delete all but the two newest versions of each part.
 """
 
 from __future__ import annotations
