@@ -85,11 +85,11 @@ def test_dedupe_keeps_first_delivery(spark, tmp_path):
     table, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     run_twice(spark, tmp_path, events, SITE_EVENTS_SCHEMA, 8,
               lambda src: S.start_dedupe_events(spark, src, table, ckpt))
-    got = {r["event_id"]: r["received_at"] for r in spark.read.parquet(table).collect()}
+    got = [(r["event_id"], r["received_at"]) for r in S.read_unique_events(spark, table).collect()]
     expected = {}
     for r in events:
         expected[r[0]] = min(expected.get(r[0], r[8]), r[8])
-    assert got == expected
+    assert sorted(got) == sorted(expected.items())
 
 
 def test_event_funnel_stream_equals_batch(spark, tmp_path):

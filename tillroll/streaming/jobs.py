@@ -8,8 +8,9 @@ continuously.
 
 Outputs:
 
-* appends (clean lines, quarantine, unique events, late lines, finalized
-  hours) go to Parquet file sinks, whose commit log makes them exactly-once;
+* appends (clean lines, quarantine, late lines, finalized hours) go to Parquet
+  file sinks, whose commit log makes them exactly-once; unique events go to a
+  Parquet table with one partition per micro-batch;
 * running results (monthly sales, customer metrics, scores, funnel, hourly
   revenue) are upserted per micro-batch into ``KeyedTable`` folders; read
   them with the matching ``read_*`` function.
@@ -67,6 +68,17 @@ def _cached(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, in
     return run
 
 
+def _write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch to its own partition of ``path``, in place of an earlier try."""
+    (
+        batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
 def kept_lines(lines: DataFrame) -> DataFrame:
     """Lines passing the row-level cleaning rules, normalized with derived fields.
 
@@ -94,30 +106,30 @@ def start_quarantine(spark: SparkSession, source: str, table: str, checkpoint: s
     return _writer(bad, checkpoint, trigger).format("parquet").option("path", table).start()
 
 
-def _first_delivery(key, batches, state: GroupState):
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    state.update((True,))
-    yield rows.loc[[rows["received_at"].idxmin()]]
-
-
 def start_dedupe_events(spark: SparkSession, source: str, table: str, checkpoint: str,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each event once: its delivery with the earliest ``received_at``.
 
-    State is one flag per event id, kept without expiry, so a repeat is
-    recognized however late it comes.
+    The state keeps one row per event id without expiry, so a repeat is recognized however
+    late it comes. Every row carries the time of its micro-batch: an event is new while all its
+    deliveries share that time. Each micro-batch fills a partition of its own, so a replay
+    after a failure writes the same rows again; read them with ``read_unique_events``.
     """
-    ship_library(spark)
     events = read_stream(spark, source, SITE_EVENTS_SCHEMA, max_files_per_trigger)
-    unique = events.groupBy("event_id").applyInPandasWithState(
-        _first_delivery, SITE_EVENTS_SCHEMA, T.StructType([T.StructField("seen", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout,
+    first = events.withColumn("arrived", F.current_timestamp()).groupBy("event_id").agg(
+        F.min_by(F.struct(*SITE_EVENTS_SCHEMA.fieldNames()), F.struct("arrived", "received_at")).alias("event"),
+        F.min("arrived").alias("first_arrived"), F.max("arrived").alias("last_arrived"),
     )
-    return _writer(unique, checkpoint, trigger).format("parquet").option("path", table).start()
+    new = first.filter("first_arrived = last_arrived").select("event.*")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, batch_id, table)
+
+    return _writer(new, checkpoint, trigger, "update").foreachBatch(append).start()
+
+
+def read_unique_events(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(SITE_EVENTS_SCHEMA).parquet(table).select(*SITE_EVENTS_SCHEMA.fieldNames())
 
 
 # Running monthly sales
@@ -240,13 +252,7 @@ def start_rfm_refresh(spark: SparkSession, source: str, state_dir: str, checkpoi
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        (
-            batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(lines_path)
-        )
+        _write_batch(batch, batch_id, lines_path)
         kept = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
         seen = session.read.schema(kept).parquet(lines_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
         now = checkpointed(rfm.rfm_table(cleaning.clean_transactions(seen)))
