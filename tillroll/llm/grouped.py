@@ -7,9 +7,10 @@ partitioned and sorted by key instead, and each task walks over the groups it ho
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,6 +31,18 @@ def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
         yield pd.concat(held, ignore_index=True)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 4_000_000) -> Iterator[None]:
+    """Queries run inside hand Python about ``size`` bytes at a time, as thousands of long texts fill a worker."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def checked_broadcast(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
     """Broadcast a table of ids if it has few rows; beyond that Spark picks the join. Counts the rows."""
     return F.broadcast(ids) if ids.limit(most + 1).count() <= most else ids
