@@ -22,8 +22,11 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = set_join.similar_groups(docs)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Near copies share four fifths of their five-word sequences.
+    """
+    groups = set_join.similar_groups(docs, width=5, percent=80)
     copies = groups.where("component_id <> doc_id").select("doc_id").distinct().checkpoint()
     if copies.count() <= BROADCAST_IDS:
         copies = F.broadcast(copies)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import byte_bpe, chat_format, language_id, set_join, toxicity, vector_neighbours
@@ -34,25 +35,34 @@ def near_copies(rng: random.Random, sizes: list[int]) -> list[str]:
     return texts
 
 
-def test_jaccard_groups_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+def test_jaccard_groups_match_brute_force(spark, monkeypatch, width, percent):
     texts = [None, "", "A b", "a  B", *near_copies(random.Random(2), [3, 9, 12, 15, 22, 25, 31, 60, 150, 600])]
     docs = spark.createDataFrame([(i + 5, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    sets = {i + 5: set(x.tolist()) for i, x in enumerate(set_join.shingle_sets(texts))}
-    want = groups(list(sets), lambda a, b: bool(sets[a] & sets[b]) and 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b]))
-    for cell_rows, small, boundaries in [(2048, 8, (9, 19, 29)), (2, 2, ()), (3, 2, (9,))]:
+    sets = {i + 5: set(x.tolist()) for i, x in enumerate(set_join.shingle_sets(texts, width))}
+    want = groups(list(sets), lambda a, b: bool(sets[a] & sets[b]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
+    for cell_rows, small, spares in [(2048, 8, (0, 1, 2)), (2, 2, ()), (3, 2, (0,))]:
         monkeypatch.setattr(set_join, "CELL_ROWS", cell_rows)
         monkeypatch.setattr(set_join, "SMALL_CELL", small)
-        monkeypatch.setattr(set_join, "SMALLEST_LIST_SIZES", boundaries)
-        got = set_join.similar_groups(docs).collect()
+        monkeypatch.setattr(set_join, "SUBSET_SPARES", spares)
+        got = set_join.similar_groups(docs, width=width, percent=percent).collect()
         assert {r.doc_id: r.component_id for r in got} == want
         assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in sets.items()}
 
 
 def test_shingles_follow_words():
-    one, two, three = set_join.shingle_sets(["A b\tc  d", "a B c D", "a b c"])
+    one, two, three = set_join.shingle_sets(["A b\tc  d", "a B c D", "a b c"], 3)
     assert one.tolist() == two.tolist() and len(one) == 2 and three[0] in one
 
 
+def test_subsets_end_where_a_set_may_lack_more():
+    assert [set_join.largest_size(k, 90) for k in range(3)] == [9, 19, 29]
+    for percent in range(51, 100):
+        for k in range(3):
+            size = set_join.largest_size(k, percent)
+            assert set_join.spare(size, percent) <= k < set_join.spare(size + 1, percent)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(30, 16))

@@ -93,4 +93,4 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-copies among all documents."""
-    return set_join.similar_groups(_table(spark, data_dir, "documents"))
+    return set_join.similar_groups(_table(spark, data_dir, "documents"), width=3, percent=90)
