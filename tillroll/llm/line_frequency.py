@@ -1,8 +1,9 @@
 """Quality rules: per-text counts, and removal of lines that many documents of a host share.
 
 A line is normalized (lower case, white space runs as one space) and hashed. Per host and
-hash the number of distinct documents is counted. Lines in more documents than the limit are
-boilerplate and get removed; a document that loses too many of its words is rejected.
+hash the number of distinct documents is counted. Lines in more than a few documents and in
+more than a small share of their host's documents are boilerplate and get removed, on small
+hosts as on large ones; a document that loses too many of its words is rejected.
 """
 
 from __future__ import annotations
@@ -66,14 +67,19 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("source").alias("host"), F.inline(ordered))
 
 
-def removed_lines(docs: DataFrame, *, max_docs: int = 100) -> DataFrame:
+def removed_lines(docs: DataFrame, *, max_docs: int = 3, max_docs_pct: int = 2) -> DataFrame:
     """Per document with words: doc_id, line_words, removed_words, and the hashes of its removed lines.
 
-    ``docs`` has doc_id, text and source (the host; null is a host of its own). Documents with
-    null or blank texts have no row. Rows that share a doc_id are judged as one document.
+    ``docs`` has doc_id, text and source (the host; null is a host of its own). A line goes if it
+    is in more than ``max_docs`` documents and ``max_docs_pct`` percent of all documents of its
+    host. Documents with null or blank texts have no row. Rows that share a doc_id are judged as
+    one document.
     """
+    hosts = docs.groupBy(F.col("source").alias("of_host")).agg(F.count("*").alias("host_docs"))
     lines = _lines(docs.select("doc_id", "text", "source"))
     frequent = lines.groupBy("host", "line").agg(F.sum("first").alias("n_docs")).where(F.col("n_docs") > max_docs)
+    frequent = frequent.join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).where(
+        100 * F.col("n_docs") > max_docs_pct * F.col("host_docs"))
     frequent = frequent.select(F.col("host").alias("on_host"), F.col("line").alias("common"))
     marked = lines.join(frequent, F.col("host").eqNullSafe(F.col("on_host")) & (F.col("line") == F.col("common")), "left")
     return marked.groupBy("doc_id").agg(
@@ -88,8 +94,8 @@ def without_lines(text: Column, removed: Column) -> Column:
     return F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(text)
 
 
-def apply_quality_rules(docs: DataFrame, *, max_docs: int = 100, min_words: int = 50, max_repeat_pct: int = 50,
-                        max_removed_pct: int = 50) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, *, max_docs: int = 3, max_docs_pct: int = 2, min_words: int = 50,
+                        max_repeat_pct: int = 50, max_removed_pct: int = 50) -> DataFrame:
     """Judge every document: counts, the text without boilerplate lines, and whether it is kept.
 
     ``docs`` needs doc_id, text and source; other columns are ignored. base_failed marks texts
@@ -100,7 +106,7 @@ def apply_quality_rules(docs: DataFrame, *, max_docs: int = 100, min_words: int
     counted = own.withColumns(text_counts(F.col("text"))).withColumn(
         "base_failed", (F.col("n_words") < min_words)
         | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")))
-    removed = removed_lines(own, max_docs=max_docs).withColumnRenamed("doc_id", "of")
+    removed = removed_lines(own, max_docs=max_docs, max_docs_pct=max_docs_pct).withColumnRenamed("doc_id", "of")
     depleted = F.coalesce(100 * F.col("removed_words") > max_removed_pct * F.col("line_words"), F.lit(False))
     return counted.join(removed, F.col("doc_id") == F.col("of"), "left").select(
         *counted.columns, F.coalesce("removed_words", F.lit(0)).alias("removed_words"),
