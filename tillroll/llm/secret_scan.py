@@ -91,8 +91,8 @@ def train_randomness(samples: DataFrame) -> RandomnessModel:
 def secret_spans(text: Column, model: RandomnessModel, *, least_ratio: float = 1.0) -> Column:
     """Secrets of a text as ``array<struct<start, end, kind>>`` by start, then kind (its place in KINDS).
 
-    Positions count code points. Null texts have none. Random tokens that touch a known form
-    are left to it.
+    Positions count code points. Null texts have none. Random tokens that known forms
+    cover whole are left to them.
     """
 
     def spans(found: Column, kind: int) -> Column:
@@ -107,13 +107,13 @@ def secret_spans(text: Column, model: RandomnessModel, *, least_ratio: float = 1
         F.when(text.rlike(HEX), spans(matches(text, F.lit(HEX)), 2)).otherwise(none))
     random = F.filter(matches(text, F.lit(TOKEN)), lambda m: model.score(m["value"]) > least_ratio)
 
-    def apart(spans_of: Column, taken: Column) -> Column:
+    def uncovered(spans_of: Column, taken: Column) -> Column:
         ends = let(outermost(taken), lambda t: F.transform(t, lambda x: F.struct(x["start"], x["end"])))
-        return let(ends, lambda e: F.filter(
-            spans_of, lambda x: ~F.exists(e, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))))
+        return let(ends, lambda e: F.filter(spans_of, lambda x: x["end"] > F.aggregate(
+            e, x["start"], lambda upto, y: F.when(y["start"] <= upto, F.greatest(upto, y["end"])).otherwise(upto))))
 
     return let(known, lambda k: F.array_sort(F.concat(k, F.when(
-        text.rlike(TOKEN), apart(spans(random, 3), k)).otherwise(none)), lambda a, b: F.when(
+        text.rlike(TOKEN), uncovered(spans(random, 3), k)).otherwise(none)), lambda a, b: F.when(
             a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(a["kind"] - b["kind"]).cast("int")))
 
 
