@@ -106,6 +106,16 @@ def test_events_fold_and_conversations_read_back(spark):
     assert chat_format.format_conversations(events.limit(0)).count() == 0
 
 
+def test_events_without_conversation_id_are_one_conversation(spark):
+    # Made-up chat turns; the large id has no exact float.
+    large = 2**60 + 1
+    log = [(None, 2, "message", "assistant", "there", None), (None, 1, "message", "user", "hi", None),
+           (0, 1, "message", "user", "zero", None), (large, 1, "message", "user", "large", None)]
+    events = spark.createDataFrame(log, "conv_id long, seq long, kind string, role string, text string, target int")
+    got = {r.conv_id: chat_format.parse(r.formatted) for r in chat_format.format_conversations(events).collect()}
+    assert got == {None: [("user", "hi"), ("assistant", "there")], 0: [("user", "zero")], large: [("user", "large")]}
+
+
 def test_language_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

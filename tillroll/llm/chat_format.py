@@ -83,23 +83,27 @@ def format_conversations(events: DataFrame) -> DataFrame:
 
     ``events`` needs conv_id, seq, kind, role, text and target; other columns are ignored. Null
     texts and roles count as empty. Events with equal seq are taken in the order of their other
-    columns, repeated rows each count, and an empty log gives an empty result.
+    columns, repeated rows each count, and an empty log gives an empty result. Events without a
+    conv_id form one conversation whose conv_id is null.
     """
     ship_library(events.sparkSession)
     columns = ["conv_id", "seq", "kind", "role", "text", "target"]
 
     def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, ["conv_id"]):
+        for rows in whole_groups(batches, ["named", "conv_id"]):
             out = []
-            for conv_id, log in rows.groupby("conv_id", sort=False):
+            for (named, conv_id), log in rows.groupby(["named", "conv_id"], sort=False):
                 text, loss = render(fold_events(zip(log["kind"], log["role"], log["text"], log["target"], strict=True)))
-                out.append((conv_id, text, loss))
-            yield pd.DataFrame(out, columns=["conv_id", "formatted", "loss"])
+                out.append((named, conv_id, text, loss))
+            yield pd.DataFrame(out, columns=["named", "conv_id", "formatted", "loss"])
 
-    log = events.select(*columns).withColumns({
+    # Python gets no null ids, as they would turn the others into floats.
+    log = events.select(*columns, F.col("conv_id").isNotNull().alias("named")).withColumns({
+        "conv_id": F.coalesce("conv_id", F.lit(0)),
         "text": F.coalesce("text", F.lit("")), "role": F.coalesce("role", F.lit("")),
-        "target": F.coalesce("target", F.lit(-1))}).where("conv_id is not null")
-    return log.repartition("conv_id").sortWithinPartitions(*columns).mapInPandas(formatted, FORMATTED)
+        "target": F.coalesce("target", F.lit(-1))})
+    found = log.repartition("named", "conv_id").sortWithinPartitions("named", *columns).mapInPandas(formatted, f"named boolean, {FORMATTED}")
+    return found.select(F.when(F.col("named"), F.col("conv_id")).alias("conv_id"), "formatted", "loss")
 
 
 def read_back(formatted: pd.Series, loss: pd.Series) -> pd.DataFrame:
