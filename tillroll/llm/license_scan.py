@@ -1,8 +1,9 @@
 """Find license statements by ordered signature rules.
 
-A rule is a regular expression with a keyword and a rank. Texts without any license word are
-skipped, and a rule only runs where its keyword occurs. Detections inside a longer one are
-suppressed; where two overlap in part, the one whose rule ranks first stays.
+A rule is a regular expression with keywords and a rank. Every match of a rule contains one of
+its keywords, so a rule only runs where one occurs, and texts without any keyword are skipped.
+Detections inside a longer one are suppressed; where two overlap in part, the one whose rule
+ranks first stays.
 """
 
 from __future__ import annotations
@@ -14,23 +15,23 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.text import count_words, let, matches, outermost, words
 
-GATE = r"(?i)licen[cs]|spdx|released under|public domain"
-
-# Per license: label, keyword, the ways its name is written, and its addresses.
+# Per license: label, keywords, the ways its name is written, and its addresses. Keywords hold no
+# space, as names may be wrapped over lines; only where a single blank is part of a short name
+# does "_" stand for it.
 LICENSES = [
-    ("agpl-3.0", "affero", r"(?:GNU\s+)?Affero\s+General\s+Public\s+License(?:,?\s+v(?:ersion)?\s*3(?:\.0)?)?|AGPL[- ]?v?3(?:\.0)?", r"gnu\.org/licenses/agpl(?:-3\.0)?"),
-    ("lgpl-2.1", "2.1", r"(?:GNU\s+)?Lesser\s+General\s+Public\s+License,?\s+v(?:ersion)?\s*2\.1|LGPL[- ]?v?2\.1", r"gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1"),
-    ("lgpl-3.0", "3", r"(?:GNU\s+)?Lesser\s+General\s+Public\s+License,?\s+v(?:ersion)?\s*3(?:\.0)?|LGPL[- ]?v?3(?:\.0)?", r"gnu\.org/licenses/lgpl-3\.0"),
+    ("agpl-3.0", "affero agpl", r"(?:GNU\s+)?Affero\s+General\s+Public\s+License(?:,?\s+v(?:ersion)?\s*3(?:\.0)?)?|AGPL[- ]?v?3(?:\.0)?", r"gnu\.org/licenses/agpl(?:-3\.0)?"),
+    ("lgpl-2.1", "lesser lgpl", r"(?:GNU\s+)?Lesser\s+General\s+Public\s+License,?\s+v(?:ersion)?\s*2\.1|LGPL[- ]?v?2\.1", r"gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1"),
+    ("lgpl-3.0", "lesser lgpl", r"(?:GNU\s+)?Lesser\s+General\s+Public\s+License,?\s+v(?:ersion)?\s*3(?:\.0)?|LGPL[- ]?v?3(?:\.0)?", r"gnu\.org/licenses/lgpl-3\.0"),
     ("lgpl", "lesser", r"(?:GNU\s+)?Lesser\s+General\s+Public\s+License", r"gnu\.org/licenses/lgpl"),
-    ("gfdl", "free documentation", r"(?:GNU\s+)?Free\s+Documentation\s+License(?:,?\s+v(?:ersion)?\s*1\.[0-3])?", r"gnu\.org/licenses/fdl"),
-    ("gpl-2.0", "2", r"(?:GNU\s+)?General\s+Public\s+License,?\s+v(?:ersion)?\s*2(?:\.0)?|GPL[- ]?v?2(?:\.0)?", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0"),
-    ("gpl-3.0", "3", r"(?:GNU\s+)?General\s+Public\s+License,?\s+v(?:ersion)?\s*3(?:\.0)?|GPL[- ]?v?3(?:\.0)?", r"gnu\.org/licenses/gpl-3\.0"),
-    ("gpl", "general public", r"(?:GNU\s+)?General\s+Public\s+License", r"gnu\.org/licenses/gpl"),
+    ("gfdl", "documentation", r"(?:GNU\s+)?Free\s+Documentation\s+License(?:,?\s+v(?:ersion)?\s*1\.[0-3])?", r"gnu\.org/licenses/fdl"),
+    ("gpl-2.0", "general gpl", r"(?:GNU\s+)?General\s+Public\s+License,?\s+v(?:ersion)?\s*2(?:\.0)?|GPL[- ]?v?2(?:\.0)?", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0"),
+    ("gpl-3.0", "general gpl", r"(?:GNU\s+)?General\s+Public\s+License,?\s+v(?:ersion)?\s*3(?:\.0)?|GPL[- ]?v?3(?:\.0)?", r"gnu\.org/licenses/gpl-3\.0"),
+    ("gpl", "general", r"(?:GNU\s+)?General\s+Public\s+License", r"gnu\.org/licenses/gpl"),
     ("apache-2.0", "apache", r"Apache\s+(?:Software\s+)?License,?\s+(?:v(?:ersion)?\s*)?2(?:\.0)?|Apache-2\.0", r"apache\.org/licenses/LICENSE-2\.0"),
     ("apache-1.1", "apache", r"Apache\s+(?:Software\s+)?License,?\s+(?:v(?:ersion)?\s*)?1\.1|Apache-1\.1", r"apache\.org/licenses/LICENSE-1\.1"),
     ("apache", "apache", r"Apache\s+(?:Software\s+)?License", r"apache\.org/licenses"),
     ("mit-0", "attribution", r"MIT\s+No\s+Attribution(?:\s+License)?", r"opensource\.org/licenses/MIT-0"),
-    ("mit", "mit", r"(?:MIT|Expat)\s+License", r"opensource\.org/licenses?/MIT"),
+    ("mit", "mit expat", r"(?:MIT|Expat)\s+License", r"opensource\.org/licenses?/MIT"),
     ("bsd-2-clause", "bsd", r"(?:BSD\s+2-Clause|2-Clause\s+BSD|Simplified\s+BSD|FreeBSD)\s+License", r"opensource\.org/licenses?/BSD-2-Clause"),
     ("bsd-3-clause", "bsd", r"(?:BSD\s+3-Clause|3-Clause\s+BSD|New\s+BSD|Modified\s+BSD)\s+License", r"opensource\.org/licenses?/BSD-3-Clause"),
     ("bsd-4-clause", "bsd", r"(?:BSD\s+4-Clause|4-Clause\s+BSD|Original\s+BSD)\s+License", r"spdx\.org/licenses/BSD-4-Clause"),
@@ -38,41 +39,41 @@ LICENSES = [
     ("bsd", "bsd", r"BSD(?:-style)?\s+License", r"opensource\.org/licenses?/bsd-license"),
     ("isc", "isc", r"ISC\s+License", r"opensource\.org/licenses?/ISC"),
     ("zlib", "zlib", r"zlib(?:/libpng)?\s+License", r"opensource\.org/licenses?/zlib"),
-    ("mpl-1.1", "mozilla", r"Mozilla\s+Public\s+License,?\s+(?:v(?:ersion)?\s*)?1\.1|MPL[- ]?1\.1", r"mozilla\.org/MPL/1\.1"),
-    ("mpl-2.0", "2.0", r"Mozilla\s+Public\s+License,?\s+(?:v(?:ersion)?\s*)?2\.0|MPL[- ]?2\.0", r"mozilla\.org/(?:en-US/)?MPL/2\.0"),
+    ("mpl-1.1", "mozilla mpl", r"Mozilla\s+Public\s+License,?\s+(?:v(?:ersion)?\s*)?1\.1|MPL[- ]?1\.1", r"mozilla\.org/MPL/1\.1"),
+    ("mpl-2.0", "mozilla mpl", r"Mozilla\s+Public\s+License,?\s+(?:v(?:ersion)?\s*)?2\.0|MPL[- ]?2\.0", r"mozilla\.org/(?:en-US/)?MPL/2\.0"),
     ("mpl", "mozilla", r"Mozilla\s+Public\s+License", r"mozilla\.org/MPL"),
-    ("epl-1.0", "eclipse", r"Eclipse\s+Public\s+License,?\s+(?:v(?:ersion)?\s*|-\s*v\s*)?1\.0|EPL-1\.0", r"eclipse\.org/legal/epl-v10"),
-    ("epl-2.0", "eclipse", r"Eclipse\s+Public\s+License,?\s+(?:v(?:ersion)?\s*|-\s*v\s*)?2\.0|EPL-2\.0", r"eclipse\.org/legal/epl-(?:v20|2\.0)"),
+    ("epl-1.0", "eclipse epl-", r"Eclipse\s+Public\s+License,?\s+(?:v(?:ersion)?\s*|-\s*v\s*)?1\.0|EPL-1\.0", r"eclipse\.org/legal/epl-v10"),
+    ("epl-2.0", "eclipse epl-", r"Eclipse\s+Public\s+License,?\s+(?:v(?:ersion)?\s*|-\s*v\s*)?2\.0|EPL-2\.0", r"eclipse\.org/legal/epl-(?:v20|2\.0)"),
     ("edl-1.0", "eclipse", r"Eclipse\s+Distribution\s+License", r"eclipse\.org/org/documents/edl-v10"),
-    ("cddl-1.0", "common development", r"Common\s+Development\s+and\s+Distribution\s+License", r"opensource\.org/licenses?/CDDL-1\.0"),
-    ("cpl-1.0", "common public", r"Common\s+Public\s+License", r"opensource\.org/licenses?/cpl1"),
+    ("cddl-1.0", "distribution", r"Common\s+Development\s+and\s+Distribution\s+License", r"opensource\.org/licenses?/CDDL-1\.0"),
+    ("cpl-1.0", "common", r"Common\s+Public\s+License", r"opensource\.org/licenses?/cpl1"),
     ("eupl-1.2", "european", r"European\s+Union\s+Public\s+Licen[cs]e", r"joinup\.ec\.europa\.eu/[a-z/]*eupl"),
     ("artistic-2.0", "artistic", r"Artistic\s+License,?\s+(?:v(?:ersion)?\s*)?2\.0", r"opensource\.org/licenses?/Artistic-2\.0"),
     ("artistic", "artistic", r"(?:Perl\s+)?Artistic\s+License", r"dev\.perl\.org/licenses"),
     ("bsl-1.0", "boost", r"Boost\s+Software\s+License(?:,?\s+v(?:ersion)?\s*1\.0)?", r"boost\.org/LICENSE_1_0"),
     ("busl-1.1", "business", r"Business\s+Source\s+License(?:\s+1\.1)?", r"mariadb\.com/bsl11"),
-    ("sspl-1.0", "server side", r"Server\s+Side\s+Public\s+License", r"mongodb\.com/licensing/server-side-public-license"),
+    ("sspl-1.0", "server", r"Server\s+Side\s+Public\s+License", r"mongodb\.com/licensing/server-side-public-license"),
     ("elastic-2.0", "elastic", r"Elastic\s+License(?:\s+2\.0)?", r"elastic\.co/licensing/elastic-license"),
-    ("psf-2.0", "python", r"(?:Python\s+Software\s+Foundation|PSF)\s+License", r"docs\.python\.org/[0-9./]*license"),
+    ("psf-2.0", "python psf", r"(?:Python\s+Software\s+Foundation|PSF)\s+License", r"docs\.python\.org/[0-9./]*license"),
     ("php-3.01", "php", r"PHP\s+License(?:,?\s+v(?:ersion)?\s*3\.01)?", r"php\.net/license"),
     ("ruby", "ruby", r"Ruby(?:'s)?\s+License", r"ruby-lang\.org/[a-z/]*LICENSE"),
     ("postgresql", "postgresql", r"PostgreSQL\s+Licen[cs]e", r"postgresql\.org/about/licence"),
     ("openssl", "openssl", r"OpenSSL\s+License", r"openssl\.org/source/license"),
-    ("ofl-1.1", "open font", r"(?:SIL\s+)?Open\s+Font\s+License(?:,?\s+v(?:ersion)?\s*1\.1)?", r"scripts\.sil\.org/OFL"),
-    ("odbl-1.0", "open database", r"Open\s+(?:Data\s+Commons\s+Open\s+)?Database\s+License", r"opendatacommons\.org/licenses/odbl"),
-    ("odc-by-1.0", "open data commons", r"Open\s+Data\s+Commons\s+Attribution\s+License", r"opendatacommons\.org/licenses/by"),
+    ("ofl-1.1", "font", r"(?:SIL\s+)?Open\s+Font\s+License(?:,?\s+v(?:ersion)?\s*1\.1)?", r"scripts\.sil\.org/OFL"),
+    ("odbl-1.0", "database", r"Open\s+(?:Data\s+Commons\s+Open\s+)?Database\s+License", r"opendatacommons\.org/licenses/odbl"),
+    ("odc-by-1.0", "commons", r"Open\s+Data\s+Commons\s+Attribution\s+License", r"opendatacommons\.org/licenses/by"),
     ("ms-pl", "microsoft", r"Microsoft\s+Public\s+License", r"opensource\.org/licenses?/MS-PL"),
     ("ms-rl", "microsoft", r"Microsoft\s+Reciprocal\s+License", r"opensource\.org/licenses?/MS-RL"),
     ("unlicense", "unlicense", r"(?:The\s+)?Unlicense", r"unlicense\.org"),
     ("wtfpl", "wtfpl", r"WTFPL", r"wtfpl\.net"),
     ("cc0-1.0", "cc0", r"CC0(?:[- ]1\.0)?(?:\s+Universal)?", r"creativecommons\.org/publicdomain/zero/1\.0"),
-    ("cc-by-nc-nd", "nd", r"CC[- ]BY-NC-ND(?:[- ][1-4]\.0)?|Creative\s+Commons\s+Attribution-NonCommercial-NoDeriv\w*", r"creativecommons\.org/licenses/by-nc-nd"),
-    ("cc-by-nc-sa", "sa", r"CC[- ]BY-NC-SA(?:[- ][1-4]\.0)?|Creative\s+Commons\s+Attribution-NonCommercial-ShareAlike", r"creativecommons\.org/licenses/by-nc-sa"),
-    ("cc-by-nc", "nc", r"CC[- ]BY-NC(?:[- ][1-4]\.0)?|Creative\s+Commons\s+Attribution-NonCommercial", r"creativecommons\.org/licenses/by-nc"),
-    ("cc-by-nd", "nd", r"CC[- ]BY-ND(?:[- ][1-4]\.0)?|Creative\s+Commons\s+Attribution-NoDeriv\w*", r"creativecommons\.org/licenses/by-nd"),
-    ("cc-by-sa", "sa", r"CC[- ]BY-SA(?:[- ][1-4]\.0)?|Creative\s+Commons\s+Attribution-ShareAlike", r"creativecommons\.org/licenses/by-sa"),
-    ("cc-by", "by", r"CC[- ]BY(?:[- ][1-4]\.0)?|Creative\s+Commons\s+Attribution", r"creativecommons\.org/licenses/by"),
-    ("public-domain", "public domain", r"public\s+domain", r"creativecommons\.org/publicdomain/mark"),
+    ("cc-by-nc-nd", "cc-by cc_by commons", r"CC[-\s]BY-NC-ND(?:[- ][1-4]\.0)?|Creative\s+Commons\s+Attribution-NonCommercial-NoDeriv\w*", r"creativecommons\.org/licenses/by-nc-nd"),
+    ("cc-by-nc-sa", "cc-by cc_by commons", r"CC[-\s]BY-NC-SA(?:[- ][1-4]\.0)?|Creative\s+Commons\s+Attribution-NonCommercial-ShareAlike", r"creativecommons\.org/licenses/by-nc-sa"),
+    ("cc-by-nc", "cc-by cc_by commons", r"CC[-\s]BY-NC(?:[- ][1-4]\.0)?|Creative\s+Commons\s+Attribution-NonCommercial", r"creativecommons\.org/licenses/by-nc"),
+    ("cc-by-nd", "cc-by cc_by commons", r"CC[-\s]BY-ND(?:[- ][1-4]\.0)?|Creative\s+Commons\s+Attribution-NoDeriv\w*", r"creativecommons\.org/licenses/by-nd"),
+    ("cc-by-sa", "cc-by cc_by commons", r"CC[-\s]BY-SA(?:[- ][1-4]\.0)?|Creative\s+Commons\s+Attribution-ShareAlike", r"creativecommons\.org/licenses/by-sa"),
+    ("cc-by", "cc-by cc_by commons", r"CC[-\s]BY(?:[- ][1-4]\.0)?|Creative\s+Commons\s+Attribution", r"creativecommons\.org/licenses/by"),
+    ("public-domain", "domain", r"public\s+domain", r"creativecommons\.org/publicdomain/mark"),
     ("proprietary", "proprietary", r"proprietary\s+(?:software\s+)?licen[cs]e(?:\s+agreement)?", r"[\w.]+/eula"),
 ]
 
@@ -93,31 +94,44 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 @cache
-def signature_rules() -> tuple[tuple[int, str, str, float, str], ...]:
-    """All rules in order: rank, label, keyword, confidence, pattern."""
-    rules = [(label, "spdx" if "{spdx}" in form else "http" if "{url}" in form else keyword, confidence,
-              form.replace("{spdx}", label.replace(".", r"\.")).replace("{name}", name).replace("{url}", url))
-             for confidence, form in FORMS for label, keyword, name, url in LICENSES]
-    return tuple((rank, *rule) for rank, rule in enumerate(rules))
+def signature_rules() -> tuple[tuple[int, str, tuple[str, ...], float, str], ...]:
+    """All rules in order: rank, label, keywords in lower case, confidence, pattern."""
+    rules = []
+    for confidence, form in FORMS:
+        for label, keywords, name, url in LICENSES:
+            host, _, path = url.replace("\\", "").partition("/")
+            own = "spdx" if "{spdx}" in form else keywords if "{url}" not in form else path if "[" in host else host
+            rules.append((label, own, confidence, form.replace("{spdx}", label.replace(".", r"\.")).replace(
+                "{name}", name).replace("{url}", url)))
+    return tuple((rank, label, tuple(k.replace("_", " ") for k in keywords.split()), confidence, pattern)
+                 for rank, (label, keywords, confidence, pattern) in enumerate(rules))
+
+
+def possible_rules(text: Column, rules: Column) -> Column:
+    """Those rules of which the text holds a keyword."""
+    keywords = F.array(*[F.lit(k) for k in sorted({k for _, _, own, _, _ in signature_rules() for k in own})])
+    present = let(F.translate(F.lower(text), "\t\n\x0b\f\r", " " * 5), lambda low: F.filter(keywords, lambda k: F.contains(low, k)))
+    return let(present, lambda p: F.when(F.size(p) > 0, F.filter(rules, lambda r: F.arrays_overlap(r["keywords"], p))).otherwise(
+        F.slice(rules, 1, 0)))
 
 
 def license_detections(text: Column) -> Column:
     """License statements of a text: ``array<struct<start, end, rank, label, confidence>>`` by start.
 
-    Null and empty texts, and texts without a license word, have none.
+    Null and empty texts have none.
     """
-    rules = F.array(*[F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
+    rules = F.array(*[F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"),
+                               F.array(*[F.lit(k) for k in keywords]).alias("keywords"),
                                F.lit(confidence).alias("confidence"), F.lit(pattern).alias("pattern"))
-                      for rank, label, keyword, confidence, pattern in signature_rules()])
-    possible = let(F.lower(text), lambda low: F.filter(rules, lambda r: F.contains(low, r["keyword"])))
-    found = F.flatten(F.transform(possible, lambda r: F.transform(matches(text, r["pattern"]), lambda m: F.struct(
+                      for rank, label, keywords, confidence, pattern in signature_rules()])
+    found = F.flatten(F.transform(possible_rules(text, rules), lambda r: F.transform(matches(text, r["pattern"]), lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), r["rank"].alias("rank"), r["label"].alias("label"),
         r["confidence"].alias("confidence")))))
     resolved = let(outermost(found, "rank"), lambda s: F.filter(s, lambda x, i: ~(
         F.coalesce((F.get(s, i - 1)["end"] > x["start"]) & (F.get(s, i - 1)["rank"] < x["rank"]), F.lit(False))
         | F.coalesce((F.get(s, i + 1)["start"] < x["end"]) & (F.get(s, i + 1)["rank"] < x["rank"]), F.lit(False)))))
     kind = "array<struct<start:bigint,end:bigint,rank:int,label:string,confidence:double>>"
-    return F.when(text.rlike(GATE), resolved.cast(kind)).otherwise(F.array().cast(kind))
+    return F.coalesce(resolved.cast(kind), F.array().cast(kind))
 
 
 def phrase_places(text: Column) -> Column:
