@@ -2,6 +2,7 @@
 
 A rule is a regular expression with keywords and a rank. Every match of a rule contains one of
 its keywords, so a rule only runs where one occurs, and texts without any keyword are skipped.
+Rules know licenses by name, address and tag, and by the sentences of their texts and notices.
 Detections inside a longer one are suppressed; where two overlap in part, the one whose rule
 ranks first stays.
 """
@@ -77,6 +78,83 @@ LICENSES = [
     ("proprietary", "proprietary", r"proprietary\s+(?:software\s+)?licen[cs]e(?:\s+agreement)?", r"[\w.]+/eula"),
 ]
 
+# Sentences of license texts and notices: label, keywords, and the words of the sentence. A blank
+# stands for any white space and comment marks between two words.
+SENTENCES = [
+    ("mit-0", "hereby", r"Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files \(the .Software.\), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so\. THE SOFTWARE IS PROVIDED"),
+    ("mit", "hereby", r"Permission is hereby granted, free of charge, to any person obtaining a copy of (?:this|the) software"),
+    ("mit", "permission", r"The above copyright notice and this permission notice (?:\(including the next paragraph\) )?shall be included in all copies or substantial portions of the Software"),
+    ("bsl-1.0", "hereby", r"Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("bsl-1.0", "machine-executable", r"unless such copies or derivative works are solely in the form of machine-executable object code generated by a source language processor"),
+    ("bsd", "redistribution", r"Redistributions? and use in source and binary forms,? with or without modifications?,? (?:are|is) permitted"),
+    ("bsd", "redistributions", r"Redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions", r"Redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-3-clause", "endorse", r"Neither the names? of [^.]{1,200}? may be used to endorse or promote products derived from this software"),
+    ("bsd-3-clause", "endorse", r"The names? of [^.]{1,200}? may not be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "advertising", r"All advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("0bsd", "hereby", r"Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted\. THE SOFTWARE IS PROVIDED"),
+    ("isc", "hereby", r"Permission to use, copy, modify,? (?:and/or|and|or) distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "hereby", r"Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, and without a written agreement is hereby granted"),
+    ("hpnd", "hereby", r"Permission to use, copy, modify,? (?:and distribute|distribute,? and sell) this software and its documentation for any purpose (?:and without fee |with or without fee )?is hereby granted"),
+    ("zlib", "misrepresented", r"The origin of this software must not be misrepresented"),
+    ("zlib", "plainly", r"Altered source versions must be plainly marked as such"),
+    ("zlib", "arising", r"In no event will the authors? be held liable for any damages arising from the use of this software"),
+    ("apache-2.0", "irrevocable", r"each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable (?:\(except as stated in this section\) )?(?:copyright|patent) license"),
+    ("apache-2.0", "contributor", r"Licensed to the Apache Software Foundation \(ASF\) under one or more contributor license agreements"),
+    ("apache-2.0", "compliance", r"you may not use this file except in compliance with the License\. You may obtain a copy of the License at https?://(?:www\.)?apache\.org/licenses/LICENSE-2\.0"),
+    ("apache-1.1", "apache", r"This product includes software developed by the Apache Software Foundation"),
+    ("apache-1.1", "apache", r"Products derived from this software may not be called .Apache."),
+    ("agpl-3.0", "affero", r"under the terms of the GNU Affero General Public License(?: version 3)? as published by the Free Software Foundation"),
+    ("agpl-3.0", "remotely", r"your modified version must prominently offer all users interacting with it remotely through a computer network"),
+    ("lgpl-2.1", "lesser", r"under the terms of the GNU Lesser General Public License as published by the Free Software Foundation[;,] (?:either )?version 2\.1"),
+    ("lgpl-3.0", "lesser", r"under the terms of the GNU Lesser General Public License as published by the Free Software Foundation[;,] (?:either )?version 3"),
+    ("lgpl-2.0", "library", r"under the terms of the GNU Library General Public License as published by the Free Software Foundation"),
+    ("lgpl-3.0", "supplemented", r"incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions"),
+    ("gpl-2.0", "general", r"under the terms of the GNU General Public License as published by the Free Software Foundation[;,] (?:either )?version 2"),
+    ("gpl-3.0", "general", r"under the terms of the GNU General Public License as published by the Free Software Foundation[;,] (?:either )?version 3"),
+    ("gpl-2.0", "general", r"under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("gpl-2.0", "verbatim", r"You may copy and distribute verbatim copies of the Program's source code as you receive it"),
+    ("gpl-3.0", "verbatim", r"You may convey verbatim copies of the Program's source code as you receive it"),
+    ("gpl-3.0", "copyleft", r"The GNU General Public License is a free, copyleft license for software and other kinds of works"),
+    ("gpl", "redistribute", r"This (?:program|library|file) is free software[;:,] you can redistribute it and/or modify it"),
+    ("gpl", "verbatim", r"Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed"),
+    ("gfdl", "invariant", r"with no Invariant Sections, (?:with )?no Front-Cover Texts,? and (?:with )?no Back-Cover Texts"),
+    ("mpl-1.1", "mozilla", r"The contents of this file are subject to the Mozilla Public License Version 1\.1"),
+    ("mpl-2.0", "mozilla", r"This Source Code Form is subject to the terms of the Mozilla Public License, v\. 2\.0"),
+    ("mpl-2.0", "incompatible", r"This Source Code Form is .Incompatible With Secondary Licenses."),
+    ("epl-1.0", "eclipse", r"made available under the terms of the Eclipse Public License v1\.0 which accompanies this distribution"),
+    ("epl-2.0", "eclipse", r"made available under the terms of the Eclipse Public License (?:v\. )?2\.0 which is available at"),
+    ("epl-1.0", "accompanying", r"THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE"),
+    ("cpl-1.0", "accompanying", r"THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS COMMON PUBLIC LICENSE"),
+    ("cddl-1.0", "distribution", r"The contents of this file are subject to the terms of the Common Development and Distribution License"),
+    ("eupl-1.2", "eupl", r"Licensed under the EUPL"),
+    ("artistic-2.0", "establishes", r"This license establishes the terms under which a given free software Package may be copied, modified, distributed, and/or redistributed"),
+    ("artistic", "artistic", r"The intent of this document is to state the conditions under which a Package may be copied, such that the Copyright Holder maintains some semblance of artistic control"),
+    ("unlicense", "unencumbered", r"This is free and unencumbered software released into the public domain"),
+    ("unlicense", "compile", r"Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"),
+    ("wtfpl", "fuck", r"You just do what the fuck you want to"),
+    ("cc0-1.0", "waived dedicated", r"has (?:waived|dedicated) all copyright and related or neighboring rights"),
+    ("cc0-1.0", "affirmer", r"Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives"),
+    ("cc-by", "creative", r"THE WORK \(AS DEFINED BELOW\) IS PROVIDED UNDER THE TERMS OF THIS CREATIVE COMMONS PUBLIC LICENSE"),
+    ("ofl-1.1", "bundled", r"Original or Modified Versions of the Font Software may be bundled, redistributed and/or sold with any software"),
+    ("ofl-1.1", "font", r"This Font Software is licensed under the SIL Open Font License"),
+    ("psf-2.0", "nonexclusive", r"PSF hereby grants Licensee a nonexclusive, royalty-free, world-wide license to reproduce, analyze, test, perform and/or display publicly"),
+    ("php-3.01", "php", r"This product includes PHP software, freely available from"),
+    ("php-3.01", "php", r"This source file is subject to version 3\.01 of the PHP license"),
+    ("openssl", "openssl", r"This product includes software developed by the OpenSSL Project"),
+    ("ruby", "bsdl", r"You can redistribute it and/or modify it under either the terms of the 2-clause BSDL"),
+    ("ruby", "ruby", r"Ruby is copyrighted free software by Yukihiro Matsumoto"),
+    ("sspl-1.0", "functionality", r"If you make the functionality of the Program or a modified version available to third parties as a service, you must make the Service Source Code available"),
+    ("elastic-2.0", "hosted", r"You may not provide the software to third parties as a hosted or managed service"),
+    ("busl-1.1", "non-production", r"grants you the right to copy, modify, create derivative works, redistribute, and make non-production use of the Licensed Work"),
+    ("ms-pl", "accept", r"This license governs use of the accompanying software\. If you use the software, you accept this license"),
+    ("beerware", "beer", r"If we meet some day, and you think this stuff is worth it, you can buy me a beer"),
+    ("json", "evil", r"The Software shall be used for Good, not Evil"),
+    ("proprietary", "confidential", r"This (?:software|file|document) (?:contains|is) (?:the )?(?:proprietary and confidential|confidential and proprietary)"),
+    ("proprietary", "prohibited", r"Unauthori[sz]ed copying of this (?:file|software|program),? via any medium,? is strictly prohibited"),
+]
+BETWEEN_WORDS = r"[\s*#/;%>|-]+"
+
 # How a license is stated: confidence and the pattern around its name or address, surest first.
 FORMS = [
     (1.0, r"(?i)SPDX-License-Identifier:\s*(?:{spdx})(?:-only|-or-later|\+)?"),
@@ -93,6 +171,9 @@ ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+SENTENCE_CONFIDENCE = 0.9
+
+
 @cache
 def signature_rules() -> tuple[tuple[int, str, tuple[str, ...], float, str], ...]:
     """All rules in order: rank, label, keywords in lower case, confidence, pattern."""
@@ -103,6 +184,9 @@ def signature_rules() -> tuple[tuple[int, str, tuple[str, ...], float, str], ...
             own = "spdx" if "{spdx}" in form else keywords if "{url}" not in form else path if "[" in host else host
             rules.append((label, own, confidence, form.replace("{spdx}", label.replace(".", r"\.")).replace(
                 "{name}", name).replace("{url}", url)))
+    rules += [(label, keywords, SENTENCE_CONFIDENCE, "(?i)" + sentence.replace(" ", BETWEEN_WORDS))
+              for label, keywords, sentence in SENTENCES]
+    rules.sort(key=lambda rule: -rule[2])
     return tuple((rank, label, tuple(k.replace("_", " ") for k in keywords.split()), confidence, pattern)
                  for rank, (label, keywords, confidence, pattern) in enumerate(rules))
 
