@@ -22,15 +22,26 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one row of each group of near copies, that with the smallest id.
 
-    Near copies share four fifths of their five-word sequences.
+    Near copies share four fifths of their five-word sequences. Rows are told apart by id and
+    text, so repeated rows leave one, and a text that shares its id with a copy stays.
     """
-    groups = set_join.similar_groups(docs, width=5, percent=80)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct().checkpoint()
-    if copies.count() <= BROADCAST_IDS:
-        copies = F.broadcast(copies)
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = set_join.similar_groups(rows.select(F.col("__row").alias("doc_id"), "text"), width=5, percent=80)
+    groups = groups.groupBy(F.col("doc_id").alias("__row"), "component_id").agg(F.count("*").alias("n_rows"))
+    members = groups.join(rows.select("__row", "doc_id").distinct(), "__row").checkpoint()
+    firsts = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "__row")).alias("first"), F.count("*").alias("n"))
+    copies = members.join(firsts.where("n > 1"), "component_id").where("__row <> first.__row").select("__row")
+    repeated = members.where("n_rows > 1").select("__row")
+    left_out = _few(copies.union(repeated).distinct().checkpoint())
+    one_each = rows.join(_few(repeated.join(copies, "__row", "left_anti").checkpoint()), "__row", "left_semi").dropDuplicates(["__row"])
+    return rows.join(left_out, "__row", "left_anti").select(*docs.columns).union(one_each.select(*docs.columns))
+
+
+def _few(keys: DataFrame) -> DataFrame:
+    """Broadcast keys unless they are very many."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_IDS else keys
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,3 +14,12 @@ def test_near_copies_are_told_by_five_word_sequences(spark):
     docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], COLUMNS)
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert sorted(r.doc_id for r in kept) == [0, 2]
+
+
+def test_one_row_stays_of_each_group_of_near_copies(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, one), (1, one), (2, f"{one} more"), (2, two), (3, three), (3, three), (4, None), (4, None), (5, None), (6, two)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], COLUMNS)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, one), (2, two), (3, three), (4, ""), (5, "")]
