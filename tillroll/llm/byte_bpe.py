@@ -1,37 +1,27 @@
 """Byte-level BPE encoding and decoding of whole texts by the rank file of a public tokenizer.
 
-Texts split into pre-tokens, which repeat far more often than they differ. A block of texts
-keeps its distinct pre-tokens once and each text as their numbers, in order of position. Only
-the distinct pre-tokens meet by value across blocks, where each is encoded once. Their ids go
-back to the blocks and take the places of the numbers. Texts themselves are never shuffled.
+Texts split into pre-tokens, which repeat far more often than they differ. Each distinct one is
+encoded once for all texts, and its ids are joined back by position. Texts themselves are never
+shuffled.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
 import regex
 import tiktoken
-import zstandard
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from tillroll.session import ship_library
+from tillroll.llm.pieces import encode_pieces
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
-BUCKET_DOCS = 4096
-TEXTS_AT_ONCE = 500
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> str:
@@ -59,105 +49,13 @@ def _token_bytes(path: str) -> list[bytes]:
     return table
 
 
-class Numbering(dict):
-    """Numbers keys from 0 as they are first asked for."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
-
-
-def pack(numbers: list[int] | np.ndarray) -> bytes:
-    """Numbers below 2^32 as compressed bytes, equal places of all numbers together."""
-    planes = np.asarray(numbers, np.uint32).view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes())
-
-
-def unpack(blobs: list[bytes]) -> list[np.ndarray]:
-    return [np.ascontiguousarray(np.frombuffer(zstandard.decompress(b), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-            for b in blobs]
-
-
 def encode(docs: DataFrame, path: str, *, text: str = "text", ids: str = "ids") -> DataFrame:
     """Replace the column ``text`` by ``ids`` (array<int>), as ordinary encoding without special tokens.
 
     Null and empty texts have no ids. Repeated rows stay and are encoded alike; all other
-    columns are kept. ``docs`` must give its rows in the same order when read again, as files
-    do: a block is a run of rows, and lost tasks repeat it.
+    columns are kept. ``docs`` must give its rows in the same order when read again (see ``pieces``).
     """
-    ship_library(docs.sparkSession)
-    n_buckets = max(1, docs.count() // BUCKET_DOCS)
-    own = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    rows = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
-                       F.struct(*own, F.lit(0).alias("__none")).alias("others"))
-    kind = rows.schema["others"].dataType.simpleString()
-    others_type = to_arrow_type(DataType.fromDDL(kind))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text as numbers under its block, and the block's distinct words under buckets below 0."""
-        names = ["target", "block", "numbers", "lengths", "letters", "others"]
-        for count, batch in enumerate(batches):
-            block, words = (TaskContext.get().partitionId() << 32) + count, Numbering()
-            numbers = [pack(list(map(words.__getitem__, SPLIT.findall(t.as_py())))) for t in batch.column(0)]
-            n = len(numbers)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * n, pa.int64()), pa.array([block] * n, pa.int64()), pa.array(numbers, pa.binary()),
-                 pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), batch.column(1).cast(others_type)], names=names)
-            letters = [w.encode() for w in words]
-            bucket = np.array([zlib.crc32(w) % n_buckets for w in letters], np.int64)
-            some = [np.flatnonzero(bucket == b) for b in np.unique(bucket)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([-1 - int(bucket[at[0]]) for at in some], pa.int64()), pa.array([block] * len(some), pa.int64()),
-                 pa.array([pack(at) for at in some], pa.binary()),
-                 pa.array([pack([len(letters[i]) for i in at]) for at in some], pa.binary()),
-                 pa.array([zstandard.compress(b"".join([letters[i] for i in at])) for at in some], pa.binary()),
-                 pa.nulls(len(some), others_type)], names=names)
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The ids of each word of a bucket; a task holds all blocks' words of its buckets."""
-        encoding, known = _encoding(path), {}
-        for batch in batches:
-            for row in batch.select(["target", "block", "numbers", "lengths", "letters"]).to_pylist():
-                if row["target"] >= 0:
-                    continue
-                ends = np.cumsum(unpack([row["lengths"]])[0]).tolist()
-                letters, found = zstandard.decompress(row["letters"]), []
-                for start, end in zip([0, *ends], ends, strict=False):
-                    word = letters[start:end]
-                    if word not in known:
-                        known[word] = encoding.encode_ordinary(word.decode())
-                    found.append(known[word])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["block"]], pa.int64()), pa.array([row["numbers"]], pa.binary()),
-                     pa.array([pack([len(x) for x in found])], pa.binary()),
-                     pa.array([pack([i for x in found for i in x])], pa.binary())],
-                    names=["block", "numbers", "lengths", "ids"])
-
-    def assembled(texts: pa.Table, table: pa.Table) -> pa.Table:
-        """Put the ids of every word in the places of its number."""
-        if not table.num_rows:
-            return pa.table({"others": pa.nulls(0, others_type), "ids": pa.array([], pa.list_(pa.int32()))}) \
-                if texts["lengths"].null_count == 0 else pa.table(
-                    {"others": texts["others"].cast(others_type), "ids": pa.array([[]] * texts.num_rows, pa.list_(pa.int32()))})
-        number, length, flat = (np.concatenate(unpack(table[c].to_pylist())) for c in ("numbers", "lengths", "ids"))
-        start_of, length_of = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
-        start_of[number], length_of[number] = np.cumsum(length, dtype=np.int64) - length, length
-        lists = []
-        for at in range(0, texts.num_rows, TEXTS_AT_ONCE):
-            words = unpack(texts["numbers"].slice(at, TEXTS_AT_ONCE).to_pylist())
-            place = np.concatenate(words)
-            n = length_of[place]
-            upto = np.concatenate([[0], np.cumsum(n)])
-            found = flat[np.repeat(start_of[place] - upto[:-1], n) + np.arange(upto[-1])]
-            ends = upto[np.cumsum([0, *map(len, words)])]
-            lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.astype(np.int32))))
-        return pa.table({"others": texts["others"].cast(others_type), "ids": pa.chunked_array(lists)})
-
-    dealt = rows.mapInArrow(split, "target long, block long, numbers binary, lengths binary, letters binary, "
-                                   f"others {kind}").repartition("target")
-    by_word = dealt.mapInArrow(encoded, "block long, numbers binary, lengths binary, ids binary")
-    out = dealt.groupBy("target").cogroup(by_word.groupBy("block")).applyInArrow(assembled, f"others {kind}, ids array<int>")
-    return out.select(*[F.col(f"others.`{c}`") for c in docs.columns if c != text], F.col("ids").alias(ids))
+    return encode_pieces(docs, text=text, ids=ids, split=SPLIT.findall, encode=lambda word: _encoding(path).encode_ordinary(word))
 
 
 def decode(ids: Column, path: str) -> Column:

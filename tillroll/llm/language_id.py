@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import ship_library
@@ -105,13 +105,22 @@ def calibrate(model: LanguageModel, checks: list[tuple[str, int]], right_kept: f
 
 
 def train_languages(labelled: DataFrame, *, sample_docs: int = 2000) -> LanguageModel | None:
-    """Fit on at most ``sample_docs`` whole texts (columns doc_id, text, lang), drawn by hash of the id.
+    """Fit on at most ``sample_docs`` whole texts (columns doc_id, text, lang), an equal number for each language.
 
-    Returns None where no row has both a text and a language.
+    Rows are chosen by hash of the id before any text is read; a language with fewer rows gives all it
+    has. Rows without id, language or a letter in the text are not used. Returns None where none is left.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = usable.select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_docs)
-    rows = sample.toPandas()
+    ids = labelled.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    sizes = ids.groupBy("lang").agg(F.count("*").alias("n")).cache()
+    each = max(1, sample_docs // max(1, sizes.count()))
+    # Three times the wanted number is drawn, so that the window over each language stays small.
+    drawn = ids.join(F.broadcast(sizes), "lang").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40) * F.col("n") < 3 * each)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
+    chosen = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= each).select("doc_id").distinct()
+    usable = labelled.where("lang is not null").select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
+    rows = usable.where(F.col("text").rlike(r"\p{L}")).orderBy("doc_id", "text", "lang").limit(sample_docs).toPandas()
+    sizes.unpersist()
     return fit(list(rows["text"]), list(rows["lang"])) if len(rows) else None
 
 

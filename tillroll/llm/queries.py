@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, language_id, license_scan, line_frequency, secret_scan, set_join, source_mix, toxicity, vector_neighbours
+from tillroll.llm import byte_bpe, chunk_bpe, language_id, license_scan, line_frequency, secret_scan, set_join, source_mix, toxicity, vector_neighbours
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,8 +68,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from three quarters of the labelled ones."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").where("toxic is not null").where(~held_out)
-    model = toxicity.train_toxicity(docs.join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.train_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
@@ -85,6 +84,16 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(byte_bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
 
 
+def chunk_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same digests for encoding by shared chunks, special tokens in texts included."""
+    path = chunk_bpe.tokenizer_file()
+    encoded = chunk_bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), path)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(chunk_bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-equal embeddings, and which vector of each group stays."""
     return vector_neighbours.link_vectors(_table(spark, data_dir, "embeddings")).withColumn(

@@ -172,13 +172,16 @@ def fit(texts: list[str], toxic: list[int], *, epochs: int = 30, penalty: float
     return model
 
 
-def train_toxicity(labelled: DataFrame, *, sample_docs: int = 5000) -> ToxicityModel | None:
-    """Fit on at most ``sample_docs`` whole texts (doc_id, text, toxic as 0 or 1), drawn by hash of the id.
+def train_toxicity(docs: DataFrame, labels: DataFrame, *, sample_docs: int = 5000) -> ToxicityModel | None:
+    """Fit on at most ``sample_docs`` whole texts of ``docs`` (doc_id, text), labelled 0 or 1 by ``labels`` (doc_id, toxic).
 
-    Returns None unless both labels occur.
+    Labels are drawn by hash of the id, in the shares they have, before any text is read. Null
+    texts and labels are not used. Returns None unless both labels occur.
     """
-    usable = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    rows = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_docs).toPandas()
+    drawn = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").orderBy(
+        F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_docs)
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id").orderBy(
+        F.xxhash64("doc_id"), "doc_id", "text", "toxic").limit(sample_docs).toPandas()
     return fit(list(rows["text"]), list(rows["toxic"])) if rows["toxic"].nunique() == 2 else None
 
 
