@@ -25,7 +25,8 @@ from pyspark.sql.types import DataType
 
 from tillroll.session import ship_library
 
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 8_000_000
+ZSTD_LEVEL = 6
 LONG_PIECE = 32
 
 
@@ -40,7 +41,7 @@ class Numbering(dict):
 def pack(numbers: list[int] | np.ndarray) -> bytes:
     """Numbers below 2^32 as compressed bytes; the two halves of each stand apart, as the upper one is mostly 0."""
     halves = np.asarray(numbers, np.uint32).view(np.uint16).reshape(-1, 2).T
-    return zstandard.compress(halves.tobytes())
+    return zstandard.compress(halves.tobytes(), ZSTD_LEVEL)
 
 
 def unpack(blob: bytes) -> np.ndarray:
@@ -99,7 +100,7 @@ def encode_pieces(docs: DataFrame, *, text: str, ids: str, split: Callable[[str]
                     [pa.array([-1 - int(bucket[at[0]]) for at in some], pa.int64()), pa.array([block] * len(some), pa.int64()),
                      pa.array([pack(at) for at in some], pa.binary()),
                      pa.array([pack([len(letters[i]) for i in at]) for at in some], pa.binary()),
-                     pa.array([zstandard.compress(b"".join([letters[i] for i in at])) for at in some], pa.binary()),
+                     pa.array([zstandard.compress(b"".join([letters[i] for i in at]), ZSTD_LEVEL) for at in some], pa.binary()),
                      pa.nulls(len(some), others_type)], names=names)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
