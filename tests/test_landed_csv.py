@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import random
 
 import pytest
 
@@ -92,3 +95,32 @@ def test_missing_column_is_an_error(spark, tmp_path):
     (tmp_path / "orders.csv").write_text("InvoiceNo,StockCode\n1,A\n")
     with pytest.raises(Exception, match="no column Description"):
         csv_io.read_order_csv(spark, str(tmp_path)).collect()
+
+
+def test_records_match_a_csv_parser_in_any_split(spark, tmp_path):
+    # Made-up uploads: line breaks, quotes and commas inside fields, a quote inside plain text, blank lines.
+    rng = random.Random(4)
+    bits = ["MUG", 'SAY ""HI""', "a,b", "two\nlines", "\r\n", "\n", "\n\nthree", "É", ""]
+    want = {}
+    for n in range(3):
+        names = [*csv_io.UPLOAD_HEADER, "Channel", "amount"][::-1 if n == 1 else 1]
+        rows = []
+        for i in range(300):
+            text = "".join(rng.choice(bits) for _ in range(rng.randrange(6)))
+            row = {"InvoiceNo": str(i), "StockCode": '7" PLATE', "Description": f'"{text}"', "Quantity": "1", "InvoiceDate": "12/1/2010 8:26",
+                   "UnitPrice": "2.5", "CustomerID": "1", "Country": "France", "Channel": "web", "amount": "x"}
+            rows.append(",".join(row[h] for h in names) + ("\n" if i % 50 == 0 else ""))
+        end = "\r\n" if n == 2 else "\n"
+        text = end.join([",".join(f" {h}\t" for h in names), *rows, ""])
+        (tmp_path / f"f{n}.csv").write_bytes(text.encode("latin-1"))
+        records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+        want |= {(f"f{n}.csv", k): dict(zip(names, r, strict=True)) for k, r in enumerate(records[1:], 2)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("700", "5000", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = csv_io.read_order_csv(spark, str(tmp_path)).collect()
+            assert {(r.file_name, r.line_no): (r.invoice_no, r.stock_code, r.description, r.Channel, r.amount_given) for r in got} == {
+                k: (v["InvoiceNo"], v["StockCode"], v["Description"] or None, v["Channel"], v["amount"]) for k, v in want.items()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

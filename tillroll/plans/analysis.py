@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators import cleaning, clustering, funnel, rfm, sales
-from tillroll.sources.csv_io import read_csv_report, write_csv_report
+from tillroll.session import checkpointed
+from tillroll.sources.csv_io import read_csv_report, read_order_csv, write_csv_report
 from tillroll.sources.tables import read_order_lines
 
 REPORTS = ["customers", "segment_revenue", "funnel", "monthly_sales", "country_sales", "top_products"]
@@ -42,6 +43,14 @@ def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         raise FileNotFoundError(f"no order lines under {data_dir!r}") from exc
 
 
+def load_order_csv(spark: SparkSession, path: str, partitioned_by_file: bool = False) -> DataFrame:
+    """The order lines of uploaded CSV files, written once as a table; a missing path is an error."""
+    try:
+        return checkpointed(read_order_csv(spark, path, partitioned_by_file))
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"no order files under {path!r}") from exc
+
+
 def run_analysis(lines: DataFrame, out_dir: str, k: int = 4, ks: range | list[int] = range(2, 9),
                  n_init: int = 10, top_n: int = 10, replace: bool = False) -> AnalysisResult:
     """Run every step over ``lines`` and write the tables under ``out_dir``.

@@ -295,6 +295,12 @@ def upsert_customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(nxt, "customer_ledger")
 
 
+def clean_order_csv(spark: SparkSession, path: str, partitioned_by_file: bool = False) -> DataFrame:
+    """Clean lines of the uploaded CSV files under ``path``, columns unknown here carried through; written as a table."""
+    lines = analysis.load_order_csv(spark, path, partitioned_by_file)
+    return write_table(cleaning.clean_transactions(lines), "clean_uploads")
+
+
 def validate_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated landed rows: valid ones written as typed order lines, the rest
     to a quarantine table with their reason, and the row counts per reason to a

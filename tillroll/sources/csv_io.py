@@ -1,19 +1,18 @@
 """CSV in and out: uploaded Latin-1 order files, and report folders.
 
-Uploads are parsed line by line as text (no inference), matched by header name
-and typed with the same rules as landed rows. Each output row keeps
-its file name and physical line number: lines are numbered inside each file
-split in read order, and a small table of per-split line counts turns that
-into a line number in the file (the header is line 1).
+Uploads are cut into records as text (no inference), matched by header name and typed with the
+same rules as landed rows. Each output row keeps its file name and the number of its record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.columns import strip_ws
+from tillroll.session import checkpointed, ship_library
+from tillroll.sources.csv_records import csv_records
 from tillroll.sources.landed import TEXT_FIELDS, type_order_text
 
 # Header names of an uploaded order file, in file order, and our column for each.
@@ -27,61 +26,54 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "\\N"
 LATIN1 = "ISO-8859-1"
 
 
+# Columns that reading or cleaning adds; an upload's own column of such a name gets the ending _given.
+OWN_NAMES = {"file_name", "line_no", "invoice_no", "stock_code", "description", "quantity", "invoice_ts", "unit_price", "customer_id",
+             "country", "loaded_at", "amount", "year_month", "day_of_week", "hour"}
+
+
 def read_order_csv(spark: SparkSession, path: str, partitioned_by_file: bool = False,
                    encoding: str = LATIN1) -> DataFrame:
     """Typed order lines from uploaded CSV files under ``path``.
 
-    Files are read as text lines. Columns are matched by the names in each
-    file's own header, surrounding spaces aside, so they may stand in any order
-    and beside others; a missing one is an error that names the file. Bytes are decoded with ``encoding``. ``line_no``
-    is the physical line in the file, header = 1; blank lines are counted and
-    skipped. ``file_name`` is the file's own name, or with
-    ``partitioned_by_file`` the value of the ``file_name=<upload>`` folder
-    holding it (several deliveries of one upload can then sit in sub-folders).
+    Columns are matched by the names in each file's own header, surrounding white space aside, so
+    they may stand in any order; a missing one is an error that names the file. Columns of other
+    names follow as text, null in files without them. ``line_no`` is the number of the record in its file, the header
+    being 1; a line break inside a quoted field starts no new record, and neither does an empty line.
+    ``file_name`` is the file's own name, or with ``partitioned_by_file`` the value of the
+    ``file_name=<upload>`` folder holding it. Bytes are decoded with ``encoding``. Large files are read in splits.
     """
-    reader = spark.read
+    ship_library(spark)
+    reader = spark.read.option("lineSep", "\n")
     if partitioned_by_file:
-        reader = reader.schema("value string, file_name string, delivery string")
-    raw = reader.text(path)
+        reader = reader.schema("value string, file_name string")
     name = F.col("file_name") if partitioned_by_file else F.col("_metadata.file_name")
-    numbered = raw.select(
-        F.decode(F.col("value").cast("binary"), encoding).alias("_line"),
-        name.alias("file_name"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
-    )
-    # Rows are numbered per file split in read order; a small table of rows per
-    # split gives each split's first line number within its file.
-    splits = numbered.groupBy("_path", "_block").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_rid").alias("_first")
-    )
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    lined = numbered.join(splits, ["_path", "_block"]).withColumn(
-        "line_no", (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("long")
-    )
-    data = lined.filter((F.col("line_no") > 1) & (F.length("_line") > 0))
-    headers = lined.filter(F.col("line_no") == 1).select(
-        F.col("_path").alias("_of"), F.transform(split_fields(F.col("_line")), strip_ws).alias("_names"))
-    values = data.join(headers, F.col("_path") == F.col("_of")).withColumn("_values", split_fields(F.col("_line")))
-
-    def named(header: str) -> Column:
-        place = F.array_position("_names", header).cast("int")
-        missing = F.raise_error(F.concat(F.lit(f"no column {header} in "), F.col("_path")))
-        return F.when(place == 0, missing.cast("string")).otherwise(F.get("_values", place - 1))
-
-    parsed = values.select("file_name", "line_no", *[
-        named(header).alias(name) for header, name in zip(UPLOAD_HEADER, TEXT_FIELDS, strict=True)])
-    typed = type_order_text(parsed, keep=("file_name", "line_no"))
-    return typed.drop("_quantity_text", "_date_text", "_price_text")
-
-
-def split_fields(line: Column) -> Column:
-    """The fields of one CSV line; quoted ones lose their quotes, and doubled quotes inside become one."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"|[^,]*+)'), F.lit(1))
-    return F.transform(raw, lambda x: F.when(
-        x.startswith('"'), F.replace(F.substring(x, F.lit(2), F.char_length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+    records, headers = csv_records(reader.text(path).select(
+        name.alias("file_name"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("line")))
+    headers = checkpointed(headers)
+    most = headers.agg(F.max(F.regexp_count("header", F.lit(","))).alias("n")).first()["n"] or 0
+    fields = ", ".join(f"_{i} string" for i in range(most + 1))
+
+    def split_fields(record: Column) -> Column:
+        parsed = F.from_csv(record, F.lit(fields), {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"})
+        return F.array(*[parsed[f"_{i}"] for i in range(most + 1)])
+
+    named = checkpointed(headers.select("path", F.transform(split_fields(F.col("header")), strip_ws).alias("names")))
+    found = {r.name for r in named.select(F.explode("names").alias("name")).where("name <> ''").distinct().collect()}
+    others = sorted(found - set(UPLOAD_HEADER))
+    values = records.where("number > 1").join(named, "path").withColumn("values", split_fields(F.col("record")))
+
+    def value(header: str, needed: bool) -> Column:
+        place = F.coalesce(F.array_position("names", header), F.lit(0)).cast("int")
+        missing = F.raise_error(F.concat(F.lit(f"no column {header} in "), F.col("path"))).cast("string")
+        return F.when(place > 0, F.get("values", place - 1)).otherwise(missing if needed else F.lit(None))
+
+    carried = {f"{o}_given" if o in OWN_NAMES else o: o for o in others}
+    parsed = values.select(
+        "file_name", F.col("number").alias("line_no"), *[value(h, True).alias(c) for h, c in zip(UPLOAD_HEADER, TEXT_FIELDS, strict=True)],
+        F.struct(F.lit(0).alias("_"), *[value(o, False).alias(c) for c, o in carried.items()]).alias("_others"))
+    typed = type_order_text(parsed, keep=("file_name", "line_no", "_others")).drop("_quantity_text", "_date_text", "_price_text")
+    return typed.select("*", *[F.col(f"_others.`{c}`").alias(c) for c in carried]).drop("_others")
 
 
 def write_csv_report(df: DataFrame, path: str, replace: bool = False, single_file: bool = False) -> None:
