@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, audits, cleaning, clustering, funnel, ledger, rfm, sales, stats
+from tillroll.operators import approx, audits, baskets, carts, cleaning, clustering, funnel, ledger, ledger_history, retention, returns, rfm, sales, stats
 from tillroll.plans import analysis
 from tillroll.sources import landed
 from tillroll.session import work_dir
@@ -116,6 +116,51 @@ def weekday_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.weekday_hour_sales(clean_lines(spark, data_dir))
 
 
+# Orders and customers over time
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancelled line with the sale it reverses."""
+    return returns.match_cancellations(read_order_lines(spark, data_dir), clean_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Pairs of products that many orders hold together."""
+    return baskets.products_bought_together(clean_lines(spark, data_dir), min_share)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and revenue of later months by month of first purchase."""
+    return retention.cohort_retention(clean_lines(spark, data_dir), read_customer_ledger(spark, data_dir))
+
+
+def repeat_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regularly each customer buys."""
+    return retention.repeat_purchase_intervals(clean_lines(spark, data_dir))
+
+
+def repurchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of another purchase within 90 days, as tested on the latest 90. The current chances of all
+    customers and the quality of the test are written as tables beside the returned one."""
+    found = retention.repurchase_probability(write_table(clean_lines(spark, data_dir), "clean_lines"))
+    write_table(found.current, "repurchase_current")
+    write_table(found.quality, "repurchase_quality")
+    return write_table(found.tested, "repurchase_tested")
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in the cart, per session."""
+    return carts.abandoned_carts(read_site_events(spark, data_dir))
+
+
+def customer_ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ledger versions after merging every month of order lines, written as a table."""
+    path = work_dir(spark, "ledger_history")
+    ledger_history.start_history(read_customer_ledger(spark, data_dir), path)
+    ledger_history.merge_months(read_order_lines(spark, data_dir), path)
+    return ledger_history.read_history(spark, path)
+
+
 # Funnels
 
 

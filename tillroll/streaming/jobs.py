@@ -416,6 +416,12 @@ def read_hourly_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
     return KeyedTable(f"{state_dir}/hours", ["window_start"], HOURLY).current(spark).orderBy("window_start")
 
 
+def read_late_lines(spark: SparkSession, late_table: str) -> DataFrame:
+    """The side table of late lines that ``start_hourly_revenue`` appends to."""
+    kept = kept_lines(spark.createDataFrame([], ORDER_LINES_SCHEMA))
+    return spark.read.schema(kept.schema).parquet(late_table)
+
+
 def start_watermark_hourly_revenue(spark: SparkSession, source: str, table: str, checkpoint: str,
                                    delay: str = "48 hours", trigger: dict | None = None,
                                    max_files_per_trigger: int | None = None) -> StreamingQuery:
