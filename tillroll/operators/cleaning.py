@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import money_sum, ratio, rnd, strip_ws
-from tillroll.functions.ordering import exact_percentiles, one_row
+from tillroll.functions.ordering import one_row
 
 RULES = [
     (1, "missing_customer"),
@@ -79,21 +79,17 @@ def price_outlier_bounds(lines: DataFrame, low_p: float = 0.01, high_p: float =
     over the lines passing rules 1-4, repeats counted.
 
     Prices are first reduced to a (price, lines) histogram with a map-side
-    combine, so the ranking works on distinct prices only.
+    combine. Catalogue prices take few different values, so one aggregate over it is enough.
     """
     hist = (
         lines.filter(passes_row_rules())
         .groupBy("unit_price")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    pct = exact_percentiles(hist, "unit_price", {"low": low_p, "high": high_p}, weight_col="lines",
-                            count_name="rows_in")
+    cuts = F.percentile(F.col("unit_price").cast("double"), F.array(F.lit(low_p), F.lit(high_p)), F.col("lines"))
     return one_row(
-        pct.select(
-            F.coalesce(F.col("rows_in"), F.lit(0)).cast("long").alias("rows_in"),
-            F.col("low").cast("double").alias("low"),
-            F.col("high").cast("double").alias("high"),
-        )
+        hist.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("rows_in"), cuts.alias("cuts"))
+        .select("rows_in", F.get("cuts", F.lit(0)).alias("low"), F.get("cuts", F.lit(1)).alias("high"))
     )
 
 

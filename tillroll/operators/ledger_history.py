@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import money_sum, whole_days_between
-from tillroll.functions.ordering import exact_percentiles
 from tillroll.operators.cleaning import normalize_clean, passes_row_rules
 from tillroll.operators.rfm import apply_scores, customer_aggregates, score_cuts
 from tillroll.session import checkpointed
@@ -28,7 +27,8 @@ def clean_by_month(lines: DataFrame) -> DataFrame:
     """Clean lines with the month they were loaded in; price outliers are cut per month."""
     kept = lines.where(passes_row_rules()).withColumn(MONTH, F.substring(F.col("loaded_at").cast("string"), 1, 7))
     prices = kept.groupBy(MONTH, "unit_price").agg(F.count("*").alias("lines"))
-    bounds = exact_percentiles(prices, "unit_price", {"low": 0.01, "high": 0.99}, [MONTH], weight_col="lines")
+    cuts = F.percentile("unit_price", F.array(F.lit(0.01), F.lit(0.99)), F.col("lines"))
+    bounds = prices.groupBy(MONTH).agg(cuts.alias("cuts")).select(MONTH, F.get("cuts", F.lit(0)).alias("low"), F.get("cuts", F.lit(1)).alias("high"))
     inside = (F.col("unit_price") >= F.col("low")) & (F.col("unit_price") <= F.col("high"))
     return normalize_clean(kept.join(F.broadcast(checkpointed(bounds)), MONTH).where(inside).drop("low", "high"))
 
