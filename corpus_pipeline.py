@@ -27,7 +27,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Near copies share four fifths of their five-word sequences. Rows are told apart by id and
     text, so repeated rows leave one, and a text that shares its id with a copy stays.
     """
-    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    # Small ids keep their order in the row's key, so that keys compress well wherever they are shuffled.
+    in_order = F.shiftleft("doc_id", 20) + F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    rows = docs.withColumn("__row", F.when(F.col("doc_id").between(0, 1 << 42), in_order).otherwise(F.xxhash64("doc_id", "text")))
     groups = set_join.similar_groups(rows.select(F.col("__row").alias("doc_id"), "text"), width=5, percent=80)
     groups = groups.groupBy(F.col("doc_id").alias("__row"), "component_id").agg(F.count("*").alias("n_rows"))
     members = groups.join(rows.select("__row", "doc_id").distinct(), "__row").checkpoint()
