@@ -3,8 +3,8 @@
 A rule is a regular expression with keywords and a rank. Every match of a rule contains one of
 its keywords, so a rule only runs where one occurs, and texts without any keyword are skipped.
 Rules know licenses by name, address and tag, and by the sentences of their texts and notices.
-Detections inside a longer one are suppressed; where two overlap in part, the one whose rule
-ranks first stays.
+Detections inside a longer one are suppressed. Where several overlap in part, they are settled in
+order of rank, and only those that stay suppress others.
 """
 
 from __future__ import annotations
@@ -89,8 +89,8 @@ SENTENCES = [
     ("bsd", "redistribution", r"Redistributions? and use in source and binary forms,? with or without modifications?,? (?:are|is) permitted"),
     ("bsd", "redistributions", r"Redistributions of source code must retain the above copyright notice"),
     ("bsd", "redistributions", r"Redistributions in binary form must reproduce the above copyright notice"),
-    ("bsd-3-clause", "endorse", r"Neither the names? of [^.]{1,200}? may be used to endorse or promote products derived from this software"),
-    ("bsd-3-clause", "endorse", r"The names? of [^.]{1,200}? may not be used to endorse or promote products derived from this software"),
+    ("bsd-3-clause", "endorse", r"Neither the names? of (?:(?!may ).){1,400}? may be used to endorse or promote products derived from this software"),
+    ("bsd-3-clause", "endorse", r"The names? of (?:(?!may ).){1,400}? may not be used to endorse or promote products derived from this software"),
     ("bsd-4-clause", "advertising", r"All advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
     ("0bsd", "hereby", r"Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted\. THE SOFTWARE IS PROVIDED"),
     ("isc", "hereby", r"Permission to use, copy, modify,? (?:and/or|and|or) distribute this software for any purpose with or without fee is hereby granted"),
@@ -164,6 +164,22 @@ FORMS = [
     (0.6, r"(?i)(?<![\w-])(?:{name})(?![\w-])"),
 ]
 
+# Short names: label, keywords, the name. Alone they are ordinary words, so the text must say that they license something.
+SHORT_NAMES = [
+    ("mit", "mit", r"MIT"),
+    ("apache-2.0", "apache", r"Apache[- ]?(?:v(?:ersion)?\s*)?2(?:\.0)?"),
+    ("gpl", "gpl", r"(?:GNU\s+)?GPL"),
+    ("lgpl", "lgpl", r"(?:GNU\s+)?LGPL"),
+    ("agpl-3.0", "agpl", r"(?:GNU\s+)?AGPL"),
+    ("bsd-3-clause", "bsd", r"(?:BSD[- ]3-Clause|3-Clause\s+BSD)"),
+    ("bsd-2-clause", "bsd", r"(?:BSD[- ]2-Clause|2-Clause\s+BSD)"),
+    ("bsd", "bsd", r"BSD"),
+]
+SHORT_FORM = (r"(?i)(?:(?:licen[cs]ed|released|distributed|published|available)\s+under\s+(?:the\s+)?(?:terms\s+of\s+(?:the\s+)?)?"
+              r"|licen[cs]e[\"']?\s*[:=]\s*[\"']?){name}(?![\w-])|(?<![\w-]){name}[- ]licen[cs]ed(?!\w)")
+# These tags name nothing else.
+PLAIN_TAGS = [("bsd-3-clause", "bsd-3-clause", r"BSD-3-Clause"), ("bsd-2-clause", "bsd-2-clause", r"BSD-2-Clause")]
+
 # Phrases counted word by word.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
 PHRASE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -186,6 +202,8 @@ def signature_rules() -> tuple[tuple[int, str, tuple[str, ...], float, str], ...
                 "{name}", name).replace("{url}", url)))
     rules += [(label, keywords, SENTENCE_CONFIDENCE, "(?i)" + sentence.replace(" ", BETWEEN_WORDS))
               for label, keywords, sentence in SENTENCES]
+    rules += [(label, keywords, 0.85, SHORT_FORM.replace("{name}", name)) for label, keywords, name in SHORT_NAMES]
+    rules += [(label, keywords, 0.7, rf"(?i)(?<![\w-]){name}(?![\w-])") for label, keywords, name in PLAIN_TAGS]
     rules.sort(key=lambda rule: -rule[2])
     return tuple((rank, label, tuple(k.replace("_", " ") for k in keywords.split()), confidence, pattern)
                  for rank, (label, keywords, confidence, pattern) in enumerate(rules))
@@ -199,6 +217,25 @@ def possible_rules(text: Column, rules: Column) -> Column:
         F.slice(rules, 1, 0)))
 
 
+def first_ranked(spans: Column) -> Column:
+    """Of spans that overlap in part, in order of rank those that overlap none kept before; the others all stay.
+
+    ``spans`` are sorted by start and none lies inside another.
+    """
+    def meets(a: Column, b: Column) -> Column:
+        return F.coalesce((a["start"] < b["end"]) & (b["start"] < a["end"]), F.lit(False))
+
+    def settled(s: Column) -> Column:
+        met = F.transform(s, lambda x, i: F.struct((meets(F.get(s, i - 1), x) | meets(F.get(s, i + 1), x)).alias("met"), x.alias("span")))
+        queue = F.array_sort(F.transform(F.filter(met, lambda x: x["met"]), lambda x: F.struct(
+            x["span"]["rank"].alias("rank"), x["span"]["start"].alias("start"), x["span"].alias("span"))))
+        kept = F.aggregate(F.transform(queue, lambda x: x["span"]), F.slice(s, 1, 0), lambda done, x: F.when(
+            F.exists(done, lambda d: meets(d, x)), done).otherwise(F.array_append(done, x)))
+        return F.array_sort(F.concat(F.transform(F.filter(met, lambda x: ~x["met"]), lambda x: x["span"]), kept))
+
+    return let(spans, settled)
+
+
 def license_detections(text: Column) -> Column:
     """License statements of a text: ``array<struct<start, end, rank, label, confidence>>`` by start.
 
@@ -211,11 +248,8 @@ def license_detections(text: Column) -> Column:
     found = F.flatten(F.transform(possible_rules(text, rules), lambda r: F.transform(matches(text, r["pattern"]), lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), r["rank"].alias("rank"), r["label"].alias("label"),
         r["confidence"].alias("confidence")))))
-    resolved = let(outermost(found, "rank"), lambda s: F.filter(s, lambda x, i: ~(
-        F.coalesce((F.get(s, i - 1)["end"] > x["start"]) & (F.get(s, i - 1)["rank"] < x["rank"]), F.lit(False))
-        | F.coalesce((F.get(s, i + 1)["start"] < x["end"]) & (F.get(s, i + 1)["rank"] < x["rank"]), F.lit(False)))))
     kind = "array<struct<start:bigint,end:bigint,rank:int,label:string,confidence:double>>"
-    return F.coalesce(resolved.cast(kind), F.array().cast(kind))
+    return F.coalesce(first_ranked(outermost(found.cast(kind), "rank")), F.array().cast(kind))
 
 
 def phrase_places(text: Column) -> Column:
