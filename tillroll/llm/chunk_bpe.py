@@ -25,7 +25,7 @@ from tillroll.llm.pieces import encode_pieces
 
 END_OF_TEXT = "<|endoftext|>"
 WINDOW = 16
-CHUNK_CHARS = 256
+CHUNK_CHARS = 512
 FACTOR = 0x9E3779B1
 
 

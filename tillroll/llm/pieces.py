@@ -25,7 +25,7 @@ from pyspark.sql.types import DataType
 
 from tillroll.session import ship_library
 
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 12_000_000
 ZSTD_LEVEL = 6
 LONG_PIECE = 32
 
@@ -93,12 +93,13 @@ def encode_pieces(docs: DataFrame, *, text: str, ids: str, split: Callable[[str]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block] * n, pa.int64()), pa.array([block] * n, pa.int64()), pa.array(numbers, pa.binary()),
                      pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), batch.column(1).slice(start, n).cast(others_type)], names=names)
+                # Numbers of a bucket ascend, so only their steps are kept.
                 bucket = np.array([zlib.crc32(p) % n_buckets for p in letters], np.int64)
                 order = np.argsort(bucket, kind="stable")
                 some = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([-1 - int(bucket[at[0]]) for at in some], pa.int64()), pa.array([block] * len(some), pa.int64()),
-                     pa.array([pack(at) for at in some], pa.binary()),
+                     pa.array([pack(np.diff(at, prepend=0)) for at in some], pa.binary()),
                      pa.array([pack([len(letters[i]) for i in at]) for at in some], pa.binary()),
                      pa.array([zstandard.compress(b"".join([letters[i] for i in at]), ZSTD_LEVEL) for at in some], pa.binary()),
                      pa.nulls(len(some), others_type)], names=names)
@@ -132,7 +133,7 @@ def encode_pieces(docs: DataFrame, *, text: str, ids: str, split: Callable[[str]
         found: dict[int, np.ndarray] = {}
         for numbers, lengths, flat in zip(table["numbers"], table["lengths"], table["ids"], strict=True):
             some = np.split(unpack(flat.as_py()), np.cumsum(unpack(lengths.as_py()))[:-1])
-            found.update(zip(unpack(numbers.as_py()).tolist(), some, strict=True))
+            found.update(zip(np.cumsum(unpack(numbers.as_py())).tolist(), some, strict=True))
         lists, none = [], np.zeros(0, np.uint32)
         for numbers in texts["numbers"]:
             parts = [found[i] for i in unpack(numbers.as_py()).tolist()]
