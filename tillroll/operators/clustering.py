@@ -3,10 +3,9 @@
 Features are ln(1 + x) of raw recency, frequency and monetary value,
 standardized with the population deviation. K-Means uses MLlib: the seeded
 starts of a fit (and the fits of a sweep over k) run as concurrent Spark jobs
-from a driver thread pool, over cached features. The best start is then
-refined with Lloyd rounds until every customer sits with its nearest cluster
-mean, and clusters are numbered by ascending centroid (z_monetary,
-z_frequency, z_recency).
+from a driver thread pool, over cached features. The best start is kept, and
+clusters are numbered by ascending centroid (z_monetary, z_frequency,
+z_recency).
 
 Silhouettes: the Euclidean one is computed on a fixed sample of at most 1,000
 customers (smallest MD5 of the id), as a broadcast self-join of the sample.
