@@ -42,7 +42,7 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("chunks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-@lru_cache(1 << 16)
+@lru_cache(1 << 13)
 def _encoded(path: str, text: str) -> list[int]:
     return _encoding(path).encode(text, allowed_special="all")
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import DataType
 
 from tillroll.session import ship_library
 
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 8_000_000
 ZSTD_LEVEL = 6
 LONG_PIECE = 32
 
@@ -142,7 +142,8 @@ def encode_pieces(docs: DataFrame, *, text: str, ids: str, split: Callable[[str]
                 joined = mend(joined, np.cumsum([len(p) for p in parts[:-1]]))
             lists.append(joined)
         ends = np.cumsum([0, *map(len, lists)])
-        flat = np.concatenate(lists).astype(np.int32)
+        flat = np.concatenate(lists).view(np.int32)
+        del found, lists
         return pa.table({"others": texts["others"].cast(others_type),
                          "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
 
