@@ -80,6 +80,21 @@ def test_vector_links_match_brute_force(spark):
     assert {r.vec_id: r.n_links for r in got} == {a: sum(linked(a, b) for b in ids) for a in ids}
 
 
+@pytest.mark.parametrize("rows", [2_000, 100_000])
+def test_hashing_finds_links_and_skips_other_pairs(rows):
+    """Pairs just at the least cosine meet in some table; unrelated ones hardly do, and less so in larger tables."""
+    projections, tables = vector_neighbours.hash_plan(rows, 0.93, 0.99, 2.0)
+    rng = np.random.default_rng(7)
+    x, away = rng.normal(size=(2, 2000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    away -= (away * x).sum(axis=1)[:, None] * x
+    near = 0.93 * x + (1 - 0.93 ** 2) ** 0.5 * away / np.linalg.norm(away, axis=1)[:, None]
+    codes, others = (vector_neighbours.bucket_codes(v, tables=tables, projections=projections, width=2.0) for v in (x, near))
+    assert (codes == others).any(axis=1).mean() >= 0.97
+    meet = np.mean([(codes == np.roll(codes, n, axis=0)).any(axis=1).mean() for n in range(1, 40)])
+    assert meet <= 20 / rows
+
+
 def test_bpe_equals_whole_text_encoding_and_decodes(spark, odd_docs):
     path = byte_bpe.tokenizer_file()
     got = byte_bpe.encode(odd_docs, path).withColumn("back", byte_bpe.decode(F.col("ids"), path)).collect()

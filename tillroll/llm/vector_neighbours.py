@@ -4,10 +4,15 @@ Normalized vectors are projected on random directions and quantized; vectors sha
 quantized projections of a table meet in a bucket. Several tables catch what one misses. Pairs
 in a bucket are compared by exact cosine, and a pair counts only in the first table where it
 meets. Equal vectors collapse to one before hashing, so copies cost nothing.
+
+The number of projections grows with the logarithm of the number of vectors, so that a vector meets
+few unrelated ones however many there are, and the number of tables follows from the wanted recall.
+Only ids and buckets are dealt for all tables; vectors travel to the buckets that hold several.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +25,25 @@ from tillroll.llm.grouped import compare_cells, whole_groups
 from tillroll.session import checkpoint_root, ship_library
 
 CELL_ROWS = 2048
+SMALL_CELL = 16
+
+
+def chance_to_meet(distance: float, width: float) -> float:
+    """Probability that one quantized random projection is equal for two points at this distance."""
+    steps = width / distance
+    return math.erf(steps / math.sqrt(2)) - 2 / (math.sqrt(2 * math.pi) * steps) * (1 - math.exp(-steps * steps / 2))
+
+
+def hash_plan(rows: int, least_cosine: float, recall: float, width: float) -> tuple[int, int]:
+    """Projections and tables for this many vectors.
+
+    Of unrelated (orthogonal) vectors about one shares a bucket with a given one in each table. A pair just
+    at the least cosine meets in at least one table with probability ``recall``.
+    """
+    near = chance_to_meet(math.sqrt(max(2 - 2 * least_cosine, 1e-6)), width)
+    far = chance_to_meet(math.sqrt(2), width)
+    projections = max(4, math.ceil(math.log(max(rows, 2)) / -math.log(far)))
+    return projections, math.ceil(math.log(1 - recall) / math.log1p(-near ** projections))
 
 
 def bucket_codes(vectors: np.ndarray, *, tables: int, projections: int, width: float, seed: int = 0) -> np.ndarray:
@@ -66,14 +90,35 @@ def _compare(rows: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
         pd.DataFrame({"a": ids[[i for i, _ in links]], "b": ids[[j for _, j in links]], "links": 0, "is_link": True})])
 
 
-def link_vectors(vectors: DataFrame, *, least_cosine: float = 0.93, tables: int = 16, projections: int = 6,
-                 width: float = 2.0) -> DataFrame:
+def _compare_small(rows: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
+    """The same for many small cells at once: each row is set against those 1, 2, ... places after it in its cell."""
+    x, codes = np.stack(rows["unit"].to_numpy()), np.stack(rows["codes"].to_numpy())
+    cell, part, ids, copies = (rows[c].to_numpy() for c in ("cell", "part", "vec_id", "copies"))
+    earlier = np.arange(codes.shape[1]) < rows["slot"].to_numpy()[:, None]
+    crosses, found = rows["crosses"].to_numpy(), []
+    for ahead in range(1, SMALL_CELL):
+        a = np.flatnonzero(cell[:-ahead] == cell[ahead:])
+        if not len(a):
+            break
+        b = a + ahead
+        linked = (np.einsum("ij,ij->i", x[a], x[b]) >= least_cosine) & (~crosses[a] | (part[a] != part[b]))
+        a, b = a[linked], b[linked]
+        new = ~((codes[a] == codes[b]) & earlier[a]).any(axis=1)
+        a, b = a[new], b[new]
+        found += [pd.DataFrame({"a": ids[a], "b": -1, "links": copies[b], "is_link": False}),
+                  pd.DataFrame({"a": ids[b], "b": -1, "links": copies[a], "is_link": False}),
+                  pd.DataFrame({"a": ids[a], "b": ids[b], "links": 0, "is_link": True})]
+    return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "links": [], "is_link": []})
+
+
+def link_vectors(vectors: DataFrame, *, least_cosine: float = 0.93, recall: float = 0.99, width: float = 2.0) -> DataFrame:
     """Per vector: vec_id, n_links and component_id, comparing only vectors of equal label.
 
     ``vectors`` needs vec_id, embedding and label. Vectors that are null, empty, zero or hold a
     null or non-finite component, and those with null label, link with nothing. Repeated rows
     count as vectors of their own. Every bucket is compared whole: large ones in cells of two
-    parts each.
+    parts each. A pair just at ``least_cosine`` is found with probability ``recall``, closer ones more surely.
+    An empty table gives an empty result.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -84,6 +129,7 @@ def link_vectors(vectors: DataFrame, *, least_cosine: float = 0.93, tables: int
     rows = vectors.select("vec_id", "label", double.alias("vector"), F.coalesce(usable, F.lit(False)).alias("usable"))
     distinct = rows.where("usable").groupBy("label", "vector").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
+    projections, tables = hash_plan(distinct.count(), least_cosine, recall, width)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -97,18 +143,22 @@ def link_vectors(vectors: DataFrame, *, least_cosine: float = 0.93, tables: int
 
     coded = distinct.mapInPandas(
         hashed, f"vec_id long, label {distinct.schema['label'].dataType.simpleString()}, copies long, size int, "
-                "unit array<double>, codes array<long>")
-    met = coded.select("*", F.posexplode("codes").alias("slot", "code")).withColumn(
-        "bucket", F.xxhash64("slot", "code", "label", "size")).drop("code", "label", "size")
+                "unit array<double>, codes array<long>").withColumn("vector_key", F.xxhash64("label", "unit")).checkpoint()
+    met = coded.select("vec_id", "vector_key", "label", "size", F.posexplode("codes").alias("slot", "code")).select(
+        "vec_id", "vector_key", "slot", F.xxhash64("slot", "code", "label", "size").alias("bucket"))
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for groups in whole_groups(batches, ["cell"]):
-            for _, cell in groups.groupby("cell", sort=False):
-                if len(cell) > 1:
-                    yield _compare(cell, least_cosine)
+            size = groups.groupby("cell")["cell"].transform("size")
+            for _, alike in groups[(size > 1) & (size <= SMALL_CELL)].groupby(groups["unit"].map(len)):
+                yield _compare_small(alike, least_cosine)
+            for _, cell in groups[size > SMALL_CELL].groupby("cell", sort=False):
+                yield _compare(cell, least_cosine)
 
     sizes = met.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-    found = compare_cells(met, sizes, "bucket", "vec_id", CELL_ROWS).repartition("cell").sortWithinPartitions("cell").mapInPandas(
+    cells = compare_cells(met, sizes, "bucket", "vec_id", CELL_ROWS).join(
+        coded.select("vec_id", "vector_key", "copies", "unit", "codes"), ["vec_id", "vector_key"])
+    found = cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(
         compared, "a long, b long, links long, is_link boolean").checkpoint()
     degrees = found.where("not is_link").groupBy("a").agg(F.sum("links").alias("links"))
     components = connected_components(found.where("is_link").select("a", "b"))
