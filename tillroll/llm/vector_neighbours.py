@@ -37,12 +37,13 @@ def chance_to_meet(distance: float, width: float) -> float:
 def hash_plan(rows: int, least_cosine: float, recall: float, width: float) -> tuple[int, int]:
     """Projections and tables for this many vectors.
 
-    Of unrelated (orthogonal) vectors about one shares a bucket with a given one in each table. A pair just
+    In each table at most a tenth of a vector, on average, is unrelated (orthogonal) to a given one and shares its
+    bucket: a row that meets another carries its whole vector, which costs far more than a bucket number. A pair just
     at the least cosine meets in at least one table with probability ``recall``.
     """
     near = chance_to_meet(math.sqrt(max(2 - 2 * least_cosine, 1e-6)), width)
     far = chance_to_meet(math.sqrt(2), width)
-    projections = max(4, math.ceil(math.log(max(rows, 2)) / -math.log(far)))
+    projections = max(4, math.ceil(math.log(10 * max(rows, 2)) / -math.log(far)))
     return projections, math.ceil(math.log(1 - recall) / math.log1p(-near ** projections))
 
 
