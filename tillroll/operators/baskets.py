@@ -1,8 +1,8 @@
-"""Products on the same order."""
+"""Products on the same order, and what they suggest to customers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import checkpointed
@@ -33,3 +33,25 @@ def products_bought_together(clean: DataFrame, min_share: float = 0.01) -> DataF
         "stock_code_a", "stock_code_b", "orders", (F.col("orders") / total).alias("share"),
         (F.col("orders") / F.col("n_a")).alias("confidence_ab"), (F.col("orders") / F.col("n_b")).alias("confidence_ba"),
         (F.col("orders") / F.col("n_a") / (F.col("n_b") / total)).alias("lift"))
+
+
+def recommend_products(clean: DataFrame, pairs: DataFrame, n: int = 5) -> DataFrame:
+    """For each customer the ``n`` products not bought yet that most surely go with one it has bought.
+
+    ``pairs`` comes from ``products_bought_together``. Only stock codes that start with five digits are
+    products. Purchases are reduced to distinct customers and paired products first, and a customer has at most as
+    many candidates as there are paired products.
+    """
+    def direction(bought: str, other: str) -> DataFrame:
+        return pairs.select(F.col(f"stock_code_{bought}").alias("because_of"), F.col(f"stock_code_{other}").alias("stock_code"),
+                            F.col(f"confidence_{bought}{other}").alias("confidence"))
+
+    is_product = "stock_code rlike '^[0-9]{5}'"
+    suggests = checkpointed(direction("a", "b").unionByName(direction("b", "a")).where(is_product).where("because_of rlike '^[0-9]{5}'"))
+    bought = checkpointed(clean.select("customer_id", "stock_code").join(suggests, "stock_code", "left_semi").distinct())
+    best = bought.withColumnRenamed("stock_code", "because_of").join(suggests, "because_of").groupBy("customer_id", "stock_code").agg(
+        F.min(F.struct((-F.col("confidence")).alias("least"), "because_of")).alias("best"))
+    new = best.join(bought, ["customer_id", "stock_code"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("best.least", "stock_code"))
+    return new.withColumn("rank", rank).where(F.col("rank") <= n).select(
+        "customer_id", "rank", "stock_code", "best.because_of", (-F.col("best.least")).alias("confidence"))

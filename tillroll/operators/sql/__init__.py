@@ -18,7 +18,8 @@ def names() -> list[str]:
     return sorted(p.stem for p in _DIR.glob("*.sql"))
 
 
-_PARTS = ["clean_lines", "kept_lines", "rfm_table", "cluster_features", "funnel_from_events", "funnel_estimate"]
+_PARTS = ["clean_lines", "kept_lines", "rfm_table", "cluster_features", "funnel_from_events", "funnel_estimate", "products_bought_together",
+          "upsert_customer_ledger", "abandoned_carts"]
 
 
 def load(name: str) -> str:

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, audits, baskets, carts, cleaning, clustering, funnel, ledger, ledger_history, retention, returns, rfm, sales, stats
+from tillroll.operators import (
+    approx, audits, baskets, carts, cleaning, clustering, demand, funnel, ledger, ledger_history, order_sources, profiles, retention, returns, rfm,
+    sales, segment_history as segments_over_time, stats,
+)
 from tillroll.plans import analysis
 from tillroll.sources import landed
 from tillroll.session import work_dir
@@ -129,6 +132,33 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_share: floa
     return baskets.products_bought_together(clean_lines(spark, data_dir), min_share)
 
 
+def net_of_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales less the units returned later, written as a table; spend per customer net of returns is written beside it."""
+    net = write_table(returns.net_of_returns(read_order_lines(spark, data_dir), clean_lines(spark, data_dir)), "net_lines")
+    write_table(returns.net_spend(net), "net_customer_spend")
+    return net
+
+
+def recommend_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Products each customer may want next, by what sells together."""
+    clean = clean_lines(spark, data_dir)
+    return baskets.recommend_products(clean, baskets.products_bought_together(clean), n)
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and units per product forecast for the latest 28 days, beside what was sold. The forecast for the 28 days
+    to come and the errors of the test are written as tables."""
+    found = demand.forecast_product_demand(clean_lines(spark, data_dir))
+    write_table(found.coming, "demand_forecast")
+    write_table(found.quality, "demand_forecast_quality")
+    return found.tested
+
+
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's scores and segment at each month's end, written as a table."""
+    return write_table(segments_over_time.segment_history(clean_lines(spark, data_dir)), "segment_history")
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and revenue of later months by month of first purchase."""
     return retention.cohort_retention(clean_lines(spark, data_dir), read_customer_ledger(spark, data_dir))
@@ -340,6 +370,19 @@ def upsert_customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(nxt, "customer_ledger")
 
 
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is known of each customer from ledger, purchases and site visits, written as a table."""
+    ledger_now = upsert_customer_ledger(spark, data_dir)
+    return write_table(profiles.customer_profile(ledger_now, clean_lines(spark, data_dir), read_site_events(spark, data_dir)), "customer_profiles")
+
+
+def merge_order_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered and uploaded order lines, each once, written as a table; rejected uploads go to a quarantine table."""
+    uploads, rejected = order_sources.type_uploads(read_landed_lines(spark, data_dir))
+    write_table(rejected, "rejected_uploads")
+    return write_table(order_sources.merge_order_sources(read_order_lines(spark, data_dir), uploads), "merged_lines")
+
+
 def clean_order_csv(spark: SparkSession, path: str, partitioned_by_file: bool = False) -> DataFrame:
     """Clean lines of the uploaded CSV files under ``path``, columns unknown here carried through; written as a table."""
     lines = analysis.load_order_csv(spark, path, partitioned_by_file)
