@@ -2,7 +2,8 @@
 
 A block of neighbouring texts keeps its distinct pieces once and every text as their numbers, in order.
 Only the distinct pieces are dealt to buckets by value, where equal ones from all blocks meet and are
-encoded once. Their ids go back to the blocks and take the places of the numbers.
+encoded once. Their ids go back to the blocks and take the places of the numbers. Pieces and ids are most of
+what is shuffled, and bz2 makes them about a sixth smaller than zstd does.
 
 Memory is bounded by the size of a block and by the distinct pieces of one bucket. There are as many
 buckets as shuffle partitions, so more data calls for more partitions, as in any shuffle.
@@ -10,6 +11,7 @@ buckets as shuffle partitions, so more data calls for more partitions, as in any
 
 from __future__ import annotations
 
+import bz2
 import zlib
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
@@ -38,14 +40,21 @@ class Numbering(dict):
         return number
 
 
+def to_bytes(numbers: list[int] | np.ndarray) -> bytes:
+    """Numbers below 2^32 as bytes; the two halves of each stand apart, as the upper one is mostly 0."""
+    return np.asarray(numbers, np.uint32).view(np.uint16).reshape(-1, 2).T.tobytes()
+
+
+def from_bytes(flat: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(flat, np.uint16).reshape(2, -1).T).view(np.uint32).ravel()
+
+
 def pack(numbers: list[int] | np.ndarray) -> bytes:
-    """Numbers below 2^32 as compressed bytes; the two halves of each stand apart, as the upper one is mostly 0."""
-    halves = np.asarray(numbers, np.uint32).view(np.uint16).reshape(-1, 2).T
-    return zstandard.compress(halves.tobytes(), ZSTD_LEVEL)
+    return zstandard.compress(to_bytes(numbers), ZSTD_LEVEL)
 
 
 def unpack(blob: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(blob), np.uint16).reshape(2, -1).T).view(np.uint32).ravel()
+    return from_bytes(zstandard.decompress(blob))
 
 
 def blocks_of(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -101,7 +110,7 @@ def encode_pieces(docs: DataFrame, *, text: str, ids: str, split: Callable[[str]
                     [pa.array([-1 - int(bucket[at[0]]) for at in some], pa.int64()), pa.array([block] * len(some), pa.int64()),
                      pa.array([pack(np.diff(at, prepend=0)) for at in some], pa.binary()),
                      pa.array([pack([len(letters[i]) for i in at]) for at in some], pa.binary()),
-                     pa.array([zstandard.compress(b"".join([letters[i] for i in at]), ZSTD_LEVEL) for at in some], pa.binary()),
+                     pa.array([bz2.compress(b"".join([letters[i] for i in at])) for at in some], pa.binary()),
                      pa.nulls(len(some), others_type)], names=names)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +122,7 @@ def encode_pieces(docs: DataFrame, *, text: str, ids: str, split: Callable[[str]
                     continue
                 if target.as_py() != bucket:
                     bucket, known = target.as_py(), {}
-                joined, found, start = zstandard.decompress(letters.as_py()), [], 0
+                joined, found, start = bz2.decompress(letters.as_py()), [], 0
                 for length in unpack(lengths.as_py()).tolist():
                     piece = joined[start:start + length]
                     start += length
@@ -123,7 +132,7 @@ def encode_pieces(docs: DataFrame, *, text: str, ids: str, split: Callable[[str]
                     found.append(known[key])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block.as_py()], pa.int64()), pa.array([numbers.as_py()], pa.binary()),
-                     pa.array([pack([len(x) for x in found])], pa.binary()), pa.array([pack(np.concatenate(found))], pa.binary())],
+                     pa.array([pack([len(x) for x in found])], pa.binary()), pa.array([bz2.compress(to_bytes(np.concatenate(found)))], pa.binary())],
                     names=["block", "numbers", "lengths", "ids"])
 
     def assembled(texts: pa.Table, table: pa.Table) -> pa.Table:
@@ -132,7 +141,7 @@ def encode_pieces(docs: DataFrame, *, text: str, ids: str, split: Callable[[str]
             return pa.table({"others": pa.nulls(0, others_type), "ids": pa.array([], pa.list_(pa.int32()))})
         found: dict[int, np.ndarray] = {}
         for numbers, lengths, flat in zip(table["numbers"], table["lengths"], table["ids"], strict=True):
-            some = np.split(unpack(flat.as_py()), np.cumsum(unpack(lengths.as_py()))[:-1])
+            some = np.split(from_bytes(bz2.decompress(flat.as_py())), np.cumsum(unpack(lengths.as_py()))[:-1])
             found.update(zip(np.cumsum(unpack(numbers.as_py())).tolist(), some, strict=True))
         lists, none = [], np.zeros(0, np.uint32)
         for numbers in texts["numbers"]:
