@@ -2,8 +2,8 @@
 
 A block of neighbouring texts keeps its distinct pieces once and every text as their numbers, in order.
 Only the distinct pieces are dealt to buckets by value, where equal ones from all blocks meet and are
-encoded once. Their ids go back to the blocks and take the places of the numbers. Pieces and ids are most of
-what is shuffled, and bz2 makes them about a sixth smaller than zstd does.
+encoded once. Their ids go back to the blocks and take the places of the numbers. Ids are half of what is
+shuffled, and bz2 makes them about a sixth smaller than zstd does.
 
 Memory is bounded by the size of a block and by the distinct pieces of one bucket. There are as many
 buckets as shuffle partitions, so more data calls for more partitions, as in any shuffle.
@@ -110,7 +110,7 @@ def encode_pieces(docs: DataFrame, *, text: str, ids: str, split: Callable[[str]
                     [pa.array([-1 - int(bucket[at[0]]) for at in some], pa.int64()), pa.array([block] * len(some), pa.int64()),
                      pa.array([pack(np.diff(at, prepend=0)) for at in some], pa.binary()),
                      pa.array([pack([len(letters[i]) for i in at]) for at in some], pa.binary()),
-                     pa.array([bz2.compress(b"".join([letters[i] for i in at])) for at in some], pa.binary()),
+                     pa.array([zstandard.compress(b"".join([letters[i] for i in at]), ZSTD_LEVEL) for at in some], pa.binary()),
                      pa.nulls(len(some), others_type)], names=names)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +122,7 @@ def encode_pieces(docs: DataFrame, *, text: str, ids: str, split: Callable[[str]
                     continue
                 if target.as_py() != bucket:
                     bucket, known = target.as_py(), {}
-                joined, found, start = bz2.decompress(letters.as_py()), [], 0
+                joined, found, start = zstandard.decompress(letters.as_py()), [], 0
                 for length in unpack(lengths.as_py()).tolist():
                     piece = joined[start:start + length]
                     start += length
