@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +97,25 @@ def test_hashing_finds_links_and_skips_other_pairs(rows):
     assert meet <= 20 / rows
 
 
+def test_vector_memory_stays_small_in_large_tables():
+    """Hashing a batch for millions of vectors, and one large cell of near copies, take little memory."""
+    projections, tables = vector_neighbours.hash_plan(3_000_000, 0.93, 0.99, 2.0)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=64) + 0.1 * rng.normal(size=(1000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    tracemalloc.start()
+    codes = vector_neighbours.bucket_codes(x, tables=tables, projections=projections, width=2.0)
+    hashing = tracemalloc.get_traced_memory()[1]
+    cell = pd.DataFrame({"vec_id": range(1000), "unit": list(x), "codes": list(codes * 0 + np.arange(1000)[:, None]),
+                         "slot": tables - 1, "part": 0, "crosses": False, "copies": 1})
+    tracemalloc.reset_peak()
+    found = vector_neighbours._compare(cell, 0.93)
+    comparing = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["links"].sum() == 1000 * 999 and found["is_link"].sum() == 999
+    assert max(hashing, comparing) < 60e6
+
+
 def test_bpe_equals_whole_text_encoding_and_decodes(spark, odd_docs):
     path = byte_bpe.tokenizer_file()
     got = byte_bpe.encode(odd_docs, path).withColumn("back", byte_bpe.decode(F.col("ids"), path)).collect()

@@ -26,6 +26,8 @@ from tillroll.session import checkpoint_root, ship_library
 
 CELL_ROWS = 2048
 SMALL_CELL = 16
+BLOCK_ROWS = 256
+PROJECTED_VALUES = 1_000_000
 
 
 def chance_to_meet(distance: float, width: float) -> float:
@@ -48,14 +50,21 @@ def hash_plan(rows: int, least_cosine: float, recall: float, width: float) -> tu
 
 
 def bucket_codes(vectors: np.ndarray, *, tables: int, projections: int, width: float, seed: int = 0) -> np.ndarray:
-    """Per unit vector and table, a hash of its quantized projections."""
+    """Per unit vector and table, a hash of its quantized projections.
+
+    Vectors are projected a few at a time, so memory does not follow the number of tables.
+    """
     rng = np.random.default_rng([seed, vectors.shape[1]])
     lines = rng.normal(size=(vectors.shape[1], tables * projections))
     shift = rng.uniform(0, width, tables * projections)
-    steps = np.floor((vectors @ lines + shift) / width).astype(np.int64).reshape(len(vectors), tables, projections)
     mix = rng.integers(1, 1 << 62, projections, dtype=np.int64) | 1
-    with np.errstate(over="ignore"):
-        return (steps * mix).sum(axis=2)
+    codes, rows = np.empty((len(vectors), tables), np.int64), max(1, PROJECTED_VALUES // (tables * projections))
+    for first in range(0, len(vectors), rows):
+        some = vectors[first:first + rows]
+        steps = np.floor((some @ lines + shift) / width).astype(np.int64).reshape(len(some), tables, projections)
+        with np.errstate(over="ignore"):
+            codes[first:first + rows] = steps @ mix
+    return codes
 
 
 def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
@@ -76,14 +85,19 @@ def _compare(rows: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     """Links within one cell: per vector the linked copies (its degree), and links that connect."""
     x = np.stack(rows["unit"].to_numpy())
     codes, table = np.stack(rows["codes"].to_numpy()), int(rows["slot"].iloc[0])
-    linked = x @ x.T >= least_cosine
-    np.fill_diagonal(linked, False)
-    if rows["crosses"].iloc[0]:
-        part = rows["part"].to_numpy()
-        linked &= part[:, None] != part[None, :]
-    a, b = np.nonzero(linked)
-    new = ~(codes[a, :table] == codes[b, :table]).any(axis=1) if table else np.ones(len(a), bool)
-    degree = np.bincount(a[new], rows["copies"].to_numpy()[b[new]], len(rows)).astype(np.int64)
+    part, copies = rows["part"].to_numpy(), rows["copies"].to_numpy()
+    linked, degree = np.zeros((len(rows), len(rows)), bool), np.zeros(len(rows), np.int64)
+    for first in range(0, len(rows), BLOCK_ROWS):
+        a, b = np.nonzero(x[first:first + BLOCK_ROWS] @ x[first:].T >= least_cosine)
+        a, b = a[a < b] + first, b[a < b] + first
+        if rows["crosses"].iloc[0]:
+            a, b = a[part[a] != part[b]], b[part[a] != part[b]]
+        linked[a, b] = linked[b, a] = True
+        # One table at a time: a group of near copies links nearly all pairs of its rows.
+        for earlier in range(table):
+            new = codes[a, earlier] != codes[b, earlier]
+            a, b = a[new], b[new]
+        degree += (np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))).astype(np.int64)
     ids = rows["vec_id"].to_numpy()
     links = spanning_links(linked)
     return pd.concat([
