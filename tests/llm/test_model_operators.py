@@ -57,6 +57,16 @@ def test_shingles_follow_words():
     assert one.tolist() == two.tolist() and len(one) == 2 and three[0] in one
 
 
+def test_shingles_are_counted_over_all_documents(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('a b c u', id) AS text")
+    counts, mean = set_join.shingle_counts(docs, 3)
+    shared, own = set_join.shingle_sets(["a b c"], 3)[0], set_join.shingle_sets(["b c u77"], 3)[0]
+    assert counts.sum() == 40_000 and counts[set_join._count_slot(shared)[0]] >= 20_000 > counts[set_join._count_slot(own)[0]] >= 1
+    assert mean == pytest.approx(40_000 / 20_001, rel=0.1)
+    assert set_join.shingle_counts(docs.limit(3), 3)[1] == 6 / 4
+    assert set_join.shingle_counts(docs.limit(0), 3)[1] == 0
+
+
 def test_subsets_end_where_a_set_may_lack_more():
     assert [set_join.largest_size(k, 90) for k in range(3)] == [9, 19, 29]
     for percent in range(51, 100):

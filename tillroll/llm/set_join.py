@@ -19,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -32,6 +32,8 @@ CELL_ROWS = 2048
 BLOCK_ROWS = 256
 SMALL_CELL = 8
 CHUNK_BYTES = 500_000
+COUNT_BITS = 18
+LEAST_HASHES = 1024
 MULTIPLY = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -220,38 +222,43 @@ def _scan(cells: DataFrame, percent: int) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(scanned, "a long, b long").distinct()
 
 
-def frequent_shingles(docs: DataFrame, n_docs: int, width: int, *, sample_docs: int = 8_000, most: int = 100_000) -> tuple[np.ndarray, float]:
-    """The commonest n-grams of a sample, rarest first, and the mean list length over all documents.
+def _count_slot(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
-    They only order the elements of each set, so that lists stay short: any sample gives the same links.
+
+def shingle_counts(docs: DataFrame, width: int) -> tuple[np.ndarray, float]:
+    """How often n-grams occur in all documents, by the first COUNT_BITS bits of their hash, and the mean list length.
+
+    The counts order the elements of each set, so that lists stay short. The mean needs the number of distinct
+    n-grams, which follows from the LEAST_HASHES smallest hashes of all and is exact up to that number.
     """
-    share = min(1.0, sample_docs / max(1, n_docs))
-    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, least = np.zeros(1 << COUNT_BITS, np.int64), np.zeros(0, np.uint64)
         for batch in batches:
             for piece in chunks(batch):
-                values, n = np.unique(np.concatenate(shingle_sets(list(piece["text"]), width)), return_counts=True)
-                yield pd.DataFrame({"shingle": values.view(np.int64), "n": n})
-
-    counts = picked.mapInPandas(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    seen = Observation()
-    top = counts.observe(seen, F.avg("n").alias("mean")).orderBy(F.desc("n"), "shingle").limit(most).toPandas()
-    top = top[top["n"] > 1]
-    return top["shingle"].to_numpy()[::-1].astype(np.int64).view(np.uint64), (seen.get["mean"] or 1.0) / max(share, 1e-9)
-
-
-def _fingerprints(docs: DataFrame, common: np.ndarray, boundary: int, width: int, percent: int) -> DataFrame:
+                values = np.concatenate(shingle_sets(list(piece["text"]), width))
+                counts += np.bincount(_count_slot(values), minlength=len(counts))
+                below = values if len(least) < LEAST_HASHES else values[values < least[-1]]
+                least = np.unique(np.concatenate([least, below]))[:LEAST_HASHES]
+        at = np.flatnonzero(counts)
+        yield pd.DataFrame({"is_hash": False, "value": at, "n": counts[at]})
+        yield pd.DataFrame({"is_hash": True, "value": least.view(np.int64), "n": 0})
+
+    found = docs.mapInPandas(counted, "is_hash boolean, value long, n long").groupBy("is_hash", "value").agg(F.sum("n").alias("n")).toPandas()
+    some = found[~found["is_hash"]]
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[some["value"].to_numpy(np.int64)] = some["n"]
+    least = np.sort(found["value"][found["is_hash"]].to_numpy(np.int64).view(np.uint64))[:LEAST_HASHES]
+    distinct = len(least) if len(least) < LEAST_HASHES else (LEAST_HASHES - 1) * 2.0 ** 64 / float(least[-1])
+    return counts, counts.sum() / max(1, distinct)
+
+
+def _fingerprints(docs: DataFrame, counts: np.ndarray, boundary: int, width: int, percent: int) -> DataFrame:
     """Per document: set size, a 128-bit key of its set, subset keys or rarest n-grams, and sketch."""
-    order = np.argsort(common)
-    values = common[order]
 
     def rarest(own: np.ndarray) -> np.ndarray:
-        if not len(values):
-            return own[:spare(len(own), percent) + 1]
-        at = np.minimum(np.searchsorted(values, own), len(values) - 1)
-        rank = np.where(values[at] == own, order[at] + 1, 0)
-        return own[np.lexsort((own, rank))[:spare(len(own), percent) + 1]]
+        return own[np.lexsort((own, counts[_count_slot(own)]))[:spare(len(own), percent) + 1]]
 
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -302,10 +309,10 @@ def similar_groups(docs: DataFrame, *, width: int, percent: int) -> DataFrame:
     ship_library(spark)
     docs = docs.select("doc_id", "text")
     with small_batches(spark):
-        common, list_length = frequent_shingles(docs, docs.count(), width)
+        counts, list_length = shingle_counts(docs, width)
         sizes = {k: largest_size(k, percent) for k in SUBSET_SPARES}
         boundary = max([0, *(n for k, n in sizes.items() if subset_count(n, percent) <= (k + 1) * list_length)])
-        prints = _fingerprints(docs, common, boundary, width, percent).checkpoint()
+        prints = _fingerprints(docs, counts, boundary, width, percent).checkpoint()
     classes = prints.where("n > 0").groupBy("k1", "k2", "n").agg(F.min("doc_id").alias("first_id"))
     firsts = prints.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
