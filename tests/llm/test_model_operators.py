@@ -64,6 +64,7 @@ def test_shingles_are_counted_over_all_documents(spark):
     assert counts.sum() == 40_000 and counts[set_join._count_slot(shared)[0]] >= 20_000 > counts[set_join._count_slot(own)[0]] >= 1
     assert mean == pytest.approx(40_000 / 20_001, rel=0.1)
     assert set_join.shingle_counts(docs.limit(3), 3)[1] == 6 / 4
+    assert set_join.shingle_counts(docs, 5)[0].sum() == 20_000
     assert set_join.shingle_counts(docs.limit(0), 3)[1] == 0
 
 
@@ -190,3 +191,8 @@ def test_toxicity_tolerates_gaps_and_endings():
 def test_toxicity_of_odd_rows(spark, odd_docs):
     scored = toxicity.score_toxicity(odd_docs, toxicity.fit(["bad awful", "good fine"] * 20, [1, 0] * 20))
     assert scored.where("toxicity between 0 and 1").count() == odd_docs.count()
+
+
+def test_a_filter_on_languages_predicts_once(odd_docs):
+    kept = language_id.identify_languages(odd_docs, None).where("not lang_rejected")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

@@ -144,6 +144,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 out.loc[at, "rejected"] = p < model.least_score
             yield out
 
-    found = docs.select("*", predicted("text").alias("__found"))
+    # Not deterministic for Spark, or a filter on the result would predict every text twice.
+    found = docs.select("*", predicted.asNondeterministic()("text").alias("__found"))
     return found.withColumns({"lang_pred": F.col("__found.lang"), "lang_score": F.col("__found.score"),
                               "lang_rejected": F.col("__found.rejected")}).drop("__found")
