@@ -115,3 +115,10 @@ def test_repurchase_of_few_customers(spark):
     clean = cleaning.clean_transactions(order_lines(spark, [("1", "A", 1, 0, "1"), ("2", "A", 1, 24 * 100, "2")]))
     one, = retention.repurchase_probability(clean).tested.collect()
     assert (one.customer_id, one.recency, one.bought_again, one.probability) == ("1", 11, False, 0.5)
+
+
+def test_chances_need_no_model_in_tasks(spark):
+    rows = [(str(n), "A", 1 + n % 3, 24 * (n % 40) if n % 4 else 24 * 150, str(n % 30)) for n in range(200)]
+    found = retention.repurchase_probability(cleaning.clean_transactions(order_lines(spark, rows)))
+    assert "UDF" not in found.current._jdf.queryExecution().optimizedPlan().toString()
+    assert all(0 <= r.probability <= 1 for r in found.current.collect()) and found.tested.select("probability").distinct().count() > 2

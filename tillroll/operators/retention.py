@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,13 +108,15 @@ def repurchase_probability(clean: DataFrame, days: int = 90, folds: int = 3) ->
         if share in (None, 0.0, 1.0):
             return some.withColumn("probability", F.lit(0.5 if share is None else share))
         model = LogisticRegression(regParam=1e-3, maxIter=50).fit(train.select("features", "label"))
-        return model.transform(some).withColumn("probability", vector_to_array("probability")[1]).drop("rawPrediction", "prediction")
+        # Scored by built-in functions, so that no task needs the fitted model.
+        log_odds = sum((F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, FEATURES, strict=True)), F.lit(float(model.intercept)))
+        return some.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
     tested = scored(rows.where("fold <> 0"), rows.where("fold = 0"))
     for fold in range(1, folds):
         tested = tested.unionByName(scored(rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)))
     tested = checkpointed(tested)
-    now = vector.transform(purchase_history(clean, snapshot.withColumnRenamed("snapshot", "until")))
+    now = purchase_history(clean, snapshot.withColumnRenamed("snapshot", "until"))
     mixed = tested.select("label").distinct().count() == 2
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(tested.select("label", "probability")) if mixed else None
     quality = spark.createDataFrame([(tested.count(), area)], "customers long, ranked_rightly double")
