@@ -121,3 +121,12 @@ def test_no_customers_gives_no_clusters(spark):
     assert clustering.kmeans_clusters(empty, k=4, n_init=2).count() == 0
     sweep = clustering.kmeans_sweep(empty, ks=[2, 3], n_init=1).table.collect()
     assert [(r["k"], r["inertia"], r["silhouette"]) for r in sweep] == [(2, None, None), (3, None, None)]
+
+
+def test_few_tasks_hold_the_feature_vectors(spark, monkeypatch):
+    features = spark.range(0, 90, 1, 30).selectExpr("id AS customer_id", *[f"id * 1.0D AS {c}" for c in clustering.FEATURES])
+    for rows, tasks in [(1_000_000, 1), (40, 3)]:
+        monkeypatch.setattr(clustering, "ROWS_PER_TASK", rows)
+        vectors = clustering._assemble(features)
+        assert (vectors.count(), vectors.rdd.getNumPartitions()) == (90, tasks)
+        vectors.unpersist()
