@@ -100,3 +100,11 @@ def test_event_funnel_stream_equals_batch(spark, tmp_path):
     batch = funnel.funnel_from_events(spark.createDataFrame(events, SITE_EVENTS_SCHEMA))
     assert [tuple(r) for r in S.read_event_funnel(spark, state).collect()] == \
         [tuple(r) for r in batch.orderBy("stage_no").collect()]
+
+
+def test_session_times_use_built_in_aggregates(spark):
+    at = [dt.datetime(2024, 1, 1, h) for h in range(8)]
+    events = [("s", "visit", at[2]), ("s", "browse", at[1]), ("s", "browse", at[4]), ("s", "browse", at[3]), ("s", "browse", at[3]),
+              ("s", "cart", at[3]), ("s", "checkout", at[5]), ("u", "browse", at[1])]
+    times = S.session_times(spark.createDataFrame(events, "session_id string, event_type string, event_ts timestamp_ntz"))
+    assert sorted(tuple(r) for r in times.collect()) == [("s", at[2], at[3], None, None, None), ("u", None, None, None, None, None)]

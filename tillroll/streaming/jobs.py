@@ -18,20 +18,17 @@ Outputs:
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.functions.columns import money_sum, ratio, rnd
 from tillroll.operators import cleaning, rfm
 from tillroll.operators.funnel import STAGES
-from tillroll.session import checkpointed, ship_library
+from tillroll.session import checkpointed
 from tillroll.sources.tables import ORDER_LINES_SCHEMA, SITE_EVENTS_SCHEMA
 from tillroll.streaming.sinks import KeyedTable
 
@@ -277,45 +274,18 @@ SESSION_TIMES = T.StructType(
 )
 
 
-def _stage_times(cands: list[list[int]]) -> list[int | None]:
-    times: list[int | None] = []
-    prev = None
-    for i, ts in enumerate(cands):
-        pool = ts if i == 0 else ([t for t in ts if t > prev] if prev is not None else [])
-        cur = min(pool) if pool else None
-        times.append(cur)
-        prev = cur
-    return times
-
-
-def _prune(cands: list[list[int]], times: list[int | None]) -> list[list[int]]:
-    """Keep only stage times that can still matter when earlier stages move earlier:
-    the earliest visit, and per later stage every time up to the previous
-    stage's time plus the earliest one after it."""
-    kept = [[min(cands[0])] if cands[0] else []]
-    for i in range(1, len(cands)):
-        prev = times[i - 1]
-        if prev is None:
-            kept.append(sorted(set(cands[i])))
-            continue
-        below = [t for t in cands[i] if t <= prev]
-        above = [t for t in cands[i] if t > prev]
-        kept.append(sorted(set(below + ([min(above)] if above else []))))
-    return kept
-
-
-def _session_update(key, batches, state: GroupState):
-    cands = json.loads(state.get[0]) if state.exists else [[] for _ in STAGES]
-    for pdf in batches:
-        ns = pdf["event_ts"].astype("datetime64[ns]").astype("int64")
-        for i, stage in enumerate(STAGES):
-            cands[i].extend(int(v) for v in ns[pdf["event_type"] == stage])
-    times = _stage_times(cands)
-    state.update((json.dumps(_prune(cands, times)),))
-    row = {"session_id": [key[0]]}
-    for i, t in enumerate(times, start=1):
-        row[f"t{i}"] = [pd.Timestamp(t) if t is not None else pd.NaT]
-    yield pd.DataFrame(row)
+def session_times(staged: DataFrame) -> DataFrame:
+    """Per session its time for each stage: the earliest event of the stage after the stage before.
+
+    Every distinct time of the later stages is kept, as an earlier stage may still move.
+    """
+    times = staged.groupBy("session_id").agg(
+        F.min(F.when(F.col("event_type") == STAGES[0], F.col("event_ts"))).alias("t1"),
+        *[F.collect_set(F.when(F.col("event_type") == s, F.col("event_ts"))).alias(f"all{i}") for i, s in enumerate(STAGES[1:], start=2)])
+    for i in range(2, len(STAGES) + 1):
+        before = F.col(f"t{i - 1}")
+        times = times.withColumn(f"t{i}", F.array_min(F.filter(f"all{i}", lambda t: t > before)))
+    return times.select(*SESSION_TIMES.fieldNames())
 
 
 FUNNEL = T.StructType([
@@ -340,13 +310,8 @@ def start_event_funnel(spark: SparkSession, source: str, state_dir: str, checkpo
     """Keep the session funnel current: per-session stage times are stream
     state, late events can move a session into a stage or earlier within one,
     and every trigger rewrites the five stage counts."""
-    ship_library(spark)
     events = read_stream(spark, source, SITE_EVENTS_SCHEMA, max_files_per_trigger)
     staged = events.filter(F.col("event_type").isin(STAGES)).select("session_id", "event_type", "event_ts")
-    times = staged.groupBy("session_id").applyInPandasWithState(
-        _session_update, SESSION_TIMES, T.StructType([T.StructField("candidates", T.StringType())]),
-        "update", GroupStateTimeout.NoTimeout,
-    )
     sessions = KeyedTable(f"{state_dir}/sessions", ["session_id"], SESSION_TIMES, PARTS)
     result = KeyedTable(f"{state_dir}/funnel", ["stage_no"], FUNNEL)
 
@@ -354,7 +319,7 @@ def start_event_funnel(spark: SparkSession, source: str, state_dir: str, checkpo
         sessions.upsert(batch, batch_id)
         result.upsert(funnel_counts(sessions.current(batch.sparkSession)), batch_id)
 
-    return _writer(times, checkpoint, trigger, "update").foreachBatch(_cached(upsert)).start()
+    return _writer(session_times(staged), checkpoint, trigger, "update").foreachBatch(_cached(upsert)).start()
 
 
 def read_event_funnel(spark: SparkSession, state_dir: str) -> DataFrame:
