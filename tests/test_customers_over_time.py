@@ -122,3 +122,13 @@ def test_chances_need_no_model_in_tasks(spark):
     found = retention.repurchase_probability(cleaning.clean_transactions(order_lines(spark, rows)))
     assert "UDF" not in found.current._jdf.queryExecution().optimizedPlan().toString()
     assert all(0 <= r.probability <= 1 for r in found.current.collect()) and found.tested.select("probability").distinct().count() > 2
+
+
+def test_recommendations_shuffle_customers_once(spark):
+    pairs = spark.createDataFrame([("11111", "22222", 0.5, 0.9), ("11111", "33333", 0.4, 0.9)],
+                                  "stock_code_a string, stock_code_b string, confidence_ab double, confidence_ba double")
+    clean = spark.createDataFrame([("1", "11111"), ("1", "11111"), ("2", "33333"), ("2", "22222"), ("3", "44444")], "customer_id string, stock_code string")
+    got = baskets.recommend_products(clean, pairs)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("1", 1, "22222", "11111", 0.5), ("1", 2, "33333", "11111", 0.4), ("2", 1, "11111", "22222", 0.9)]
+    assert got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning(customer_id") == 1

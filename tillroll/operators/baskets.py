@@ -39,19 +39,23 @@ def recommend_products(clean: DataFrame, pairs: DataFrame, n: int = 5) -> DataFr
     """For each customer the ``n`` products not bought yet that most surely go with one it has bought.
 
     ``pairs`` comes from ``products_bought_together``. Only stock codes that start with five digits are
-    products. Purchases are reduced to distinct customers and paired products first, and a customer has at most as
-    many candidates as there are paired products.
+    products. Purchases are reduced to one row per customer with its paired products, and only those rows are
+    shuffled. The paired products are few, however many customers there are, so their pairs are broadcast.
     """
     def direction(bought: str, other: str) -> DataFrame:
         return pairs.select(F.col(f"stock_code_{bought}").alias("because_of"), F.col(f"stock_code_{other}").alias("stock_code"),
                             F.col(f"confidence_{bought}{other}").alias("confidence"))
 
     is_product = "stock_code rlike '^[0-9]{5}'"
-    suggests = checkpointed(direction("a", "b").unionByName(direction("b", "a")).where(is_product).where("because_of rlike '^[0-9]{5}'"))
-    bought = checkpointed(clean.select("customer_id", "stock_code").join(suggests, "stock_code", "left_semi").distinct())
-    best = bought.withColumnRenamed("stock_code", "because_of").join(suggests, "because_of").groupBy("customer_id", "stock_code").agg(
-        F.min(F.struct((-F.col("confidence")).alias("least"), "because_of")).alias("best"))
-    new = best.join(bought, ["customer_id", "stock_code"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("best.least", "stock_code"))
-    return new.withColumn("rank", rank).where(F.col("rank") <= n).select(
-        "customer_id", "rank", "stock_code", "best.because_of", (-F.col("best.least")).alias("confidence"))
+    suggests = direction("a", "b").unionByName(direction("b", "a")).where(is_product).where("because_of rlike '^[0-9]{5}'")
+    # The reasons for a product in order: a customer's best reason has the lowest place.
+    place = F.row_number().over(Window.partitionBy("stock_code").orderBy(F.desc("confidence"), "because_of"))
+    suggests = checkpointed(suggests.withColumn("place", place))
+    paired = F.broadcast(suggests.select(F.col("because_of").alias("stock_code")).distinct())
+    bought = clean.select("customer_id", "stock_code").join(paired, "stock_code").groupBy("customer_id").agg(F.collect_set("stock_code").alias("bought"))
+    best = bought.select("customer_id", "bought", F.explode("bought").alias("because_of")).join(
+        F.broadcast(suggests.select("because_of", "stock_code", "place")), "because_of").where(
+        ~F.array_contains("bought", F.col("stock_code"))).groupBy("customer_id", "stock_code").agg(F.min("place").alias("place"))
+    new = best.join(F.broadcast(suggests), ["stock_code", "place"])
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("confidence"), "stock_code"))
+    return new.withColumn("rank", rank).where(F.col("rank") <= n).select("customer_id", "rank", "stock_code", "because_of", "confidence")
