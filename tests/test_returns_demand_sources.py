@@ -11,6 +11,7 @@ import pytest
 from tests.test_customers_over_time import START, order_lines
 from tillroll.operators import cleaning, demand, order_sources, returns
 from tillroll.plans import jobs
+from tillroll.session import small_tasks
 from tillroll.sources.tables import LANDED_LINES_SCHEMA, ORDER_LINES_SCHEMA, read_landed_lines, read_order_lines
 
 
@@ -96,3 +97,11 @@ def test_merged_deliveries_add_up(spark, data_root, folder):
     rejected = order_sources.type_uploads(landed)[1].count()
     assert merged.agg({"deliveries": "sum"}).first()[0] == lines.count() + landed.count() - rejected
     assert merged.select(*order_sources.LINE).distinct().count() == merged.count()
+
+
+def test_large_merges_use_more_tasks(spark):
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"]
+    before = [spark.conf.get(k) for k in keys]
+    with small_tasks(spark, 50_000_000):
+        assert [spark.conf.get(k) for k in keys] == ["100", "16000000"]
+    assert [spark.conf.get(k) for k in keys] == before
