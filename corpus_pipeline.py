@@ -13,10 +13,20 @@ from tillroll.llm import byte_bpe, language_id, secret_scan, set_join, source_mi
 from tillroll.session import work_dir
 
 BROADCAST_IDS = 1_000_000
+BLOCK_CHARS = 4_000_000
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """From now on, Python gets about 4 MB at a time in this session.
+
+    Spark reads the setting when a query runs. Stages return tables that run later, so it has to stay.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts whose language is not recognized, and record the recognized one in ``lang``."""
+    _use_small_batches(spark)
     found = language_id.identify_languages(docs, language_id.train_languages(docs))
     return found.where("not lang_rejected").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
@@ -60,7 +70,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document in the mix."""
-    encoded = byte_bpe.encode(docs.select("doc_id", "source", "lang", "text"), byte_bpe.tokenizer_file())
+    _use_small_batches(spark)
+    encoded = byte_bpe.encode(docs.select("doc_id", "source", "lang", "text"), byte_bpe.tokenizer_file(), block_chars=BLOCK_CHARS)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tillroll.llm import language_id, pieces
+from tillroll.llm.grouped import small_batches
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -23,3 +29,24 @@ def test_one_row_stays_of_each_group_of_near_copies(spark):
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, one), (2, two), (3, three), (4, ""), (5, "")]
+
+
+def test_python_gets_few_texts_at_a_time(spark, monkeypatch):
+    @F.pandas_udf("string")
+    def together(texts: pd.Series) -> pd.Series:
+        return pd.Series([str(len(texts))] * len(texts))
+
+    monkeypatch.setattr(language_id, "train_languages", lambda docs: None)
+    monkeypatch.setattr(language_id, "identify_languages", lambda docs, model: docs.withColumns(
+        {"lang_pred": together("text"), "lang_rejected": F.lit(False)}))
+    docs = spark.range(0, 12, 1, 1).selectExpr("id AS doc_id", "repeat('a', 1000000) AS text", "'en' AS lang", "'a' AS source", "1L AS n_chars")
+    with small_batches(spark, 1 << 28):  # sets the session back afterwards
+        kept = corpus_pipeline.keep_identified(spark, docs, "").select("doc_id", "lang").collect()
+    assert len(kept) == 12 and max(int(r.lang) for r in kept) <= 5
+
+
+def test_blocks_span_batches():
+    batches = [pa.RecordBatch.from_arrays([pa.array(texts), pa.array(ids)], names=["text", "others"])
+               for texts, ids in [(["aa", "b"], [1, 2]), (["ccc", "", "dd"], [3, 4, 5])]]
+    found = [(texts, others.to_pylist()) for texts, others in pieces.blocks_of(iter(batches), 6)]
+    assert found == [(["aa", "b", "ccc"], [1, 2, 3]), (["", "dd"], [4, 5])]

@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.pieces import encode_pieces
+from tillroll.llm.pieces import BLOCK_CHARS, encode_pieces
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
@@ -49,13 +49,15 @@ def _token_bytes(path: str) -> list[bytes]:
     return table
 
 
-def encode(docs: DataFrame, path: str, *, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, path: str, *, text: str = "text", ids: str = "ids", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Replace the column ``text`` by ``ids`` (array<int>), as ordinary encoding without special tokens.
 
     Null and empty texts have no ids. Repeated rows stay and are encoded alike; all other
-    columns are kept. ``docs`` must give its rows in the same order when read again (see ``pieces``).
+    columns are kept. ``docs`` must give its rows in the same order when read again, and
+    ``block_chars`` bounds the memory of a task (see ``pieces``).
     """
-    return encode_pieces(docs, text=text, ids=ids, split=SPLIT.findall, encode=lambda word: _encoding(path).encode_ordinary(word))
+    return encode_pieces(docs, text=text, ids=ids, split=SPLIT.findall, block_chars=block_chars,
+                         encode=lambda word: _encoding(path).encode_ordinary(word))
 
 
 def decode(ids: Column, path: str) -> Column:

@@ -28,6 +28,7 @@ from pyspark.sql.types import DataType
 from tillroll.session import ship_library
 
 BLOCK_CHARS = 8_000_000
+BLOCK_TEXTS = 10_000
 ZSTD_LEVEL = 6
 LONG_PIECE = 32
 
@@ -57,28 +58,35 @@ def unpack(blob: bytes) -> np.ndarray:
     return from_bytes(zstandard.decompress(blob))
 
 
-def blocks_of(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """Runs of neighbouring texts of about BLOCK_CHARS characters, each with its first place."""
-    start, held, size = 0, [], 0
-    for at, text in enumerate(texts):
-        held.append(text.as_py())
-        size += len(held[-1])
-        if size >= BLOCK_CHARS:
-            yield start, held
-            start, held, size = at + 1, [], 0
-    if held:
-        yield start, held
+def blocks_of(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[tuple[list[str], pa.Array]]:
+    """Runs of neighbouring texts of about ``block_chars`` characters, with the other column of their rows.
+
+    A run may span batches, so that these can be small. Short texts end it at BLOCK_TEXTS.
+    """
+    texts, others, size = [], [], 0
+    for batch in batches:
+        start = 0
+        for at, text in enumerate(batch.column(0), 1):
+            texts.append(text.as_py())
+            size += len(texts[-1])
+            if size >= block_chars or len(texts) == BLOCK_TEXTS:
+                yield texts, pa.concat_arrays([*others, batch.column(1).slice(start, at - start)])
+                texts, others, size, start = [], [], 0, at
+        others.append(batch.column(1).slice(start))
+    if texts:
+        yield texts, pa.concat_arrays(others)
 
 
 def encode_pieces(docs: DataFrame, *, text: str, ids: str, split: Callable[[str], list[str]],
-                  encode: Callable[[str], list[int]], mend: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
+                  encode: Callable[[str], list[int]], mend: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+                  block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Replace the column ``text`` by ``ids`` (array<int>): the ids of all its pieces in order.
 
     ``mend`` gets the ids of a text and the places where pieces after the first begin, and returns the
     ids that the text has as a whole. Null texts count as empty. Repeated rows stay; all other
     columns are kept. ``docs`` must give its rows in the same order when it is read again, as files
     do. Where it does not and a lost task is repeated, the job fails rather than mix up texts: write
-    such rows to a table first.
+    such rows to a table first. Smaller blocks (``block_chars``) take less memory, but shuffle more pieces twice.
     """
     ship_library(docs.sparkSession)
     n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -91,27 +99,26 @@ def encode_pieces(docs: DataFrame, *, text: str, ids: str, split: Callable[[str]
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text as numbers under its block, and the block's distinct pieces under buckets below 0."""
         names = ["target", "block", "numbers", "lengths", "letters", "others"]
-        for batch in batches:
-            for start, texts in blocks_of(batch.column(0)):
-                key, pieces, n = xxhash.xxh64(), Numbering(), len(texts)
-                numbers = [pack(list(map(pieces.__getitem__, split(t)))) for t in texts]
-                letters = [p.encode() for p in pieces]
-                for part in (*numbers, *letters):
-                    key.update(part)
-                block = key.intdigest() >> 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * n, pa.int64()), pa.array([block] * n, pa.int64()), pa.array(numbers, pa.binary()),
-                     pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), batch.column(1).slice(start, n).cast(others_type)], names=names)
-                # Numbers of a bucket ascend, so only their steps are kept.
-                bucket = np.array([zlib.crc32(p) % n_buckets for p in letters], np.int64)
-                order = np.argsort(bucket, kind="stable")
-                some = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([-1 - int(bucket[at[0]]) for at in some], pa.int64()), pa.array([block] * len(some), pa.int64()),
-                     pa.array([pack(np.diff(at, prepend=0)) for at in some], pa.binary()),
-                     pa.array([pack([len(letters[i]) for i in at]) for at in some], pa.binary()),
-                     pa.array([zstandard.compress(b"".join([letters[i] for i in at]), ZSTD_LEVEL) for at in some], pa.binary()),
-                     pa.nulls(len(some), others_type)], names=names)
+        for texts, others in blocks_of(batches, block_chars):
+            key, pieces, n = xxhash.xxh64(), Numbering(), len(texts)
+            numbers = [pack(list(map(pieces.__getitem__, split(t)))) for t in texts]
+            letters = [p.encode() for p in pieces]
+            for part in (*numbers, *letters):
+                key.update(part)
+            block = key.intdigest() >> 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block] * n, pa.int64()), pa.array([block] * n, pa.int64()), pa.array(numbers, pa.binary()),
+                 pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), others.cast(others_type)], names=names)
+            # Numbers of a bucket ascend, so only their steps are kept.
+            bucket = np.array([zlib.crc32(p) % n_buckets for p in letters], np.int64)
+            order = np.argsort(bucket, kind="stable")
+            some = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([-1 - int(bucket[at[0]]) for at in some], pa.int64()), pa.array([block] * len(some), pa.int64()),
+                 pa.array([pack(np.diff(at, prepend=0)) for at in some], pa.binary()),
+                 pa.array([pack([len(letters[i]) for i in at]) for at in some], pa.binary()),
+                 pa.array([zstandard.compress(b"".join([letters[i] for i in at]), ZSTD_LEVEL) for at in some], pa.binary()),
+                 pa.nulls(len(some), others_type)], names=names)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ids of each piece; buckets come one after another, and what is known of one is then dropped."""
